@@ -8,6 +8,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.shelfline.warehouse"
@@ -23,17 +25,22 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; fails if none is set."""
+    """The shared checkpoint folder the cluster names.
+
+    On a cluster an unset ``spark.checkpoint.dir`` is an error. A local-mode
+    session (one machine, as in tests) gets a fresh scratch folder instead.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not d and spark.sparkContext.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="shelfline-checkpoints-")
+        if not d:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 

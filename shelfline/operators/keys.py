@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.config import checkpoint_dir
+
 # Bits of ``monotonically_increasing_id`` that hold the row's position inside
 # its partition; the partition index sits above them.
 _MONO_POSITION_BITS = 33
@@ -56,6 +58,7 @@ def dense_index(
     numbering is fixed once and survives lost executors.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     local = ranged.select(
