@@ -232,7 +232,3 @@ def enforce_key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = staging_from_tables(spark, source_dir)
     return build_constraint_report({**core_tables(staging), **mart_tables(staging)})
 
-
-def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    bad, _ = build_quarantine(staging_from_tables(spark, source_dir))
-    return bad
