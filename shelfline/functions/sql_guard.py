@@ -1,0 +1,263 @@
+"""Read-only policy for analyst SQL, decided from tokens without running it.
+
+The policy: one statement (trailing semicolons, comments and white space
+aside) that is a SELECT or WITH query, whose every table is one of the three
+marts (optionally qualified ``analytics.``; quoting and case do not matter)
+or a name its own WITH defines, reading no file path or table function and
+calling none of ``reflect``, ``try_reflect`` or ``java_method``.
+
+Text inside string literals, quoted names and comments is never read as a
+keyword, so a literal ``'drop'`` is harmless. The check is deliberately
+conservative: anything it cannot place is rejected. It guards against
+mistakes and does not replace catalog permissions.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+ALLOWED_TABLES = {"mart_product_performance", "mart_category_performance", "mart_review_quality"}
+ALLOWED_SCHEMA = "analytics"
+
+# Functions that reach outside SQL (Java reflection).
+FORBIDDEN_FUNCTIONS = {"reflect", "try_reflect", "java_method"}
+
+# Keywords that make a statement write, change the catalog or session, or run
+# something other than a query.
+WRITE_KEYWORDS = {
+    "insert", "update", "delete", "merge", "create", "drop", "alter", "truncate",
+    "grant", "revoke", "into", "call", "exec", "execute", "copy", "load", "set",
+    "reset", "use", "cache", "uncache", "refresh", "msck", "analyze", "repair",
+    "overwrite", "directory", "lock", "unlock", "comment", "declare",
+}
+
+# Keywords that end a FROM list at its nesting depth.
+END_OF_FROM = {
+    "where", "group", "having", "order", "limit", "union", "intersect", "except",
+    "minus", "window", "qualify", "select", "sort", "cluster", "distribute", "offset",
+    "lateral", "pivot", "unpivot", "tablesample",
+}
+JOIN_WORDS = {"join"}
+NOT_FUNCTION_BEFORE_PAREN = {
+    "in", "as", "from", "join", "exists", "over", "on", "using", "and", "or", "not",
+    "select", "where", "values", "with", "when", "then", "else", "by", "having",
+}
+
+_TOKEN = re.compile(
+    r"""
+    (?P<ws>\s+)
+  | (?P<line_comment>--[^\n]*)
+  | (?P<block_comment>/\*)
+  | (?P<string>'(?:[^'\\]|\\.|'')*'?)
+  | (?P<dquote>"(?:[^"\\]|\\.|"")*"?)
+  | (?P<bquote>`(?:[^`]|``)*`?)
+  | (?P<number>\d+(?:\.\d*)?(?:[eE][+-]?\d+)?[a-zA-Z]*)
+  | (?P<word>[^\W\d]\w*)
+  | (?P<punct>.)
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
+
+@dataclass(frozen=True)
+class Token:
+    kind: str  # word, ident (quoted), string, number, punct
+    text: str
+
+    @property
+    def word(self) -> str | None:
+        return self.text.lower() if self.kind == "word" else None
+
+
+def tokenize(sql: str) -> list[Token]:
+    """Tokens without white space and comments; quoted names keep their text."""
+    out: list[Token] = []
+    i, n = 0, len(sql)
+    while i < n:
+        m = _TOKEN.match(sql, i)
+        kind = m.lastgroup
+        if kind == "block_comment":
+            depth, j = 1, m.end()
+            while j < n and depth:
+                if sql.startswith("/*", j):
+                    depth, j = depth + 1, j + 2
+                elif sql.startswith("*/", j):
+                    depth, j = depth - 1, j + 2
+                else:
+                    j += 1
+            i = j
+            continue
+        text = m.group(kind)
+        i = m.end()
+        if kind in ("ws", "line_comment"):
+            continue
+        if kind in ("dquote", "bquote"):
+            out.append(Token("ident", text[1:-1] if len(text) > 1 else ""))
+        else:
+            out.append(Token(kind, text))
+    return out
+
+
+def split_statements(tokens: list[Token]) -> list[list[Token]]:
+    stmts, cur = [], []
+    for t in tokens:
+        if t.kind == "punct" and t.text == ";":
+            if cur:
+                stmts.append(cur)
+            cur = []
+        else:
+            cur.append(t)
+    if cur:
+        stmts.append(cur)
+    return stmts
+
+
+def _name(t: Token) -> str | None:
+    if t.kind == "word":
+        return t.text.lower()
+    if t.kind == "ident":
+        return t.text.lower()
+    return None
+
+
+def _cte_names(tokens: list[Token]) -> set[str]:
+    """Names defined by WITH clauses anywhere in the statement."""
+    names = set()
+    i = 0
+    while i < len(tokens):
+        if tokens[i].word == "with":
+            j = i + 1
+            if j < len(tokens) and tokens[j].word == "recursive":
+                j += 1
+            while j < len(tokens):
+                name = _name(tokens[j])
+                if name is None:
+                    break
+                names.add(name)
+                j += 1
+                if j < len(tokens) and tokens[j].text == "(" and (
+                    j + 1 < len(tokens) and tokens[j + 1].word != "select"
+                ):
+                    j = _skip_parens(tokens, j)
+                if j < len(tokens) and tokens[j].word == "as":
+                    j += 1
+                if j < len(tokens) and tokens[j].text == "(":
+                    j = _skip_parens(tokens, j)
+                if j < len(tokens) and tokens[j].text == ",":
+                    j += 1
+                    continue
+                break
+            i = j
+        else:
+            i += 1
+    return names
+
+
+def _skip_parens(tokens: list[Token], j: int) -> int:
+    depth = 0
+    while j < len(tokens):
+        if tokens[j].text == "(" and tokens[j].kind == "punct":
+            depth += 1
+        elif tokens[j].text == ")" and tokens[j].kind == "punct":
+            depth -= 1
+            if depth == 0:
+                return j + 1
+        j += 1
+    return j
+
+
+def _relations(tokens: list[Token]) -> list[tuple[list[Token], bool]]:
+    """Relations named after FROM, JOIN or a FROM-list comma.
+
+    Returns (name parts, is_table_function) for each; subqueries are skipped
+    here because their own FROM clauses are visited as well.
+    """
+    found = []
+    func_paren = [False]  # per depth: paren opened by a function call
+    in_from = [False]
+    expect = False
+    for k, t in enumerate(tokens):
+        if t.kind == "punct" and t.text == "(":
+            prev = tokens[k - 1] if k else None
+            is_call = bool(prev and prev.kind == "word" and prev.word not in NOT_FUNCTION_BEFORE_PAREN
+                           and not expect)
+            func_paren.append(is_call)
+            in_from.append(False)
+            expect = False
+            continue
+        if t.kind == "punct" and t.text == ")":
+            if len(func_paren) > 1:
+                func_paren.pop()
+                in_from.pop()
+            expect = False
+            continue
+        if expect:
+            expect = False
+            parts = [t]
+            j = k + 1
+            while j + 1 < len(tokens) and tokens[j].text == "." and tokens[j].kind == "punct":
+                parts.append(tokens[j + 1])
+                j += 2
+            is_func = j < len(tokens) and tokens[j].text == "(" and tokens[j].kind == "punct"
+            found.append((parts, is_func))
+            continue
+        w = t.word
+        if w == "from" and not func_paren[-1]:
+            in_from[-1] = True
+            expect = True
+        elif w in JOIN_WORDS:
+            in_from[-1] = True
+            expect = True
+        elif w in END_OF_FROM:
+            in_from[-1] = False
+        elif t.kind == "punct" and t.text == "," and in_from[-1]:
+            expect = True
+    return found
+
+
+def _allowed_relation(parts: list[Token], ctes: set[str]) -> bool:
+    names = [_name(p) for p in parts]
+    if any(n is None for n in names):
+        return False
+    if len(names) == 1:
+        return names[0] in ALLOWED_TABLES or names[0] in ctes
+    if len(names) == 2:
+        return names[0] == ALLOWED_SCHEMA and names[1] in ALLOWED_TABLES
+    return False
+
+
+def judge(sql: str | None) -> tuple[bool, str | None]:
+    """(allowed, reason); reason is null when allowed.
+
+    Reasons, first that applies: ``no_sql``, ``multiple_statements``,
+    ``not_read_only``, ``table_not_allowed``, ``forbidden_function``.
+    """
+    if sql is None or not sql.strip():
+        return False, "no_sql"
+    statements = split_statements(tokenize(sql))
+    if not statements:
+        return False, "no_sql"
+    if len(statements) > 1:
+        return False, "multiple_statements"
+    tokens = statements[0]
+    first = tokens[0]
+    while first.text == "(" and len(tokens) > 1:
+        tokens = tokens[1:]
+        first = tokens[0]
+    tokens = statements[0]
+    if first.word not in ("select", "with"):
+        return False, "not_read_only"
+    for k, t in enumerate(tokens):
+        if t.word in WRITE_KEYWORDS:
+            return False, "not_read_only"
+        if t.word == "using" and k + 1 < len(tokens) and tokens[k + 1].kind == "string":
+            return False, "not_read_only"  # a script transform runs a program
+    ctes = _cte_names(tokens)
+    for parts, is_func in _relations(tokens):
+        if is_func or not _allowed_relation(parts, ctes):
+            return False, "table_not_allowed"
+    for k, t in enumerate(tokens[:-1]):
+        if t.word in FORBIDDEN_FUNCTIONS and tokens[k + 1].text == "(":
+            return False, "forbidden_function"
+    return True, None
