@@ -1,0 +1,96 @@
+"""Near-duplicate pairs by MinHash with banding, verified by exact Jaccard.
+
+Each set gets ``bands * rows`` min-hashes computed with Spark's own hash
+functions inside the JVM. Sets that agree on all ``rows`` min-hashes of at
+least one band become candidates; a candidate pair is kept only if its exact
+Jaccard similarity reaches the threshold, so no reported pair is below it.
+
+A pair with similarity ``s`` is missed with probability ``(1 - s**rows) ** bands``:
+with the defaults (7 rows, 40 bands) that is below 1e-4 at 0.8 and below
+1e-11 at 0.9. Bands keep candidate groups small: sets meeting in a band
+bucket share every one of its min-hashes, so a bucket holds near-identical
+sets rather than every set that shares a common word.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BANDS = 40
+DEFAULT_ROWS = 7
+
+
+def minhash_signature(elements: Column, n: int, seed: int = 17) -> Column:
+    """Array of ``n`` min-hashes of a non-empty array of strings."""
+    hashed = F.transform(elements, lambda e: F.xxhash64(e))
+    salt = F.lit(seed * 1_000_003)
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda i: F.array_min(F.transform(hashed, lambda h: F.xxhash64(h, i + salt))),
+    )
+
+
+def jaccard(a: Column, b: Column) -> Column:
+    """Exact Jaccard similarity of two arrays taken as sets."""
+    inter = F.size(F.array_intersect(a, b))
+    union = F.size(F.array_union(a, b))
+    return inter / union
+
+
+def similar_pairs(
+    sets: DataFrame,
+    id_col: str,
+    set_col: str,
+    threshold: float,
+    bands: int = DEFAULT_BANDS,
+    rows: int = DEFAULT_ROWS,
+    left: str = "a",
+    right: str = "b",
+) -> DataFrame:
+    """Pairs ``(left, right, similarity)`` with ``left < right`` and exact
+    Jaccard similarity of their sets at least ``threshold``.
+
+    ``sets`` holds one row per id with a non-empty array of distinct strings.
+    """
+    s = sets.select(F.col(id_col).alias("_id"), F.array_distinct(F.col(set_col)).alias("_set"))
+    sig = s.select("_id", minhash_signature(F.col("_set"), bands * rows).alias("_sig"))
+    keyed = sig.select(
+        "_id",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(bands - 1)),
+                lambda b: F.xxhash64(F.slice("_sig", b * rows + 1, F.lit(rows))),
+            )
+        ).alias("_band", "_key"),
+    )
+    l, r = keyed.alias("l"), keyed.alias("r")
+    candidates = (
+        l.join(r, (F.col("l._band") == F.col("r._band")) & (F.col("l._key") == F.col("r._key")))
+        .where(F.col("l._id") < F.col("r._id"))
+        .select(F.col("l._id").alias(left), F.col("r._id").alias(right))
+        .distinct()
+    )
+    la = s.select(F.col("_id").alias(left), F.col("_set").alias("_sa"))
+    rb = s.select(F.col("_id").alias(right), F.col("_set").alias("_sb"))
+    scored = candidates.join(la, left).join(rb, right).select(
+        left, right, jaccard(F.col("_sa"), F.col("_sb")).alias("similarity")
+    )
+    return scored.where(F.col("similarity") >= threshold)
+
+
+def brute_force_pairs(
+    sets: DataFrame, id_col: str, set_col: str, threshold: float, left: str = "a", right: str = "b"
+) -> DataFrame:
+    """Every pair scored exactly; for checking :func:`similar_pairs` on small inputs."""
+    s = sets.select(F.col(id_col).alias("_id"), F.array_distinct(F.col(set_col)).alias("_set"))
+    l, r = s.alias("l"), s.alias("r")
+    return (
+        l.join(r, F.col("l._id") < F.col("r._id"))
+        .select(
+            F.col("l._id").alias(left),
+            F.col("r._id").alias(right),
+            jaccard(F.col("l._set"), F.col("r._set")).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
+    )
