@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -101,3 +103,16 @@ def test_staging_csv_round_trip(spark, scratch_dir):
         *[f"nullif({c}, '') as {c}" if t == "string" else c for c, t in staging.dtypes]
     )
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_keyed_layout_groups_without_shuffle(spark, scratch_dir):
+    from shelfline.plans import core, layout
+
+    fact = core.build_fact_review(stage_listing_lines(edge_feed(spark)))
+    stored = layout.write_keyed_fact(spark, fact, os.path.join(scratch_dir, "keyed"), "fact_keyed_test", 4)
+    cols = fact.columns
+    assert _rows(stored.select(*cols), ["review_sk"]) == _rows(fact, ["review_sk"])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.groupBy("product_id").count().explain()
+    assert "Exchange" not in buf.getvalue()
