@@ -14,21 +14,48 @@ sets rather than every set that shares a common word.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BANDS = 40
 DEFAULT_ROWS = 7
 
 
+def _mix(x: np.ndarray) -> np.ndarray:
+    """A 64-bit finaliser (SplitMix64) applied element-wise with wrap-around."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _signatures(n: int, seed: int):
+    seeds = _mix(np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed))
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                v = np.asarray(h, dtype=np.int64).view(np.uint64)
+                # One row per element, one column per hash function.
+                m = _mix(v[:, None] ^ seeds[None, :]).min(axis=0)
+                out.append(m.view(np.int64))
+        return pd.Series(out)
+
+    return signature
+
+
 def minhash_signature(elements: Column, n: int, seed: int = 17) -> Column:
-    """Array of ``n`` min-hashes of a non-empty array of strings."""
+    """Array of ``n`` min-hashes of a non-empty array of strings.
+
+    Elements are hashed once inside the JVM; the ``n`` hash functions are then
+    applied to whole arrays at a time with NumPy on the executors.
+    """
     hashed = F.transform(elements, lambda e: F.xxhash64(e))
-    salt = F.lit(seed * 1_000_003)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda i: F.array_min(F.transform(hashed, lambda h: F.xxhash64(h, i + salt))),
-    )
+    return _signatures(n, seed)(hashed)
 
 
 def jaccard(a: Column, b: Column) -> Column:
