@@ -1,0 +1,110 @@
+"""DuckDB SQL that states what the core queries return, for cross-checking.
+
+Each ``sql/<name>.sql`` file computes one table from the tables it names.
+:func:`reference_sql` stitches a file and everything it reads into one
+statement over the raw input tables (``listing_feed`` and friends), filling
+in the shared constants (null words, white space) and two macros for exact
+rounded means and ratios.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+from shelfline.functions.text import NULL_WORDS, WHITESPACE, WS_CLASS
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# What each stated table reads, besides the raw input tables.
+DEPENDS = {
+    "stage_listing_feed_base": [],
+    "stage_listing_feed": ["stage_listing_feed_base"],
+    "dim_product": ["stage_listing_feed"],
+    "category_items": ["stage_listing_feed"],
+    "dim_category": ["category_items"],
+    "bridge_product_category": ["category_items", "dim_category"],
+    "fact_review": ["stage_listing_feed"],
+    "product_top_category": ["bridge_product_category", "dim_category"],
+    "mart_product_performance": ["dim_product", "fact_review"],
+    "mart_category_performance": ["product_top_category", "mart_product_performance"],
+    "mart_review_quality": ["product_top_category", "fact_review"],
+    "kpi_category_coverage": ["product_top_category"],
+    "kpi_discount_vs_rating": ["product_top_category", "dim_product"],
+    "kpi_top_products": ["fact_review", "dim_product"],
+    "check_staging_rules": ["stage_listing_feed"],
+    "profile_staging": ["stage_listing_feed"],
+}
+FILES = {"stage_listing_feed_base": "stage_listing_feed", "stage_listing_feed": "stage_listing_feed_measures"}
+STATED = [n for n in DEPENDS if n not in ("stage_listing_feed_base", "category_items")]
+
+
+def _quote(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _round_mean(x: str, places: str) -> str:
+    p = 10 ** int(places)
+    s = f"sum(CAST(round(({x}) * 1000000) AS HUGEINT))"
+    n = f"CAST(count({x}) AS HUGEINT)"
+    q = f"((2 * abs({s}) * {p} + {n} * 1000000) // (2 * {n} * 1000000))"
+    return f"(CASE WHEN count({x}) = 0 THEN NULL ELSE CAST(sign({s}) * {q} AS DOUBLE) / {p} END)"
+
+
+def _round_ratio(a: str, b: str, places: str) -> str:
+    p = 10 ** int(places)
+    return (f"(CASE WHEN ({b}) = 0 THEN NULL ELSE "
+            f"CAST((2 * CAST({a} AS HUGEINT) * {p} + ({b})) // (2 * ({b})) AS DOUBLE) / {p} END)")
+
+
+def _split_args(body: str) -> list[str]:
+    args, depth, cur = [], 0, ""
+    for ch in body:
+        if ch == "," and depth == 0:
+            args.append(cur.strip())
+            cur = ""
+            continue
+        depth += ch == "("
+        depth -= ch == ")"
+        cur += ch
+    return args + [cur.strip()]
+
+
+def _expand(sql: str) -> str:
+    sql = sql.replace("{NULL_WORDS}", ", ".join(_quote(w) for w in NULL_WORDS))
+    sql = sql.replace("{WS_CHARS}", "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")")
+    sql = sql.replace("{WS}", WS_CLASS)
+    macro = re.compile(r"\{(ROUND_MEAN|ROUND_RATIO)\((.*?)\)\}", re.S)
+    while True:
+        m = macro.search(sql)
+        if not m:
+            return sql
+        args = _split_args(m.group(2))
+        body = _round_mean(*args) if m.group(1) == "ROUND_MEAN" else _round_ratio(*args)
+        sql = sql[: m.start()] + body + sql[m.end():]
+
+
+def _text(name: str) -> str:
+    raw = (SQL_DIR / f"{FILES.get(name, name)}.sql").read_text()
+    body = "\n".join(line for line in raw.splitlines() if not line.startswith("--"))
+    return _expand(body).strip()
+
+
+def _order(name: str, seen: list[str]) -> list[str]:
+    for dep in DEPENDS[name]:
+        _order(dep, seen)
+    if name not in seen:
+        seen.append(name)
+    return seen
+
+
+def reference_sql(name: str) -> str:
+    """One DuckDB statement computing ``name`` from the raw input tables."""
+    chain = _order(name, [])
+    ctes = [f"{n} AS (\n{_text(n)}\n)" for n in chain[:-1]]
+    final = _text(name)
+    return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(name) for name in STATED}

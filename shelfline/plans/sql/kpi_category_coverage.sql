@@ -1,0 +1,5 @@
+-- Distinct products per top category.
+SELECT top_category, CAST(count(DISTINCT product_id) AS BIGINT) AS product_count
+FROM product_top_category
+GROUP BY top_category
+ORDER BY product_count DESC, top_category

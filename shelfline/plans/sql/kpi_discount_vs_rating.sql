@@ -1,0 +1,9 @@
+-- Exact 2-place means of top categories with at least five products.
+SELECT t.top_category,
+       {ROUND_MEAN(p.discount_percentage, 2)} AS avg_discount_pct,
+       {ROUND_MEAN(p.rating, 2)} AS avg_rating,
+       CAST(count(DISTINCT t.product_id) AS BIGINT) AS product_count
+FROM product_top_category t JOIN dim_product p ON p.product_id = t.product_id
+GROUP BY t.top_category
+HAVING count(DISTINCT t.product_id) >= 5
+ORDER BY avg_discount_pct DESC NULLS FIRST, avg_rating DESC NULLS FIRST, t.top_category

@@ -1,0 +1,11 @@
+-- Per top category: products, exact 2-place means, summed reviews, 4-place mean coverage.
+SELECT t.top_category,
+       CAST(count(DISTINCT t.product_id) AS BIGINT) AS product_count,
+       {ROUND_MEAN(m.discount_percentage, 2)} AS avg_discount_pct,
+       {ROUND_MEAN(m.rating, 2)} AS avg_rating,
+       CAST(sum(coalesce(m.review_count, 0)) AS BIGINT) AS total_review_count,
+       {ROUND_MEAN(m.review_text_coverage_ratio, 4)} AS avg_review_text_coverage_ratio
+FROM product_top_category t
+JOIN mart_product_performance m ON m.product_id = t.product_id
+GROUP BY t.top_category
+ORDER BY product_count DESC, t.top_category

@@ -1,0 +1,10 @@
+-- Per top category: its review rows, distinct review ids and users, 4-place coverage.
+SELECT t.top_category,
+       CAST(count(f.product_id) AS BIGINT) AS review_count,
+       CAST(count(DISTINCT f.review_id) AS BIGINT) AS distinct_review_id_count,
+       CAST(count(DISTINCT f.user_id) AS BIGINT) AS distinct_user_count,
+       {ROUND_RATIO(count(*) FILTER (WHERE f.review_content_item IS NOT NULL AND trim(f.review_content_item, ' ') <> ''), count(f.product_id), 4)} AS review_text_coverage_ratio
+FROM product_top_category t
+LEFT JOIN fact_review f ON f.product_id = t.product_id
+GROUP BY t.top_category
+ORDER BY review_count DESC, t.top_category

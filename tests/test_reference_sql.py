@@ -1,0 +1,65 @@
+"""The core queries on Spark against their DuckDB statements over the same tables."""
+
+from __future__ import annotations
+
+import math
+
+import duckdb
+import pytest
+from conftest import data_dir
+
+from shelfline.plans import core, kpis, marts, quality
+from shelfline.plans.reference_sql import STATED, reference_sql
+from shelfline.plans.staging import staging_from_tables
+
+ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
+           "kpi_discount_vs_rating", "kpi_top_products"}
+
+
+def spark_query(spark, name, d):
+    st = staging_from_tables(spark, d)
+    build = {
+        "stage_listing_feed": lambda: st,
+        "dim_product": lambda: core.build_dim_product(st),
+        "dim_category": lambda: core.build_dim_category(st),
+        "bridge_product_category": lambda: core.bridge_product_category(spark, d),
+        "fact_review": lambda: core.build_fact_review(st),
+        "product_top_category": lambda: core.build_product_top_category(st),
+        "mart_product_performance": lambda: marts.mart_product_performance(spark, d),
+        "mart_category_performance": lambda: marts.mart_category_performance(spark, d),
+        "mart_review_quality": lambda: marts.mart_review_quality(spark, d),
+        "kpi_category_coverage": lambda: kpis.kpi_category_coverage(spark, d),
+        "kpi_discount_vs_rating": lambda: kpis.kpi_discount_vs_rating(spark, d),
+        "kpi_top_products": lambda: kpis.kpi_top_products(spark, d),
+        "check_staging_rules": lambda: quality.build_staging_report(st),
+        "profile_staging": lambda: quality.build_staging_profile(st),
+    }
+    return build[name]()
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _row_key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_matches_reference_sql(spark, name):
+    d = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ["listing_feed", "feed_manifest", "analyst_requests"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
+    expected = [tuple(_norm(v) for v in r) for r in con.execute(reference_sql(name)).fetchall()]
+    got_df = spark_query(spark, name, d)
+    got = [tuple(_norm(v) for v in r) for r in got_df.collect()]
+    if name in ORDERED:
+        assert got == expected
+    else:
+        assert sorted(got, key=_row_key) == sorted(expected, key=_row_key)
