@@ -59,8 +59,11 @@ def dense_index(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small neighbouring
+    # ranges; merged partitions are still contiguous and in order.
+    ranged = (
+        df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ).sortWithinPartitions(*order)
     local = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
