@@ -227,7 +227,7 @@ def _allowed_relation(parts: list[Token], ctes: set[str]) -> bool:
     return False
 
 
-def judge(sql: str | None) -> tuple[bool, str | None]:
+def assess(sql: str | None) -> tuple[bool, str | None]:
     """(allowed, reason); reason is null when allowed.
 
     Reasons, first that applies: ``no_sql``, ``multiple_statements``,

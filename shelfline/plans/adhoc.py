@@ -1,9 +1,9 @@
 """Ad-hoc analyst SQL over the marts: a read-only guard and audited answers.
 
 The guard runs on the executors: requests are reduced to their distinct SQL
-texts and each text is judged once by a small vectorised (Arrow) function.
+texts and each text is assessed once by a small vectorised (Arrow) function.
 Answering is a Spark job per distinct allowed text, run only after every
-request has been judged; rejected texts are never handed to Spark.
+request has been assessed; rejected texts are never handed to Spark.
 """
 
 from __future__ import annotations
@@ -26,16 +26,16 @@ ANSWER_ROW_CAP = 200
 ANSWER_SCHEMA = "request_id long, sql_text string, allowed boolean, result_rows long, result_columns array<string>"
 
 
-VERDICT_TYPE = T.StructType(
+DECISION_TYPE = T.StructType(
     [T.StructField("allowed", T.BooleanType()), T.StructField("reason", T.StringType())]
 )
 
 
-@F.pandas_udf(VERDICT_TYPE)
-def judge_sql(texts: pd.Series) -> pd.DataFrame:
-    verdicts = [sql_guard.judge(None if pd.isna(t) else t) for t in texts]
+@F.pandas_udf(DECISION_TYPE)
+def assess_sql(texts: pd.Series) -> pd.DataFrame:
+    decisions = [sql_guard.assess(None if pd.isna(t) else t) for t in texts]
     return pd.DataFrame(
-        {"allowed": [v[0] for v in verdicts], "reason": [v[1] for v in verdicts]}
+        {"allowed": [v[0] for v in decisions], "reason": [v[1] for v in decisions]}
     )
 
 
@@ -48,8 +48,8 @@ def build_guard(requests: DataFrame) -> DataFrame:
     """(request_id, analyst, allowed, reason) for each distinct request."""
     reqs = distinct_requests(requests).select("request_id", "analyst", "sql_text")
     texts = reqs.select("sql_text").distinct()
-    judged = texts.select("sql_text", judge_sql("sql_text").alias("_v"))
-    out = reqs.join(judged, reqs["sql_text"].eqNullSafe(judged["sql_text"]), "left")
+    assessed = texts.select("sql_text", assess_sql("sql_text").alias("_v"))
+    out = reqs.join(assessed, reqs["sql_text"].eqNullSafe(assessed["sql_text"]), "left")
     return out.select(
         reqs["request_id"], reqs["analyst"],
         F.col("_v.allowed").alias("allowed"), F.col("_v.reason").alias("reason"),
@@ -63,12 +63,12 @@ def answer(spark: SparkSession, sql: str) -> tuple[int, list[str]]:
 
 
 def build_answers(spark: SparkSession, requests: DataFrame, mart_paths: dict[str, str]) -> DataFrame:
-    """Judge every request, then run each distinct allowed text once."""
+    """Assess every request, then run each distinct allowed text once."""
     reqs = distinct_requests(requests).select("request_id", "sql_text")
     guard = build_guard(requests).select("request_id", "allowed")
-    judged = reqs.join(guard, "request_id")
+    assessed = reqs.join(guard, "request_id")
     allowed_texts = [
-        r.sql_text for r in judged.where("allowed").select("sql_text").distinct().collect()
+        r.sql_text for r in assessed.where("allowed").select("sql_text").distinct().collect()
     ]
     catalog_views(spark, mart_paths)
     results = []
@@ -80,9 +80,9 @@ def build_answers(spark: SparkSession, requests: DataFrame, mart_paths: dict[str
             n, cols = None, None
         results.append((text, n, cols))
     answers = spark.createDataFrame(results, "sql_text string, result_rows long, result_columns array<string>")
-    out = judged.join(answers, judged["sql_text"].eqNullSafe(answers["sql_text"]) & judged["allowed"], "left")
+    out = assessed.join(answers, assessed["sql_text"].eqNullSafe(answers["sql_text"]) & assessed["allowed"], "left")
     return out.select(
-        judged["request_id"], judged["sql_text"], judged["allowed"],
+        assessed["request_id"], assessed["sql_text"], assessed["allowed"],
         F.col("result_rows"), F.col("result_columns"),
     )
 

@@ -1,7 +1,7 @@
-"""DuckDB SQL that states what the core queries return, for cross-checking.
+"""DuckDB statements of what the core queries return, for cross-checking.
 
 Each ``sql/<name>.sql`` file computes one table from the tables it names.
-:func:`reference_sql` stitches a file and everything it reads into one
+:func:`duckdb_statement` stitches a file and everything it reads into one
 statement over the raw input tables (``listing_feed`` and friends), filling
 in the shared constants (null words, white space) and two macros for exact
 rounded means and ratios.
@@ -98,7 +98,7 @@ def _order(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """One DuckDB statement computing ``name`` from the raw input tables."""
     chain = _order(name, [])
     ctes = [f"{n} AS (\n{_text(n)}\n)" for n in chain[:-1]]
@@ -106,5 +106,5 @@ def reference_sql(name: str) -> str:
     return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in STATED}
+def all_duckdb_statements() -> dict[str, str]:
+    return {name: duckdb_statement(name) for name in STATED}

@@ -1,4 +1,4 @@
-"""Quality gates and table contracts.
+"""Quality gates and declared table keys.
 
 Gate one checks staging rules before anything is written, gate two checks
 keys and orphans of the core tables, gate three checks the marts. Declared

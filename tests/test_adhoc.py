@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shelfline.functions.sql_guard import judge
+from shelfline.functions.sql_guard import assess
 from shelfline.plans import adhoc
 
 ALLOWED = [
@@ -46,12 +46,12 @@ REJECTED = [
 
 @pytest.mark.parametrize("sql", ALLOWED)
 def test_allowed(sql):
-    assert judge(sql) == (True, None)
+    assert assess(sql) == (True, None)
 
 
 @pytest.mark.parametrize("sql,reason", REJECTED)
 def test_rejected(sql, reason):
-    assert judge(sql) == (False, reason)
+    assert assess(sql) == (False, reason)
 
 
 def test_guard_and_answers_on_spark(spark, scratch_dir):

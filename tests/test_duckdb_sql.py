@@ -9,7 +9,7 @@ import pytest
 from conftest import data_dir
 
 from shelfline.plans import core, kpis, marts, quality
-from shelfline.plans.reference_sql import STATED, reference_sql
+from shelfline.plans.duckdb_sql import STATED, duckdb_statement
 from shelfline.plans.staging import staging_from_tables
 
 ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
@@ -50,13 +50,13 @@ def _row_key(row):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_reference_sql(spark, name):
+def test_matches_duckdb_statement(spark, name):
     d = data_dir("sf0.01")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ["listing_feed", "feed_manifest", "analyst_requests"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{d}/{t}.parquet'")
-    expected = [tuple(_norm(v) for v in r) for r in con.execute(reference_sql(name)).fetchall()]
+    expected = [tuple(_norm(v) for v in r) for r in con.execute(duckdb_statement(name)).fetchall()]
     got_df = spark_query(spark, name, d)
     got = [tuple(_norm(v) for v in r) for r in got_df.collect()]
     if name in ORDERED:
