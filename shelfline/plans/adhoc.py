@@ -9,6 +9,7 @@ request has been assessed; rejected texts are never handed to Spark.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,30 @@ def build_guard(requests: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class AnalystAnswer:
+    """An analyst's SQL with its (lazy, capped) result over the marts."""
+
+    sql: str
+    rows: DataFrame
+
+
+class RejectedQuery(ValueError):
+    """The SQL broke the read-only policy; it was not run."""
+
+
+def ask(spark: SparkSession, sql: str, limit: int = ANSWER_ROW_CAP) -> AnalystAnswer:
+    """Check ``sql`` against the read-only policy, then run it over the marts.
+
+    The marts must be visible as ``analytics.<mart>`` (see :func:`catalog_views`).
+    Raises :class:`RejectedQuery` naming the reason when the policy says no.
+    """
+    allowed, reason = sql_guard.assess(sql)
+    if not allowed:
+        raise RejectedQuery(reason)
+    return AnalystAnswer(sql, spark.sql(sql).limit(limit))
+
+
 def answer(spark: SparkSession, sql: str) -> tuple[int, list[str]]:
     """Run one allowed query; (rows capped at the cap, column names)."""
     df = spark.sql(sql)

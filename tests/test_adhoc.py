@@ -78,3 +78,15 @@ def test_guard_and_answers_on_spark(spark, scratch_dir):
     assert ans[4].result_columns == ["top_category", "review_count"]
     assert ans[2].result_rows is None and ans[2].allowed is False
     assert spark.read.parquet(path).count() == 2
+
+
+def test_ask_runs_only_allowed_sql(spark, scratch_dir):
+    mart = spark.createDataFrame([("Tech", 3)], "top_category string, review_count long")
+    path = os.path.join(scratch_dir, "m")
+    mart.write.parquet(path)
+    adhoc.catalog_views(spark, {"mart_review_quality": path})
+    got = adhoc.ask(spark, "SELECT * FROM analytics.mart_review_quality")
+    assert got.rows.count() == 1 and got.sql.startswith("SELECT")
+    with pytest.raises(adhoc.RejectedQuery, match="not_read_only"):
+        adhoc.ask(spark, "DROP TABLE analytics.mart_review_quality")
+    assert spark.read.parquet(path).count() == 1

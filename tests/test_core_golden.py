@@ -59,3 +59,30 @@ def test_fact_review(spark):
         (11, "A7", 1, "r9", "u9", "Gil", "T", "ok"),
     ]
     assert fr[0].review_content_raw == "fast, sturdy,ok"
+
+
+def test_zipped_explode_equals_positional_joins(spark):
+    """The one-pass zipped explode equals exploding each list and joining on position."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from shelfline.functions import text as tx
+    from shelfline.plans.staging import staging_from_tables
+
+    st = staging_from_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    base = core.with_product(st)
+
+    def exploded(col, name):
+        items = F.transform(tx.split_items(col, ","), lambda x: F.nullif(F.trim(x), F.lit("")))
+        return base.select("source_row_id", F.posexplode(items).alias("pos", name))
+
+    ids = exploded("review_id", "review_id").where("review_id is not null")
+    joined = ids
+    for col, name in [("user_id", "user_id"), ("user_name", "user_name"),
+                      ("review_title", "review_title"), ("review_content", "review_content_item")]:
+        joined = joined.join(exploded(col, name), ["source_row_id", "pos"], "left")
+    joined = joined.select("source_row_id", (F.col("pos") + 1).cast("int").alias("review_ordinal"),
+                           "review_id", "user_id", "user_name", "review_title", "review_content_item")
+    zipped = core.review_rows(st).select(*joined.columns)
+    assert joined.exceptAll(zipped).count() == 0 and zipped.exceptAll(joined).count() == 0
