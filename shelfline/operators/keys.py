@@ -9,6 +9,10 @@ parallel on every input partition.
 to one task: rows are range-partitioned on the order, numbered inside each
 partition, and a prefix sum over the (few) per-partition counts gives every
 partition its offset.
+
+``prefix_offsets`` does the same for weighted rows on a narrow table (an id
+and a weight), so wide rows can be numbered after a join on the id instead of
+being range-shuffled themselves.
 """
 
 from __future__ import annotations
@@ -80,3 +84,36 @@ def dense_index(
         name, F.col("_offset") + position + F.lit(1)
     )
     return numbered.drop("_part", "_mono", "_offset")
+
+
+def prefix_offsets(
+    df: DataFrame, order: str, weight: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """(order, name) where ``name`` is the sum of ``weight`` over all rows with a
+    smaller ``order`` value; ``order`` must be unique.
+
+    Only the two columns are shuffled. The range-partitioned pairs are
+    checkpointed so partition numbers are fixed before the running sums.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.select(order, weight)
+        .repartitionByRange(n, order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        order, "_part", F.coalesce(F.sum(weight).over(within), F.lit(0)).alias("_before")
+    )
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition, a size fixed by ``n``.
+    offsets = totals.select(
+        "_part", F.coalesce(F.sum("_total").over(before_part), F.lit(0)).alias("_offset")
+    )
+    return local.join(F.broadcast(offsets), "_part").select(
+        order, (F.col("_offset") + F.col("_before")).cast("long").alias(name)
+    )

@@ -120,7 +120,7 @@ def build_discount_rating_correlation(per_product: DataFrame) -> DataFrame:
 def build_discount_consistency(dim_product: DataFrame, tolerance: float = 1.0) -> DataFrame:
     d, a, p = F.col("discounted_price"), F.col("actual_price"), F.col("discount_percentage")
     considered = dim_product.where(d.isNotNull() & a.isNotNull() & p.isNotNull() & (a > 0))
-    implied = F.lit(100.0) * (F.lit(1.0) - d / a)
+    implied = F.lit(100.0) * (F.lit(1.0) - F.try_divide(d, a))
     out = considered.select("product_id", "discount_percentage", implied.alias("implied_pct"))
     out = out.withColumn("gap", F.col("implied_pct") - F.col("discount_percentage"))
     return out.where(F.abs(F.col("gap")) > tolerance)
@@ -138,8 +138,8 @@ def build_category_edges(staging: DataFrame) -> DataFrame:
     links = steps.select(
         "product_id",
         F.col("_i").cast("int").alias("parent_level"),
-        F.element_at("_items", F.col("_i")).alias("parent_name"),
-        F.element_at("_items", F.col("_i") + 1).alias("child_name"),
+        F.try_element_at("_items", F.col("_i")).alias("parent_name"),
+        F.try_element_at("_items", F.col("_i") + 1).alias("child_name"),
     ).where((F.col("parent_name") != "") & (F.col("child_name") != ""))
     return links.groupBy("parent_level", "parent_name", "child_name").agg(
         F.count_distinct("product_id").alias("products")

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
-from shelfline.operators.keys import best_row_per_key, dense_index, highest_first_nulls_last
+from shelfline.operators.keys import (
+    best_row_per_key,
+    dense_index,
+    highest_first_nulls_last,
+    prefix_offsets,
+)
 from shelfline.plans.staging import staging_from_tables
 from shelfline.schemas import DIM_PRODUCT_COLUMNS, FACT_REVIEW_COLUMNS, REVIEW_LISTS
 
@@ -78,28 +83,27 @@ def build_bridge(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     return linked.select("product_id", "category_id")
 
 
-def review_rows(staging: DataFrame) -> DataFrame:
-    """Unpacked review lists without surrogate keys.
-
-    Columns: source_row_id, product_id, review_ordinal and the fact columns.
-    The five lists are split on every comma, items are space-trimmed and
-    blank items nulled; review_id decides which rows exist.
-    """
+def _review_lists(staging: DataFrame) -> DataFrame:
+    """Lines with a product and their five review lists as item arrays."""
     base = with_product(staging)
     arrays = {
         c: F.transform(tx.split_items(c, LIST_SEP), lambda x: F.nullif(F.trim(x), F.lit("")))
         for c in REVIEW_LISTS
     }
-    listed = base.select(
+    return base.select(
         "source_row_id",
         "product_id",
         F.col("review_content").alias("review_content_raw"),
         *[arrays[c].alias(c) for c in REVIEW_LISTS],
     )
+
+
+def _unpack(listed: DataFrame, *extra: str) -> DataFrame:
     zipped = listed.select(
         "source_row_id",
         "product_id",
         "review_content_raw",
+        *extra,
         F.posexplode(F.arrays_zip(*[F.col(c) for c in REVIEW_LISTS])).alias("_pos", "_r"),
     )
     return zipped.where(F.col("_r.review_id").isNotNull()).select(
@@ -112,13 +116,43 @@ def review_rows(staging: DataFrame) -> DataFrame:
         F.col("_r.review_title").alias("review_title"),
         F.col("_r.review_content").alias("review_content_item"),
         "review_content_raw",
+        *extra,
     )
 
 
+def review_rows(staging: DataFrame) -> DataFrame:
+    """Unpacked review lists without surrogate keys.
+
+    Columns: source_row_id, product_id, review_ordinal and the fact columns.
+    The five lists are split on every comma, items are space-trimmed and
+    blank items nulled; review_id decides which rows exist.
+    """
+    return _unpack(_review_lists(staging))
+
+
 def build_fact_review(staging: DataFrame) -> DataFrame:
-    """One row per non-blank review id, keyed 1..N by (source_row_id, review_ordinal)."""
-    rows = review_rows(staging)
-    keyed = dense_index(rows, ["source_row_id", "review_ordinal"], "review_sk")
+    """One row per non-blank review id, keyed 1..N by (source_row_id, review_ordinal).
+
+    Each line's first key is the number of reviews on earlier lines, computed
+    on a narrow (line id, review count) table; lines then meet their offset in
+    one join, and a review's key is that offset plus its rank among the
+    line's non-blank review ids. The wide review rows are never range-shuffled.
+    """
+    listed = _review_lists(staging)
+    ids = F.col("review_id")
+    ranks = F.transform(
+        ids, lambda x, i: F.when(x.isNotNull(), F.size(F.filter(F.slice(ids, 1, i + 1), lambda y: y.isNotNull())))
+    )
+    counted = listed.withColumn("_ranks", ranks).withColumn(
+        "_reviews", F.size(F.filter(ids, lambda y: y.isNotNull()))
+    )
+    offsets = prefix_offsets(counted.where(F.col("_reviews") > 0), "source_row_id", "_reviews", "_start")
+    placed = counted.join(offsets, "source_row_id", "inner")
+    unpacked = _unpack(placed, "_start", "_ranks")
+    keyed = unpacked.withColumn(
+        "review_sk",
+        F.col("_start") + F.try_element_at("_ranks", F.col("review_ordinal")).cast("long"),
+    )
     return keyed.select(*FACT_REVIEW_COLUMNS)
 
 
