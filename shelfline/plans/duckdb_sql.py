@@ -34,9 +34,26 @@ DEPENDS = {
     "kpi_top_products": ["fact_review", "dim_product"],
     "check_staging_rules": ["stage_listing_feed"],
     "profile_staging": ["stage_listing_feed"],
+    "feed_manifest_reconciliation": [],
+    "duplicate_feed_lines": [],
+    "review_list_alignment": ["stage_listing_feed"],
+    "product_relisting_summary": ["stage_listing_feed"],
+    "category_edges": ["stage_listing_feed"],
+    "rating_histogram_by_category": ["product_top_category", "dim_product"],
+    "discount_band_distribution": ["product_top_category", "dim_product"],
+    "category_lines": ["stage_listing_feed"],
+    "daily_category_discounts": ["category_lines"],
+    "rolling_category_discount_7d": ["category_lines"],
+    "distinct_reviews": ["fact_review"],
+    "reviewer_activity": ["fact_review", "product_top_category"],
+    "top_products_per_category": ["product_top_category", "mart_product_performance"],
+    "category_level_coverage": ["dim_category", "bridge_product_category", "fact_review"],
+    "discount_consistency": ["dim_product"],
+    "quarantine_bad_lines": ["stage_listing_feed"],
 }
 FILES = {"stage_listing_feed_base": "stage_listing_feed", "stage_listing_feed": "stage_listing_feed_measures"}
-STATED = [n for n in DEPENDS if n not in ("stage_listing_feed_base", "category_items")]
+HELPERS = ("stage_listing_feed_base", "category_items", "category_lines")
+STATED = [n for n in DEPENDS if n not in HELPERS]
 
 
 def _quote(s: str) -> str:

@@ -1,0 +1,9 @@
+-- Products and 2-place mean rating per ten-point discount band.
+SELECT t.top_category,
+       CAST(CASE WHEN p.discount_percentage IS NULL THEN NULL
+                 WHEN p.discount_percentage >= 100 THEN 100
+                 ELSE floor(p.discount_percentage / 10) * 10 END AS INTEGER) AS discount_band,
+       CAST(count(*) AS BIGINT) AS products,
+       {ROUND_MEAN(p.rating, 2)} AS avg_rating
+FROM product_top_category t JOIN dim_product p ON p.product_id = t.product_id
+GROUP BY 1, 2

@@ -1,0 +1,8 @@
+-- Products per whole-star rating bucket in each top category.
+SELECT t.top_category,
+       CAST(CASE WHEN p.rating IS NULL THEN NULL
+                 WHEN p.rating >= 0 AND p.rating <= 5 THEN floor(p.rating)
+                 ELSE -1 END AS INTEGER) AS rating_bucket,
+       CAST(count(*) AS BIGINT) AS products
+FROM product_top_category t JOIN dim_product p ON p.product_id = t.product_id
+GROUP BY 1, 2

@@ -1,0 +1,15 @@
+-- Per reviewer: rows, distinct reviews, products and top categories.
+SELECT f.user_id,
+       CAST(count(*) AS BIGINT) AS review_rows,
+       CAST(count(DISTINCT f.review_id) AS BIGINT) AS distinct_reviews,
+       CAST(count(DISTINCT f.product_id) AS BIGINT) AS products,
+       CAST(coalesce(max(t.n), 0) AS BIGINT) AS top_categories
+FROM fact_review f
+LEFT JOIN (
+    SELECT r.user_id, count(DISTINCT p.top_category) AS n
+    FROM (SELECT DISTINCT user_id, product_id FROM fact_review WHERE user_id IS NOT NULL) r
+    JOIN product_top_category p ON p.product_id = r.product_id
+    GROUP BY r.user_id
+) t ON t.user_id = f.user_id
+WHERE f.user_id IS NOT NULL
+GROUP BY f.user_id

@@ -1,0 +1,8 @@
+-- Five most-reviewed products of each top category.
+SELECT top_category, CAST(rank AS INTEGER) AS rank, product_id, review_count
+FROM (
+    SELECT t.top_category, m.product_id, m.review_count,
+           row_number() OVER (PARTITION BY t.top_category ORDER BY m.review_count DESC, m.product_id) AS rank
+    FROM product_top_category t JOIN mart_product_performance m ON m.product_id = t.product_id
+)
+WHERE rank <= 5

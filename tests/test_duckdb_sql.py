@@ -8,33 +8,36 @@ import duckdb
 import pytest
 from conftest import data_dir
 
-from shelfline.plans import core, kpis, marts, quality
+from shelfline.plans import (
+    categories,
+    core,
+    feed_audit,
+    kpis,
+    marts,
+    quality,
+    reviews,
+    staging,
+    timeline,
+)
 from shelfline.plans.duckdb_sql import STATED, duckdb_statement
-from shelfline.plans.staging import staging_from_tables
 
 ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
            "kpi_discount_vs_rating", "kpi_top_products"}
+CLOSE = {"discount_consistency"}
 
 
 def spark_query(spark, name, d):
-    st = staging_from_tables(spark, d)
-    build = {
-        "stage_listing_feed": lambda: st,
-        "dim_product": lambda: core.build_dim_product(st),
-        "dim_category": lambda: core.build_dim_category(st),
-        "bridge_product_category": lambda: core.bridge_product_category(spark, d),
-        "fact_review": lambda: core.build_fact_review(st),
-        "product_top_category": lambda: core.build_product_top_category(st),
-        "mart_product_performance": lambda: marts.mart_product_performance(spark, d),
-        "mart_category_performance": lambda: marts.mart_category_performance(spark, d),
-        "mart_review_quality": lambda: marts.mart_review_quality(spark, d),
-        "kpi_category_coverage": lambda: kpis.kpi_category_coverage(spark, d),
-        "kpi_discount_vs_rating": lambda: kpis.kpi_discount_vs_rating(spark, d),
-        "kpi_top_products": lambda: kpis.kpi_top_products(spark, d),
-        "check_staging_rules": lambda: quality.build_staging_report(st),
-        "profile_staging": lambda: quality.build_staging_profile(st),
-    }
-    return build[name]()
+    modules = [staging, core, marts, kpis, quality, feed_audit, categories, timeline, reviews]
+    if name == "check_staging_rules":
+        return quality.build_staging_report(staging.staging_from_tables(spark, d))
+    if name == "profile_staging":
+        return quality.build_staging_profile(staging.staging_from_tables(spark, d))
+    if name == "quarantine_bad_lines":
+        return quality.build_quarantine(staging.staging_from_tables(spark, d))[0]
+    for m in modules:
+        if hasattr(m, name):
+            return getattr(m, name)(spark, d)
+    raise KeyError(name)
 
 
 def _norm(v):
@@ -59,6 +62,9 @@ def test_matches_duckdb_statement(spark, name):
     expected = [tuple(_norm(v) for v in r) for r in con.execute(duckdb_statement(name)).fetchall()]
     got_df = spark_query(spark, name, d)
     got = [tuple(_norm(v) for v in r) for r in got_df.collect()]
+    if name in CLOSE:
+        got = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got]
+        expected = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in expected]
     if name in ORDERED:
         assert got == expected
     else:
