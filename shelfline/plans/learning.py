@@ -22,7 +22,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    HashingTF,
+    IndexToString,
+    RegexTokenizer,
+    StringIndexer,
+)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +70,12 @@ def build_top_category_classifier(dim_product: DataFrame, product_top_category:
     labelled = products.join(product_top_category, "product_id", "inner")
     train = labelled.where(~is_evaluation_product())
     indexer = StringIndexer(inputCol="top_category", outputCol="label", handleInvalid="skip")
+    # A fitted vocabulary keeps the feature space to the type words seen, so
+    # smoothing does not favour large categories the way a wide hash space does.
     model = Pipeline(
         stages=[indexer,
-                HashingTF(inputCol="_terms", outputCol="features", numFeatures=1 << 16),
-                NaiveBayes(smoothing=0.01, modelType="multinomial")]
+                CountVectorizer(inputCol="_terms", outputCol="features"),
+                NaiveBayes(smoothing=0.1, modelType="multinomial")]
     ).fit(train)
     labels = model.stages[0].labels
     evaluation = (
