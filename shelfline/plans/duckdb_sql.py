@@ -50,6 +50,12 @@ DEPENDS = {
     "category_level_coverage": ["dim_category", "bridge_product_category", "fact_review"],
     "discount_consistency": ["dim_product"],
     "quarantine_bad_lines": ["stage_listing_feed"],
+    "raw_feed_profile": [],
+    "review_text_metrics": ["fact_review"],
+    "reviewer_name_conflicts": ["fact_review"],
+    "category_name_variants": ["dim_category"],
+    "category_rollup": ["stage_listing_feed", "product_top_category", "dim_product"],
+    "discount_rating_correlation": ["product_top_category", "dim_product"],
 }
 FILES = {"stage_listing_feed_base": "stage_listing_feed", "stage_listing_feed": "stage_listing_feed_measures"}
 HELPERS = ("stage_listing_feed_base", "category_items", "category_lines")

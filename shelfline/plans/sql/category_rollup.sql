@@ -1,0 +1,19 @@
+-- Product counts and 2-place mean ratings by (top, sub), by top, and overall.
+SELECT 0 AS grouping_level, x.top_category, x.sub_category,
+       CAST(count(DISTINCT x.product_id) AS BIGINT) AS product_count,
+       {ROUND_MEAN(p.rating, 2)} AS avg_rating
+FROM (SELECT DISTINCT product_id,
+             trim(string_split(category, '|')[1], ' ') AS top_category,
+             trim(string_split(category, '|')[2], ' ') AS sub_category
+      FROM stage_listing_feed
+      WHERE product_id IS NOT NULL AND product_id <> '' AND category IS NOT NULL AND category <> '') x
+JOIN dim_product p ON p.product_id = x.product_id
+WHERE x.top_category <> '' AND x.sub_category <> ''
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 1, t.top_category, NULL, CAST(count(DISTINCT t.product_id) AS BIGINT), {ROUND_MEAN(p.rating, 2)}
+FROM product_top_category t JOIN dim_product p ON p.product_id = t.product_id
+GROUP BY 1, 2, 3
+UNION ALL
+SELECT 2, NULL, NULL, CAST(count(*) AS BIGINT), {ROUND_MEAN(p.rating, 2)}
+FROM (SELECT DISTINCT product_id FROM product_top_category) t JOIN dim_product p ON p.product_id = t.product_id

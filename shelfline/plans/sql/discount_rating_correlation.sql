@@ -1,0 +1,9 @@
+-- Pearson correlation of discount and rating per top category (null below 3 products or when flat).
+SELECT t.top_category,
+       CAST(count(p.product_id) FILTER (WHERE p.discount_percentage IS NOT NULL AND p.rating IS NOT NULL) AS BIGINT) AS n,
+       CASE WHEN count(p.product_id) FILTER (WHERE p.discount_percentage IS NOT NULL AND p.rating IS NOT NULL) >= 3
+             AND min(p.discount_percentage) FILTER (WHERE p.rating IS NOT NULL) < max(p.discount_percentage) FILTER (WHERE p.rating IS NOT NULL)
+             AND min(p.rating) FILTER (WHERE p.discount_percentage IS NOT NULL) < max(p.rating) FILTER (WHERE p.discount_percentage IS NOT NULL)
+            THEN corr(p.discount_percentage, p.rating) END AS correlation
+FROM product_top_category t JOIN dim_product p ON p.product_id = t.product_id
+GROUP BY t.top_category

@@ -23,7 +23,7 @@ from shelfline.plans.duckdb_sql import STATED, duckdb_statement
 
 ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
            "kpi_discount_vs_rating", "kpi_top_products"}
-CLOSE = {"discount_consistency"}
+CLOSE = {"discount_consistency", "discount_rating_correlation"}
 
 
 def spark_query(spark, name, d):
