@@ -56,8 +56,26 @@ DEPENDS = {
     "category_name_variants": ["dim_category"],
     "category_rollup": ["stage_listing_feed", "product_top_category", "dim_product"],
     "discount_rating_correlation": ["product_top_category", "dim_product"],
+    "validate_core": ["dim_product", "dim_category", "bridge_product_category", "fact_review"],
+    "validate_marts": ["mart_product_performance", "mart_category_performance", "mart_review_quality"],
+    "enforce_key_constraints": ["dim_product", "dim_category", "bridge_product_category", "fact_review",
+                                "mart_product_performance", "mart_category_performance",
+                                "mart_review_quality"],
+    "full_refresh": ["check_staging_rules", "validate_core", "validate_marts"],
+    "resume_after_stop": ["full_refresh"],
+    "build_core_tables": ["dim_product", "dim_category", "bridge_product_category", "fact_review"],
+    "build_mart_tables": ["mart_product_performance", "mart_category_performance", "mart_review_quality"],
+    "incremental_refresh": ["stage_listing_feed", "build_core_tables", "build_mart_tables"],
+    "frequent_reviewers_approx": ["fact_review"],
+    "co_reviewed_product_pairs": ["fact_review"],
+    "product_price_history": ["stage_listing_feed"],
+    "review_title_terms": ["fact_review", "product_top_category"],
+}
+FILES = {
+    "stage_listing_feed_base": "stage_listing_feed",
+    "stage_listing_feed": "stage_listing_feed_measures",
+    "resume_after_stop": "resume_after_stop",
 }
-FILES = {"stage_listing_feed_base": "stage_listing_feed", "stage_listing_feed": "stage_listing_feed_measures"}
 HELPERS = ("stage_listing_feed_base", "category_items", "category_lines")
 STATED = [n for n in DEPENDS if n not in HELPERS]
 

@@ -1,0 +1,4 @@
+-- Row counts of the three marts.
+SELECT 'mart_product_performance' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM mart_product_performance
+UNION ALL SELECT 'mart_category_performance', CAST(count(*) AS BIGINT) FROM mart_category_performance
+UNION ALL SELECT 'mart_review_quality', CAST(count(*) AS BIGINT) FROM mart_review_quality

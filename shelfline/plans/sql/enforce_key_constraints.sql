@@ -1,0 +1,43 @@
+-- The eleven declared key constraints of the core tables and marts.
+SELECT 'dim_product_pk' AS constraint_name,
+       CAST((SELECT count(*) FROM dim_product WHERE product_id IS NULL)
+          + (SELECT count(*) FROM (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) AS violation_count
+UNION ALL
+SELECT 'dim_category_pk',
+       CAST((SELECT count(*) FROM dim_category WHERE category_id IS NULL)
+          + (SELECT count(*) FROM (SELECT category_id FROM dim_category WHERE category_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'bridge_product_category_pk',
+       CAST((SELECT count(*) FROM bridge_product_category WHERE product_id IS NULL OR category_id IS NULL)
+          + (SELECT count(*) FROM (SELECT product_id, category_id FROM bridge_product_category
+                                   WHERE product_id IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'fact_review_pk',
+       CAST((SELECT count(*) FROM fact_review WHERE review_sk IS NULL)
+          + (SELECT count(*) FROM (SELECT review_sk FROM fact_review WHERE review_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'mart_product_performance_pk',
+       CAST((SELECT count(*) FROM mart_product_performance WHERE product_id IS NULL)
+          + (SELECT count(*) FROM (SELECT product_id FROM mart_product_performance WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'dim_category_level_name_ux',
+       CAST((SELECT count(*) FROM (SELECT category_level, category_name FROM dim_category
+                                   WHERE category_level IS NOT NULL AND category_name IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'mart_category_performance_top_category_ux',
+       CAST((SELECT count(*) FROM (SELECT top_category FROM mart_category_performance WHERE top_category IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'mart_review_quality_top_category_ux',
+       CAST((SELECT count(*) FROM (SELECT top_category FROM mart_review_quality WHERE top_category IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS BIGINT)
+UNION ALL
+SELECT 'bridge_product_category_product_fk',
+       CAST((SELECT count(*) FROM bridge_product_category b WHERE b.product_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = b.product_id)) AS BIGINT)
+UNION ALL
+SELECT 'fact_review_product_fk',
+       CAST((SELECT count(*) FROM fact_review f WHERE f.product_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.product_id = f.product_id)) AS BIGINT)
+UNION ALL
+SELECT 'bridge_product_category_category_fk',
+       CAST((SELECT count(*) FROM bridge_product_category b WHERE b.category_id IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM dim_category c WHERE c.category_id = b.category_id)) AS BIGINT)

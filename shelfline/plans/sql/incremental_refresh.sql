@@ -1,0 +1,4 @@
+-- Row counts of staging, the core tables and the marts after every file was taken.
+SELECT 'stage_listing_feed' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stage_listing_feed
+UNION ALL SELECT table_name, row_count FROM build_core_tables
+UNION ALL SELECT table_name, row_count FROM build_mart_tables

@@ -1,0 +1,17 @@
+-- Ten most frequent title words per top category.
+SELECT top_category, CAST(rank AS INTEGER) AS rank, term, occurrences
+FROM (
+    SELECT top_category, term, occurrences,
+           row_number() OVER (PARTITION BY top_category ORDER BY occurrences DESC, term) AS rank
+    FROM (
+        SELECT t.top_category, x.term, CAST(sum(x.n) AS BIGINT) AS occurrences
+        FROM (
+            SELECT product_id, term, count(*) AS n
+            FROM (SELECT product_id, unnest(regexp_extract_all(lower(review_title), '[\p{L}\p{Nd}]+')) AS term
+                  FROM fact_review)
+            GROUP BY 1, 2
+        ) x JOIN product_top_category t ON t.product_id = x.product_id
+        GROUP BY 1, 2
+    )
+)
+WHERE rank <= 10

@@ -1,0 +1,16 @@
+-- Gate three: non-empty marts without blank keys.
+SELECT 'mart_product_performance_empty' AS check_name,
+       CAST(CASE WHEN (SELECT count(*) FROM mart_product_performance) = 0 THEN 1 ELSE 0 END AS BIGINT) AS violation_count
+UNION ALL
+SELECT 'mart_category_performance_empty', CAST(CASE WHEN (SELECT count(*) FROM mart_category_performance) = 0 THEN 1 ELSE 0 END AS BIGINT)
+UNION ALL
+SELECT 'mart_review_quality_empty', CAST(CASE WHEN (SELECT count(*) FROM mart_review_quality) = 0 THEN 1 ELSE 0 END AS BIGINT)
+UNION ALL
+SELECT 'mart_product_performance_null_product_id',
+       CAST((SELECT count(*) FROM mart_product_performance WHERE product_id IS NULL OR trim(product_id, ' ') = '') AS BIGINT)
+UNION ALL
+SELECT 'mart_category_performance_null_top_category',
+       CAST((SELECT count(*) FROM mart_category_performance WHERE top_category IS NULL OR trim(top_category, ' ') = '') AS BIGINT)
+UNION ALL
+SELECT 'mart_review_quality_null_top_category',
+       CAST((SELECT count(*) FROM mart_review_quality WHERE top_category IS NULL OR trim(top_category, ' ') = '') AS BIGINT)

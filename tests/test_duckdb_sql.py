@@ -12,8 +12,10 @@ from shelfline.plans import (
     categories,
     core,
     feed_audit,
+    jobs,
     kpis,
     marts,
+    matching,
     quality,
     reviews,
     staging,
@@ -23,11 +25,19 @@ from shelfline.plans.duckdb_sql import STATED, duckdb_statement
 
 ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
            "kpi_discount_vs_rating", "kpi_top_products"}
-CLOSE = {"discount_consistency", "discount_rating_correlation"}
+CLOSE = {"discount_consistency", "discount_rating_correlation", "co_reviewed_product_pairs"}
+# Replays of landing and stopping live outside the library; their statements are
+# exercised with the registered queries.
+REPLAYED = {"incremental_refresh", "resume_after_stop"}
 
 
 def spark_query(spark, name, d):
-    modules = [staging, core, marts, kpis, quality, feed_audit, categories, timeline, reviews]
+    modules = [staging, core, marts, kpis, quality, feed_audit, categories, timeline, reviews,
+               matching]
+    if name == "full_refresh":
+        return jobs.full_refresh_report(spark, d)
+    if name in ("build_core_tables", "build_mart_tables"):
+        return getattr(jobs, name)(spark, d)
     if name == "check_staging_rules":
         return quality.build_staging_report(staging.staging_from_tables(spark, d))
     if name == "profile_staging":
@@ -52,7 +62,7 @@ def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [n for n in STATED if n not in REPLAYED])
 def test_matches_duckdb_statement(spark, name):
     d = data_dir("sf0.01")
     con = duckdb.connect()
