@@ -139,13 +139,28 @@ def _order(name: str, seen: list[str]) -> list[str]:
     return seen
 
 
+# Statements over lines landed by a cut-off: (stated table, cut-off literal).
+AS_OF = {"category_mart_as_of": ("mart_category_performance", "TIMESTAMPTZ '2026-04-01 00:00:00+00'")}
+
+
 def duckdb_statement(name: str) -> str:
     """One DuckDB statement computing ``name`` from the raw input tables."""
+    if name in AS_OF:
+        return _as_of_statement(*AS_OF[name])
     chain = _order(name, [])
     ctes = [f"{n} AS (\n{_text(n)}\n)" for n in chain[:-1]]
     final = _text(name)
     return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
 
 
+def _as_of_statement(name: str, cut_off: str) -> str:
+    """``name`` computed from only the feed lines landed at or before ``cut_off``."""
+    chain = _order(name, [])
+    landed = f"landed_lines AS (\nSELECT * FROM listing_feed WHERE landed_at <= {cut_off}\n)"
+    texts = {n: _text(n).replace("FROM listing_feed", "FROM landed_lines") for n in chain}
+    ctes = [landed] + [f"{n} AS (\n{texts[n]}\n)" for n in chain[:-1]]
+    return "WITH " + ",\n".join(ctes) + "\n" + texts[name]
+
+
 def all_duckdb_statements() -> dict[str, str]:
-    return {name: duckdb_statement(name) for name in STATED}
+    return {name: duckdb_statement(name) for name in STATED + list(AS_OF)}

@@ -21,9 +21,9 @@ from shelfline.plans import (
     staging,
     timeline,
 )
-from shelfline.plans.duckdb_sql import STATED, duckdb_statement
+from shelfline.plans.duckdb_sql import AS_OF, STATED, duckdb_statement
 
-ORDERED = {"mart_category_performance", "mart_review_quality", "kpi_category_coverage",
+ORDERED = {"mart_category_performance", "category_mart_as_of", "mart_review_quality", "kpi_category_coverage",
            "kpi_discount_vs_rating", "kpi_top_products"}
 CLOSE = {"discount_consistency", "discount_rating_correlation", "co_reviewed_product_pairs"}
 # Replays of landing and stopping live outside the library; their statements are
@@ -62,7 +62,7 @@ def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-@pytest.mark.parametrize("name", [n for n in STATED if n not in REPLAYED])
+@pytest.mark.parametrize("name", [n for n in STATED if n not in REPLAYED] + list(AS_OF))
 def test_matches_duckdb_statement(spark, name):
     d = data_dir("sf0.01")
     con = duckdb.connect()
