@@ -13,6 +13,7 @@ import re
 from pathlib import Path
 
 from shelfline.functions.text import NULL_WORDS, WHITESPACE, WS_CLASS
+from shelfline.schemas import FEED_COLUMNS
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -70,6 +71,15 @@ DEPENDS = {
     "co_reviewed_product_pairs": ["fact_review"],
     "product_price_history": ["stage_listing_feed"],
     "review_title_terms": ["fact_review", "product_top_category"],
+    "read_feed_csv": [],
+    "staging_csv_export": ["stage_listing_feed"],
+    "stream_feed_to_staging": ["stage_listing_feed"],
+    "stream_product_review_counts": ["mart_product_performance"],
+    "stream_top_category_kpis": ["kpi_category_coverage"],
+    "stream_daily_feed_volume": [],
+    "merge_dim_product": ["stage_listing_feed"],
+    "fact_review_keyed_layout": ["fact_review"],
+    "resent_files": [],
 }
 FILES = {
     "stage_listing_feed_base": "stage_listing_feed",
@@ -115,6 +125,9 @@ def _expand(sql: str) -> str:
     sql = sql.replace("{NULL_WORDS}", ", ".join(_quote(w) for w in NULL_WORDS))
     sql = sql.replace("{WS_CHARS}", "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")")
     sql = sql.replace("{WS}", WS_CLASS)
+    # Every raw cell with NULL spelled out, so a NULL differs from any text.
+    cells = ", ".join(f"coalesce('=' || {c}, '-')" for c in FEED_COLUMNS)
+    sql = sql.replace("{CELLS}", cells)
     macro = re.compile(r"\{(ROUND_MEAN|ROUND_RATIO)\((.*?)\)\}", re.S)
     while True:
         m = macro.search(sql)

@@ -1,0 +1,2 @@
+-- Once every file has landed, the counts equal the coverage KPI.
+SELECT top_category, product_count FROM kpi_category_coverage

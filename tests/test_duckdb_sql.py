@@ -14,6 +14,7 @@ from shelfline.plans import (
     feed_audit,
     jobs,
     kpis,
+    layout,
     marts,
     matching,
     quality,
@@ -28,7 +29,8 @@ ORDERED = {"mart_category_performance", "category_mart_as_of", "mart_review_qual
 CLOSE = {"discount_consistency", "discount_rating_correlation", "co_reviewed_product_pairs"}
 # Replays of landing and stopping live outside the library; their statements are
 # exercised with the registered queries.
-REPLAYED = {"incremental_refresh", "resume_after_stop"}
+REPLAYED = {"incremental_refresh", "resume_after_stop", "read_feed_csv", "stream_feed_to_staging",
+            "stream_product_review_counts", "stream_top_category_kpis", "stream_daily_feed_volume"}
 
 
 def spark_query(spark, name, d):
@@ -36,8 +38,12 @@ def spark_query(spark, name, d):
                matching]
     if name == "full_refresh":
         return jobs.full_refresh_report(spark, d)
-    if name in ("build_core_tables", "build_mart_tables"):
+    if name in ("build_core_tables", "build_mart_tables", "staging_csv_export"):
         return getattr(jobs, name)(spark, d)
+    if name == "merge_dim_product":
+        return jobs.merge_dim_product_query(spark, d)
+    if name == "fact_review_keyed_layout":
+        return layout.fact_review_keyed_layout(spark, d)
     if name == "check_staging_rules":
         return quality.build_staging_report(staging.staging_from_tables(spark, d))
     if name == "profile_staging":
