@@ -80,13 +80,18 @@ DEPENDS = {
     "merge_dim_product": ["stage_listing_feed"],
     "fact_review_keyed_layout": ["fact_review"],
     "resent_files": [],
+    "review_links": ["fact_review"],
+    "review_reach": ["review_links"],
+    "shared_review_product_groups": ["review_reach"],
 }
+RECURSIVE = {"review_reach"}
 FILES = {
     "stage_listing_feed_base": "stage_listing_feed",
     "stage_listing_feed": "stage_listing_feed_measures",
     "resume_after_stop": "resume_after_stop",
 }
-HELPERS = ("stage_listing_feed_base", "category_items", "category_lines")
+HELPERS = ("stage_listing_feed_base", "category_items", "category_lines", "review_links",
+           "review_reach")
 STATED = [n for n in DEPENDS if n not in HELPERS]
 
 
@@ -163,7 +168,8 @@ def duckdb_statement(name: str) -> str:
     chain = _order(name, [])
     ctes = [f"{n} AS (\n{_text(n)}\n)" for n in chain[:-1]]
     final = _text(name)
-    return ("WITH " + ",\n".join(ctes) + "\n" + final) if ctes else final
+    head = "WITH RECURSIVE " if RECURSIVE & set(chain) else "WITH "
+    return (head + ",\n".join(ctes) + "\n" + final) if ctes else final
 
 
 def _as_of_statement(name: str, cut_off: str) -> str:

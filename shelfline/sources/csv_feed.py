@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
@@ -53,10 +53,19 @@ WRITE_OPTIONS = {
 
 @dataclass
 class FeedRead:
-    """Raw feed rows and where they came from."""
+    """Raw feed rows, where they came from and how much was read.
+
+    ``columns`` is known at once; ``lines_read()`` is filled in by Spark while
+    the first action over ``rows`` runs, at no extra pass over the files.
+    """
 
     rows: DataFrame
     location: str
+    columns: int
+    observation: Observation
+
+    def lines_read(self) -> int:
+        return int(self.observation.get["lines"])
 
 
 def first_existing(spark: SparkSession, locations: Sequence[str]) -> tuple[str, DataFrame]:
@@ -109,8 +118,10 @@ def read_feed_csv(spark: SparkSession, locations: Sequence[str]) -> FeedRead:
         (F.col("_mono") - F.col("_hdr_mono")).cast("int").alias("line_no"),
         *[tx.null_word_to_null(by_name(c)).alias(c) for c in FEED_COLUMNS],
     )
+    observation = Observation("feed_lines_read")
+    rows = rows.observe(observation, F.count(F.lit(1)).alias("lines"))
     log.info("feed location %s: reading %d columns per line", loc, width)
-    return FeedRead(rows, loc)
+    return FeedRead(rows, loc, width, observation)
 
 
 def write_staging_csv(staging: DataFrame, path: str) -> None:

@@ -36,6 +36,8 @@ REPLAYED = {"incremental_refresh", "resume_after_stop", "read_feed_csv", "stream
 def spark_query(spark, name, d):
     modules = [staging, core, marts, kpis, quality, feed_audit, categories, timeline, reviews,
                matching]
+    if name == "shared_review_product_groups":
+        return matching.shared_review_product_groups(spark, d)
     if name == "full_refresh":
         return jobs.full_refresh_report(spark, d)
     if name in ("build_core_tables", "build_mart_tables", "staging_csv_export"):
