@@ -85,3 +85,51 @@ def test_dense_index_is_one_to_n_in_order(spark, keys, parts):
 def test_word_count(spark, text, words):
     got = spark.createDataFrame([(text,)], "t string").select(tx.word_count("t").alias("n")).collect()
     assert got[0].n == words
+
+
+# Plain-Python statements of the cleaning rules, for comparison on random cells.
+def _py_money(cell):
+    if cell is None or cell in tx.NULL_WORDS:
+        return None
+    kept = "".join(ch for ch in cell if ch.isascii() and (ch.isdigit() or ch == "."))
+    if not kept or kept.count(".") > 1 or kept == ".":
+        return None
+    return float(kept)
+
+
+def _py_count(cell):
+    if cell is None or cell in tx.NULL_WORDS:
+        return None
+    kept = "".join(ch for ch in cell if ch.isascii() and ch.isdigit())
+    return int(kept) if kept else None
+
+
+def _py_rating(cell):
+    import re
+
+    if cell is None or cell in tx.NULL_WORDS:
+        return None
+    body = cell.strip(tx.WHITESPACE)
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", body):
+        return None
+    return float(body)
+
+
+CELL_ALPHABET = st.sampled_from(list("0123456789.,-+eE% ₹Rs|aN\t 　"))
+
+
+@settings(max_examples=10, deadline=None)
+@given(cells=st.lists(st.one_of(st.none(), st.text(CELL_ALPHABET, max_size=8),
+                                st.sampled_from(tx.NULL_WORDS)), min_size=1, max_size=40))
+def test_parsers_match_plain_python_rules(spark, cells):
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, raw string")
+    cell = tx.null_word_to_null("raw")
+    got = df.select(
+        "i", tx.parse_money(cell).alias("m"), tx.parse_count(cell).alias("c"),
+        tx.parse_rating(cell).alias("r"),
+    ).collect()
+    for row in got:
+        raw = cells[row.i]
+        assert row.m == _py_money(raw), raw
+        assert row.c == _py_count(raw), raw
+        assert row.r == _py_rating(raw), raw
