@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions import sql_guard
-from shelfline.plans import jobs
+from shelfline.plans import jobs, quality
 from shelfline.plans.staging import staging_from_tables
 from shelfline.sources import tables
 
@@ -133,11 +133,14 @@ def guard_analyst_sql(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def answer_analyst_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Query: answer the logged requests over marts built from the landed feed.
+
+    The marts are stored once for this run (unpublished) so every request
+    reads the same files.
+    """
     wh = jobs.warehouse_for(spark, source_dir)
-    staging = staging_from_tables(spark, source_dir)
     run_id = jobs.new_run_id()
-    core_paths = jobs.write_core(wh, staging, run_id)
-    mart_paths = jobs.write_marts(wh, core_paths, run_id)
-    wh.publish_all({**core_paths, **mart_paths}, run_id)
+    built = quality.mart_tables(staging_from_tables(spark, source_dir))
+    mart_paths = {name: wh.write(df, name, run_id) for name, df in built.items()}
     return build_answers(spark, tables.analyst_requests(spark, source_dir), mart_paths)
 
