@@ -64,6 +64,8 @@ _TOKEN = re.compile(
 class Token:
     kind: str  # word, ident (quoted), string, number, punct
     text: str
+    start: int = 0
+    end: int = 0
 
     @property
     def word(self) -> str | None:
@@ -89,16 +91,34 @@ def tokenize(sql: str) -> list[Token]:
             i = j
             continue
         text = m.group(kind)
-        i = m.end()
+        start, i = m.start(), m.end()
         if kind in ("ws", "line_comment"):
             continue
         if kind in ("dquote", "bquote"):
-            out.append(Token("ident", text[1:-1] if len(text) > 1 else ""))
+            out.append(Token("ident", text[1:-1] if len(text) > 1 else "", start, i))
         else:
-            out.append(Token(kind, text))
+            out.append(Token(kind, text, start, i))
     return out
 
 
+def statement_body(sql: str) -> str:
+    """The text of the single statement, without comments or semicolons around it."""
+    statements = split_statements(tokenize(sql))
+    if len(statements) != 1:
+        raise ValueError("expected exactly one statement")
+    tokens = statements[0]
+    return sql[tokens[0].start: tokens[-1].end]
+
+
+def as_subquery(sql: str) -> str:
+    """The statement wrapped as a subquery, so only a query can parse.
+
+    Spark runs commands as soon as ``spark.sql`` sees them; inside
+    ``SELECT * FROM (...)`` anything but a query is a syntax error instead.
+    """
+    return f"SELECT * FROM (\n{statement_body(sql)}\n) AS analyst_query"
+
+
 def split_statements(tokens: list[Token]) -> list[list[Token]]:
     stmts, cur = [], []
     for t in tokens:

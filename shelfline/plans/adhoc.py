@@ -78,12 +78,17 @@ def ask(spark: SparkSession, sql: str, limit: int = ANSWER_ROW_CAP) -> AnalystAn
     allowed, reason = sql_guard.assess(sql)
     if not allowed:
         raise RejectedQuery(reason)
-    return AnalystAnswer(sql, spark.sql(sql).limit(limit))
+    spark.sql(sql_guard.as_subquery(sql))  # parses only if the text is a query
+    return AnalystAnswer(sql, spark.sql(sql_guard.statement_body(sql)).limit(limit))
 
 
 def answer(spark: SparkSession, sql: str) -> tuple[int, list[str]]:
-    """Run one allowed query; (rows capped at the cap, column names)."""
-    df = spark.sql(sql)
+    """Run one allowed query; (rows capped at the cap, column names).
+
+    The text runs as a subquery, so even a text the guard misjudged cannot
+    run as a command.
+    """
+    df = spark.sql(sql_guard.as_subquery(sql))
     return df.limit(ANSWER_ROW_CAP).count(), list(df.columns)
 
 

@@ -90,3 +90,13 @@ def test_ask_runs_only_allowed_sql(spark, scratch_dir):
     with pytest.raises(adhoc.RejectedQuery, match="not_read_only"):
         adhoc.ask(spark, "DROP TABLE analytics.mart_review_quality")
     assert spark.read.parquet(path).count() == 1
+
+
+def test_statement_body_and_subquery_wrapping(spark):
+    from shelfline.functions.sql_guard import as_subquery, statement_body
+
+    sql = "  -- note\n SELECT 1 AS x -- low\n ;  /* end */ "
+    assert statement_body(sql) == "SELECT 1 AS x"
+    assert spark.sql(as_subquery(sql)).columns == ["x"]
+    with pytest.raises(Exception):
+        spark.sql(as_subquery("DROP TABLE IF EXISTS nothing_here"))
