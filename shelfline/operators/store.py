@@ -58,7 +58,8 @@ class Warehouse:
     def _append(self, path: str, schema: str, row: tuple) -> None:
         self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
-    def _read_log(self, path: str, schema: str) -> DataFrame:
+    def read_log(self, path: str, schema: str) -> DataFrame:
+        """An append-only log folder, or an empty frame if nothing was logged yet."""
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
@@ -92,7 +93,7 @@ class Warehouse:
 
     def current(self, name: str) -> tuple[str, str] | None:
         """(path, fmt) of the current version of ``name``, or None."""
-        log = self._read_log(self.published_log, PUBLISHED_SCHEMA).where(F.col("table_name") == name)
+        log = self.read_log(self.published_log, PUBLISHED_SCHEMA).where(F.col("table_name") == name)
         rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
         return (rows[0].path, rows[0].fmt) if rows else None
 
@@ -130,7 +131,7 @@ class Warehouse:
     # Run steps ----------------------------------------------------------------
 
     def finished_steps(self, run_id: str) -> dict[str, dict]:
-        log = self._read_log(self.steps_log, STEPS_SCHEMA).where(F.col("run_id") == run_id)
+        log = self.read_log(self.steps_log, STEPS_SCHEMA).where(F.col("run_id") == run_id)
         return {r.step: json.loads(r.detail) for r in log.orderBy("seq").collect()}
 
     def record_step(self, run_id: str, step: str, detail: dict) -> None:

@@ -24,7 +24,6 @@ from shelfline.sources import tables
 log = logging.getLogger(__name__)
 
 ANSWER_ROW_CAP = 200
-ANSWER_SCHEMA = "request_id long, sql_text string, allowed boolean, result_rows long, result_columns array<string>"
 
 
 DECISION_TYPE = T.StructType(

@@ -255,7 +255,7 @@ def merge_dim_product(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> Da
     """
     run_id = new_run_id()
     files_log = f"{wh.root}/_merged_files"
-    merged = wh._read_log(files_log, MERGED_FILES_SCHEMA)
+    merged = wh.read_log(files_log, MERGED_FILES_SCHEMA)
     pending = feed.join(merged.select("feed_file"), "feed_file", "left_anti")
     keep = DIM_PRODUCT_COLUMNS[1:] + ["source_row_id"]
     rank = highest_first_nulls_last("rating_count", "source_row_id")

@@ -43,9 +43,6 @@ TEXT_COLUMNS = [
 # reviews exist.
 REVIEW_LISTS = ["review_id", "user_id", "user_name", "review_title", "review_content"]
 
-# Line identity columns that the landing process adds to every feed line.
-LINE_COLUMNS = ["source_row_id", "feed_file", "landed_at"]
-
 RAW_FEED_SCHEMA = T.StructType(
     [
         T.StructField("source_row_id", T.LongType()),
@@ -108,7 +105,3 @@ FACT_REVIEW_COLUMNS = [
 ]
 
 CORE_TABLES = ["dim_product", "dim_category", "bridge_product_category", "fact_review"]
-MART_TABLES = ["mart_product_performance", "mart_category_performance", "mart_review_quality"]
-
-REPORT_SCHEMA = "check_name string, violation_count bigint"
-TABLE_COUNT_SCHEMA = "table_name string, row_count bigint"
