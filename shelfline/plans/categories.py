@@ -105,7 +105,12 @@ def build_discount_rating_correlation(per_product: DataFrame) -> DataFrame:
     agg = per_product.select("top_category").distinct().join(
         both.groupBy("top_category").agg(
             F.count(F.lit(1)).alias("n"),
-            F.corr("discount_percentage", "rating").alias("_r"),
+            # Pearson's r as covariance over the product of deviations; a flat
+            # column gives a zero denominator, which yields null, not an error.
+            F.try_divide(
+                F.covar_pop("discount_percentage", "rating"),
+                F.stddev_pop("discount_percentage") * F.stddev_pop("rating"),
+            ).alias("_r"),
             (F.min("discount_percentage") == F.max("discount_percentage")).alias("_flat_d"),
             (F.min("rating") == F.max("rating")).alias("_flat_r"),
         ),
