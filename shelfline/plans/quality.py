@@ -182,24 +182,29 @@ def build_quarantine(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
-def core_tables(staging: DataFrame) -> dict[str, DataFrame]:
-    dim_category = core.build_dim_category(staging)
+def _fixed(df: DataFrame, materialize: bool) -> DataFrame:
+    """Checkpoint a table that several checks read, so it is built only once."""
+    return df.checkpoint(eager=True) if materialize else df
+
+
+def core_tables(staging: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    dim_category = _fixed(core.build_dim_category(staging), materialize)
     return {
-        "dim_product": core.build_dim_product(staging),
+        "dim_product": _fixed(core.build_dim_product(staging), materialize),
         "dim_category": dim_category,
-        "bridge_product_category": core.build_bridge(staging, dim_category),
-        "fact_review": core.build_fact_review(staging),
+        "bridge_product_category": _fixed(core.build_bridge(staging, dim_category), materialize),
+        "fact_review": _fixed(core.build_fact_review(staging), materialize),
     }
 
 
-def mart_tables(staging: DataFrame) -> dict[str, DataFrame]:
+def mart_tables(staging: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
     ptc = core.build_product_top_category(staging)
     rows = core.review_rows(staging)
-    product_mart = marts.build_product_mart(core.build_dim_product(staging), rows)
+    product_mart = _fixed(marts.build_product_mart(core.build_dim_product(staging), rows), materialize)
     return {
         "mart_product_performance": product_mart,
-        "mart_category_performance": marts.build_category_mart(ptc, product_mart),
-        "mart_review_quality": marts.build_review_quality_mart(ptc, rows),
+        "mart_category_performance": _fixed(marts.build_category_mart(ptc, product_mart), materialize),
+        "mart_review_quality": _fixed(marts.build_review_quality_mart(ptc, rows), materialize),
     }
 
 
@@ -215,14 +220,14 @@ def profile_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_core(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = core_tables(staging_from_tables(spark, source_dir))
+    t = core_tables(staging_from_tables(spark, source_dir), materialize=True)
     return build_core_report(
         t["dim_product"], t["dim_category"], t["bridge_product_category"], t["fact_review"]
     )
 
 
 def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = mart_tables(staging_from_tables(spark, source_dir))
+    t = mart_tables(staging_from_tables(spark, source_dir), materialize=True)
     return build_mart_report(
         t["mart_product_performance"], t["mart_category_performance"], t["mart_review_quality"]
     )
@@ -230,5 +235,7 @@ def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enforce_key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = staging_from_tables(spark, source_dir)
-    return build_constraint_report({**core_tables(staging), **mart_tables(staging)})
+    return build_constraint_report(
+        {**core_tables(staging, materialize=True), **mart_tables(staging, materialize=True)}
+    )
 
