@@ -76,9 +76,9 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 
 def start_staging_stream(spark: SparkSession, landing_glob: str, sink: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Stage every landed line and append it to the staging folder exactly once."""
-    staged = stage_listing_lines(landed_lines(spark, landing_glob))
+    staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     return _start(staged, checkpoint, "append", path=sink, available_now=available_now)
 
 
@@ -90,9 +90,10 @@ def review_items_per_line(staged: DataFrame) -> DataFrame:
 
 
 def start_review_count_stream(spark: SparkSession, landing_glob: str, changelog: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              files_per_batch: int = 1) -> StreamingQuery:
     """Keep each product's review count current; products without reviews count 0."""
-    staged = stage_listing_lines(landed_lines(spark, landing_glob))
+    staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     counts = review_items_per_line(staged).groupBy("product_id").agg(
         F.sum("reviews").cast("long").alias("review_count")
     )
@@ -101,9 +102,10 @@ def start_review_count_stream(spark: SparkSession, landing_glob: str, changelog:
 
 
 def start_top_category_stream(spark: SparkSession, landing_glob: str, changelog: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              files_per_batch: int = 1) -> StreamingQuery:
     """Keep the distinct product count of each top category current."""
-    staged = stage_listing_lines(landed_lines(spark, landing_glob))
+    staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     pairs = core.top_items(staged).dropDuplicates(["top_category", "product_id"])
     counts = pairs.groupBy("top_category").agg(F.count(F.lit(1)).alias("product_count"))
     return _start(counts, checkpoint, "update", sink=changelog_writer(changelog),
@@ -141,9 +143,10 @@ def _update_day(
 
 
 def start_daily_volume_stream(spark: SparkSession, landing_glob: str, changelog: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              files_per_batch: int = 1) -> StreamingQuery:
     """Lines, files and late lines per feed date, updated when late files land."""
-    raw = landed_lines(spark, landing_glob)
+    raw = landed_lines(spark, landing_glob, files_per_batch)
     day = feed_date_from_path("feed_file")
     lines = raw.select(
         day.alias("feed_date"),
