@@ -77,28 +77,35 @@ def build_core_report(
     )
 
 
+def _mart_checks(df: DataFrame, mart: str, key: str) -> DataFrame:
+    """The empty and blank-key checks of one mart, in one pass over it."""
+    counts = df.agg(
+        (F.count(F.lit(1)) == 0).cast("long").alias("_empty"),
+        F.count_if(is_blank(key)).cast("long").alias("_blank"),
+    )
+    rows = F.array(
+        F.struct(F.lit(f"{mart}_empty").alias("check_name"), F.col("_empty").alias("violation_count")),
+        F.struct(F.lit(f"{mart}_null_{key}").alias("check_name"), F.col("_blank").alias("violation_count")),
+    )
+    return counts.select(F.explode(rows).alias("_r")).select("_r.check_name", "_r.violation_count")
+
+
+MART_KEYS = [
+    ("mart_product_performance", "product_id"),
+    ("mart_category_performance", "top_category"),
+    ("mart_review_quality", "top_category"),
+]
+MART_CHECK_ORDER = [f"{m}_empty" for m, _ in MART_KEYS] + [f"{m}_null_{k}" for m, k in MART_KEYS]
+
+
 def build_mart_report(
     product_mart: DataFrame, category_mart: DataFrame, review_mart: DataFrame
 ) -> DataFrame:
-    """Gate three: every mart is non-empty and has no blank key."""
-    return ck.union_reports(
-        [
-            ck.is_empty(product_mart, "mart_product_performance_empty"),
-            ck.is_empty(category_mart, "mart_category_performance_empty"),
-            ck.is_empty(review_mart, "mart_review_quality_empty"),
-            ck.rows_where(
-                product_mart, "mart_product_performance_null_product_id", is_blank("product_id")
-            ),
-            ck.rows_where(
-                category_mart,
-                "mart_category_performance_null_top_category",
-                is_blank("top_category"),
-            ),
-            ck.rows_where(
-                review_mart, "mart_review_quality_null_top_category", is_blank("top_category")
-            ),
-        ]
-    )
+    """Gate three: every mart is non-empty and has no blank key (one pass per mart)."""
+    frames = dict(zip([m for m, _ in MART_KEYS], [product_mart, category_mart, review_mart]))
+    report = ck.union_reports([_mart_checks(frames[m], m, k) for m, k in MART_KEYS])
+    order = F.array_position(F.array(*[F.lit(n) for n in MART_CHECK_ORDER]), F.col("check_name"))
+    return report.orderBy(order)
 
 
 # Declared keys of the published tables: (constraint, table, kind, columns, parent).
@@ -188,23 +195,25 @@ def _fixed(df: DataFrame, materialize: bool) -> DataFrame:
 
 
 def core_tables(staging: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
-    dim_category = _fixed(core.build_dim_category(staging), materialize)
+    """The four core tables; with ``materialize`` the review fact (the costly one,
+    read by several checks) is built once and checkpointed."""
+    dim_category = core.build_dim_category(staging)
     return {
-        "dim_product": _fixed(core.build_dim_product(staging), materialize),
+        "dim_product": core.build_dim_product(staging),
         "dim_category": dim_category,
-        "bridge_product_category": _fixed(core.build_bridge(staging, dim_category), materialize),
+        "bridge_product_category": core.build_bridge(staging, dim_category),
         "fact_review": _fixed(core.build_fact_review(staging), materialize),
     }
 
 
-def mart_tables(staging: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+def mart_tables(staging: DataFrame) -> dict[str, DataFrame]:
     ptc = core.build_product_top_category(staging)
     rows = core.review_rows(staging)
-    product_mart = _fixed(marts.build_product_mart(core.build_dim_product(staging), rows), materialize)
+    product_mart = marts.build_product_mart(core.build_dim_product(staging), rows)
     return {
         "mart_product_performance": product_mart,
-        "mart_category_performance": _fixed(marts.build_category_mart(ptc, product_mart), materialize),
-        "mart_review_quality": _fixed(marts.build_review_quality_mart(ptc, rows), materialize),
+        "mart_category_performance": marts.build_category_mart(ptc, product_mart),
+        "mart_review_quality": marts.build_review_quality_mart(ptc, rows),
     }
 
 
@@ -227,7 +236,7 @@ def validate_core(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = mart_tables(staging_from_tables(spark, source_dir), materialize=True)
+    t = mart_tables(staging_from_tables(spark, source_dir))
     return build_mart_report(
         t["mart_product_performance"], t["mart_category_performance"], t["mart_review_quality"]
     )
@@ -236,6 +245,6 @@ def validate_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 def enforce_key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = staging_from_tables(spark, source_dir)
     return build_constraint_report(
-        {**core_tables(staging, materialize=True), **mart_tables(staging, materialize=True)}
+        {**core_tables(staging, materialize=True), **mart_tables(staging)}
     )
 
