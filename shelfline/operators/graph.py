@@ -1,9 +1,11 @@
 """Graph operators on DataFrames: connected components and co-occurrence pairs.
 
-Components are found by min-label propagation over a bipartite graph
-(items linked through shared keys). Every round is two aggregations, and the
-labels are checkpointed to the shared checkpoint folder so lineage stays short
-and a lost executor recomputes one round, not all of them.
+Components come from alternating star contractions: every node hands its larger
+neighbours to the smallest node it sees, so long chains halve each round and the
+number of rounds grows with the logarithm of the longest chain. Each round is two
+aggregations with map-side reduction and two joins whose hot keys adaptive
+execution splits. Edges are written to the shared checkpoint folder every round,
+so lineage stays short and a lost executor costs one round, not all of them.
 
 Co-occurrence pairs come from a join on the shared key. A key with very many
 items (a reviewer of thousands of products) is salted: its items are spread
@@ -16,9 +18,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.config import checkpoint_dir
+from shelfline.operators.shared_tables import stored
 
-MAX_ROUNDS = 100
+
+def _hand_to_smallest(neighbours: DataFrame) -> DataFrame:
+    """For rows (a, b), b a neighbour of a: the rows with the smallest neighbour of a."""
+    smallest = neighbours.groupBy("a").agg(F.min("b").alias("m"))
+    return neighbours.join(smallest, "a")
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def linked_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``edges``; component is its smallest reachable node.
+
+    ``edges`` holds undirected links between values of one type. Links of a node
+    to itself, repeated links and links with a null end are allowed; a node whose
+    only link is to itself is its own component, and a null end is no node.
+    """
+    pairs = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).where(
+        F.col("_l").isNotNull() & F.col("_r").isNotNull()
+    )
+    # Rows (a, b) with a >= b; (a, a) keeps a node that has no other link.
+    current = stored(
+        pairs.select(F.greatest("_l", "_r").alias("a"), F.least("_l", "_r").alias("b")).distinct(),
+        "component-edges",
+    )
+    before = _state(current)
+    while True:
+        both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _hand_to_smallest(both).where("b >= a").select(
+            F.col("b").alias("a"), F.least("a", "m").alias("b")
+        )
+        large = large.distinct()
+        handed = _hand_to_smallest(large)
+        small = handed.select("a", F.col("m").alias("b")).union(
+            handed.select(F.col("b").alias("a"), F.col("m").alias("b"))
+        )
+        current = stored(small.distinct(), "component-edges")
+        after = _state(current)
+        if after == before:
+            break
+        before = after
+    return current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
 
 
 def connected_components(edges: DataFrame, item: str, key: str) -> DataFrame:
@@ -27,25 +71,11 @@ def connected_components(edges: DataFrame, item: str, key: str) -> DataFrame:
     ``edges`` holds (item, key) pairs; two items are linked when they share
     a key, directly or through other items. Every item of ``edges`` appears.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select(F.col(item).alias("_item"), F.col(key).alias("_key")).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select("_item").distinct().withColumn("_label", F.col("_item"))
-    for _ in range(MAX_ROUNDS):
-        key_label = e.join(labels, "_item").groupBy("_key").agg(F.min("_label").alias("_kl"))
-        spread = e.join(key_label, "_key").groupBy("_item").agg(F.min("_kl").alias("_new"))
-        nxt = labels.join(spread, "_item", "left").select(
-            "_item",
-            F.least(F.col("_label"), F.coalesce(F.col("_new"), F.col("_label"))).alias("_label"),
-            (F.col("_new") < F.col("_label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = nxt.where("_moved").limit(1).count()
-        labels = nxt.select("_item", "_label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
-    return labels.select(F.col("_item").alias(item), F.col("_label").alias("component"))
+    pairs = edges.select(F.col(item).alias("_item"), F.col(key).alias("_key"))
+    smallest = pairs.groupBy("_key").agg(F.min("_item").alias("_first"))
+    links = pairs.join(smallest, "_key")
+    found = linked_components(links, "_item", "_first")
+    return found.select(F.col("node").alias(item), "component")
 
 
 def co_occurring_pairs(
@@ -59,7 +89,7 @@ def co_occurring_pairs(
     p = pairs.select(F.col(item).alias("_item"), F.col(key).alias("_key")).distinct()
     degree = p.groupBy("_key").agg(F.count(F.lit(1)).alias("_deg"))
     salts = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(items_per_task))).cast("int")
-    p = p.join(degree, "_key")
+    p = p.join(degree.where("_deg > 1"), "_key")
     left = p.select(
         "_key", F.col("_item").alias("_a"),
         F.pmod(F.xxhash64("_item"), salts).cast("int").alias("_salt"),
