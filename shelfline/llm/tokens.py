@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -26,6 +27,7 @@ _MARKS = b".,;:!?*#$%&|)"
 
 #: Texts that tell whether a tokenizer treats words apart, marks at the end of a
 #: word apart from it, and A to Z like a to z.
+_PLAIN_PROBES = ("the", "unbelievably", "straße", "éléphants", "señoritas", "ж", "日本")
 _PROBES = ("It's A tEst, 12 of\n\tThe  END*** ", " x|", "Don'T!! STOP, 'll 7% me")
 
 
@@ -42,6 +44,9 @@ class WordwiseEncoder:
         parts = [[x for w in p.split() for x in self._stem_and_marks(w.encode())] for p in _PROBES]
         apart = [b"".join(self._encode([x.decode() for x in p])) for p in parts]
         self.by_word = whole == apart and len(self.between) == 1
+        self.letters = _byte_letters()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.direct = self._encode(list(_PLAIN_PROBES)) == [self._letters_only(p.encode()) for p in _PLAIN_PROBES]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -63,12 +68,30 @@ class WordwiseEncoder:
         ends = [*(4 * ends).tolist(), len(raw)]
         return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _letters_only(self, word: bytes) -> bytes | None:
+        """Ids of a word of lower-case letters, straight from the vocabulary; null for others.
+
+        Such a word is not changed or split before it gets there.
+        """
+        text = word.decode()
+        if not word.isalpha():
+            if not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
+                return None
+            text = word.decode("latin-1").translate(self.letters)
+        return b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(text)])
+
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         stems = self.stems
         split = [self._stem_and_marks(w) for w in words]
         if new := list({x for pair in split for x in pair if x not in stems}):
-            stems.update(zip(new, self._encode_apart(new)))
-        self.words.update((w, stems[a] + stems[b]) for w, (a, b) in zip(words, split))
+            if self.direct:
+                stems.update((x, ids) for x in new if (ids := self._letters_only(x)) is not None)
+                new = [x for x in new if x not in stems]
+            if new:
+                stems.update(zip(new, self._encode_apart(new)))
+        found = {w: stems[a] + stems[b] for w, (a, b) in zip(words, split)}
+        self.words.update(found)
+        return found
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text in turn; null counts as an empty text."""
@@ -82,15 +105,25 @@ class WordwiseEncoder:
                 yield self._encode([text])[0]
                 continue
             words = (raw.lower() if self.any_case else raw).split()
-            known = self.words
-            try:
-                yield b"".join([known[w] for w in words])
-            except KeyError:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    self.stems = {b"": b""}
-                self._learn([w for w in set(words) if w not in known])
-                yield b"".join([known[w] for w in words])
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+                self.stems = {b"": b""}
+            # Each distinct word is looked up once in the large memory, then in this small one.
+            own = set(words)
+            ids = dict(zip(own, map(self.words.get, own)))
+            if new := [w for w, known in ids.items() if known is None]:
+                ids.update(self._learn(new))
+            yield b"".join(map(ids.__getitem__, words))
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level vocabulary writes each byte.
+
+    Visible characters stand for themselves, all others follow from 256 on.
+    """
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(b) if b in seen else chr(256 + hidden.index(b)) for b in range(256)}
 
 
 _encoders: dict[str, WordwiseEncoder] = {}
