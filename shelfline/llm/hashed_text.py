@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
 #: Labelled documents that a model is fitted on, at most; chosen by a hash of their ids.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 REMEMBERED_WORDS = 600_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
