@@ -27,7 +27,7 @@ from shelfline.sources.tables import read_table
 
 SEQUENCE_LENGTH = 4096
 #: Tokens that a task packs together; as ids they take four bytes each.
-WINDOW_TOKENS = 16_000_000
+WINDOW_TOKENS = 6_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _SCHEMA = pa.schema([
@@ -106,17 +106,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, id_
         encode = encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, held = [], 0
-            for doc, ids in zip(batch.column(0).to_pylist(), encode.encode(batch.column(1).to_pylist())):
-                ids += end
-                for k, a in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[a : a + 4 * length]
-                    rows.append((doc, k, a // 4, len(part) // 4, part, None, None))
-                    held += len(part)
-                if held > 16_000_000:
-                    yield _batch(rows)
-                    rows, held = [], 0
-            if rows:
+            for at in range(0, batch.num_rows, 1000):  # so many texts at a time as Python objects
+                docs, texts = (c.to_pylist() for c in batch.slice(at, 1000).columns)
+                rows = []
+                for doc, ids in zip(docs, encode.encode(texts)):
+                    ids += end
+                    for k, a in enumerate(range(0, len(ids), 4 * length)):
+                        part = ids[a : a + 4 * length]
+                        rows.append((doc, k, a // 4, len(part) // 4, part, None, None))
                 yield _batch(rows)
 
     def _batch(rows: list[tuple]) -> pa.RecordBatch:
