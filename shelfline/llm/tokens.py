@@ -54,8 +54,11 @@ class WordwiseEncoder:
 
     @staticmethod
     def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
+        """A word without the marks after its last letter, and the marks."""
         stem = word.rstrip(_MARKS)
-        return stem, word[len(stem) :]
+        if not stem or stem[-1:].isalnum() or (stem[-1] > 127 and stem.decode()[-1].isalpha()):
+            return stem, word[len(stem) :]
+        return word, b""  # other marks before them belong to the same run
 
     def _encode_apart(self, parts: list[bytes]) -> list[bytes]:
         """Ids of each part; all go through the tokenizer as one text."""
