@@ -99,6 +99,11 @@ def _review_lists(staging: DataFrame) -> DataFrame:
 
 
 def _unpack(listed: DataFrame, *extra: str) -> DataFrame:
+    # review_id decides which rows exist; prose with commas makes other lists much longer.
+    others = [c for c in REVIEW_LISTS if c != "review_id"]
+    listed = listed.where(F.col("review_id").isNotNull()).withColumns(
+        {c: F.slice(F.coalesce(c, F.array().cast("array<string>")), 1, F.size("review_id")) for c in others}
+    )
     zipped = listed.select(
         "source_row_id",
         "product_id",

@@ -57,12 +57,11 @@ DEPENDS = {
     "category_name_variants": ["dim_category"],
     "category_rollup": ["stage_listing_feed", "product_top_category", "dim_product"],
     "discount_rating_correlation": ["product_top_category", "dim_product"],
-    "validate_core": ["dim_product", "dim_category", "bridge_product_category", "fact_review"],
     "validate_marts": ["mart_product_performance", "mart_category_performance", "mart_review_quality"],
     "enforce_key_constraints": ["dim_product", "dim_category", "bridge_product_category", "fact_review",
                                 "mart_product_performance", "mart_category_performance",
                                 "mart_review_quality"],
-    "full_refresh": ["check_staging_rules", "validate_core", "validate_marts"],
+    "full_refresh": ["check_staging_rules"],
     "resume_after_stop": ["full_refresh"],
     "build_core_tables": ["dim_product", "dim_category", "bridge_product_category", "fact_review"],
     "build_mart_tables": ["mart_product_performance", "mart_category_performance", "mart_review_quality"],

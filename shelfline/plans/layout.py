@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.plans import core, jobs
 from shelfline.plans.staging import staging_from_tables
@@ -29,8 +30,10 @@ def write_keyed_fact(
     Rewriting points the catalog entry at the new folder; the previous
     folder is left as it was.
     """
+    # Tasks take ranges of (bucket, review_id): a large bucket becomes several files in order.
+    bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
     (
-        fact.write.bucketBy(buckets, "product_id")
+        fact.repartitionByRange(bucket, "review_id").write.bucketBy(buckets, "product_id")
         .sortBy("review_id")
         .option("path", path)
         .mode("overwrite")

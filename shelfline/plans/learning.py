@@ -1,27 +1,23 @@
 """Models learned from the catalog with Spark ML.
 
-* The top-category classifier learns a product's top category from its name
-  and predicts it for held-out products and for products listed without a
-  category. Names follow "Brand Type Spec, adjectives (colour, pack)" and may
-  carry a tail of unrelated words after a pipe, so the feature is the type
-  word: the second letter/digit run of the name's head (the text before the
-  first comma, pipe, parenthesis or dash). A multinomial naive Bayes model
-  over that feature is one aggregation pass over the training rows. The
-  description was tried and left out: its words are shared by all categories
-  and only added noise.
+* The top-category classifier learns a product's top category from every word of
+  its name, plain and with its position, and every word of its description. A
+  logistic regression with an L1 penalty leaves weights only to words that tell
+  categories apart, so words shared by all of them do no harm. It predicts for
+  held-out products and for products listed without a category.
 * The rating model learns a product's rating from the words of its reviews:
   each review row is one training example labelled with its product's rating,
   and a product's prediction is the mean over its reviews, so a product with
   millions of reviews is never gathered into one row.
 
-Evaluation products are those whose id ends in 0 or 5; their labels are never
+Evaluation products are those whose id ends in a digit; their labels are never
 used in training.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
@@ -39,10 +35,13 @@ from shelfline.plans.staging import staging_from_tables
 
 TERM_PATTERN = r"[^\p{L}\p{Nd}]+"
 HASH_FEATURES = 1 << 18
+#: No term of the training products is left out.
+MAX_TERMS = (1 << 31) - 1
 
 
 def is_evaluation_product(col: str = "product_id"):
-    return F.col(col).endswith("0") | F.col(col).endswith("5")
+    """Products whose labels are held back from training: ids that end in a digit."""
+    return F.col(col).rlike("[0-9]$")
 
 
 def _text_features(input_col: str) -> list:
@@ -53,29 +52,31 @@ def _text_features(input_col: str) -> list:
     ]
 
 
-def type_word_feature(name_col: str = "product_name"):
-    """Array holding the tagged type word of a product name (empty if none)."""
-    head = F.lower(F.regexp_extract(F.coalesce(F.col(name_col), F.lit("")), r"^([^,|(\u2013\u2014-]*)", 1))
-    runs = F.regexp_extract_all(head, F.lit(r"([\p{L}\p{Nd}]+)"), 1)
-    word = F.coalesce(F.try_element_at(runs, F.lit(2)), F.try_element_at(runs, F.lit(1)))
-    return F.when(word.isNotNull(), F.array(F.concat(F.lit("type:"), word))).otherwise(
-        F.array().cast("array<string>")
+def product_terms():
+    """All words of a product's name, plain and with their position, and of its description."""
+    def words(c: str):
+        return F.filter(F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), TERM_PATTERN), lambda w: w != "")
+
+    name = words("product_name")
+    return F.concat(
+        F.transform(name, lambda w: F.concat(F.lit("name:"), w)),
+        F.transform(name, lambda w, i: F.concat_ws(":", i, w)),
+        words("about_product"),
     )
 
 
 def build_top_category_classifier(dim_product: DataFrame, product_top_category: DataFrame) -> DataFrame:
     """(product_id, predicted_top_category, is_evaluation) for evaluation
     products and for products without a top category."""
-    products = dim_product.select("product_id", type_word_feature().alias("_terms"))
+    products = dim_product.select("product_id", product_terms().alias("_terms"))
     labelled = products.join(product_top_category, "product_id", "inner")
     train = labelled.where(~is_evaluation_product())
     indexer = StringIndexer(inputCol="top_category", outputCol="label", handleInvalid="skip")
-    # A fitted vocabulary keeps the feature space to the type words seen, so
-    # smoothing does not favour large categories the way a wide hash space does.
+    # The penalty leaves weights only to the words that tell categories apart.
     model = Pipeline(
         stages=[indexer,
-                CountVectorizer(inputCol="_terms", outputCol="features"),
-                NaiveBayes(smoothing=0.1, modelType="multinomial")]
+                CountVectorizer(inputCol="_terms", outputCol="features", binary=True, vocabSize=MAX_TERMS),
+                LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=60)]
     ).fit(train)
     labels = model.stages[0].labels
     evaluation = (
@@ -92,14 +93,14 @@ def build_top_category_classifier(dim_product: DataFrame, product_top_category:
 
 
 def build_rating_model(dim_product: DataFrame, review_rows: DataFrame) -> DataFrame:
-    """Per reviewed product with a rating: predicted rating from its review texts.
+    """Per reviewed product, rated or not: predicted rating from its review texts.
 
     Columns: product_id, rating, predicted_rating, reviews, is_evaluation.
     """
     text = F.concat_ws(" ", F.coalesce("review_title", F.lit("")), F.coalesce("review_content_item", F.lit("")))
-    rated = dim_product.where(F.col("rating").isNotNull()).select("product_id", "rating")
-    reviews = review_rows.select("product_id", text.alias("text")).join(rated, "product_id", "inner")
-    train = reviews.where(~is_evaluation_product())
+    ratings = dim_product.select("product_id", "rating")
+    reviews = review_rows.select("product_id", text.alias("text")).join(ratings, "product_id", "inner")
+    train = reviews.where(~is_evaluation_product() & F.col("rating").isNotNull())
     model = Pipeline(
         stages=[*_text_features("text"),
                 LinearRegression(labelCol="rating", maxIter=50, regParam=0.1, elasticNetParam=0.0)]
@@ -115,7 +116,7 @@ def build_rating_model(dim_product: DataFrame, review_rows: DataFrame) -> DataFr
 def rating_model_quality(predictions: DataFrame) -> DataFrame:
     """Held-out error of the rating model next to always predicting the training mean."""
     mean = predictions.where(~F.col("is_evaluation")).agg(F.avg("rating")).scalar()
-    held = predictions.where("is_evaluation")
+    held = predictions.where("is_evaluation and rating is not null")
     return held.agg(
         F.sqrt(F.avg(F.pow(F.col("predicted_rating") - F.col("rating"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(mean - F.col("rating"), 2))).alias("baseline_rmse"),

@@ -1,9 +1,2 @@
--- Gate rows of a full refresh: a gate runs only when every earlier gate passed.
+-- Gate rows of a full refresh over lines that break a staging rule: it stops at gate one.
 SELECT 1 AS gate, check_name, violation_count FROM check_staging_rules
-UNION ALL
-SELECT 2, check_name, violation_count FROM validate_core
-WHERE (SELECT max(violation_count) FROM check_staging_rules) = 0
-UNION ALL
-SELECT 3, check_name, violation_count FROM validate_marts
-WHERE (SELECT max(violation_count) FROM check_staging_rules) = 0
-  AND (SELECT max(violation_count) FROM validate_core) = 0

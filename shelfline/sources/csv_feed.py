@@ -81,6 +81,17 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> tuple[str,
     raise FileNotFoundError("no feed location exists: " + "; ".join(errors))
 
 
+def widest_header(spark: SparkSession, location: str) -> int:
+    """Most columns that the first line of any file can have."""
+    text = spark.read.option("pathGlobFilter", READ_OPTIONS.get("pathGlobFilter", "*")).text(location)
+    placed = text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), F.size(F.split("value", ",")).alias("width"),
+    )
+    first = placed.where("start = 0").groupBy("path").agg(F.min_by("width", "line").alias("width"))
+    return first.agg(F.max("width")).first()[0] or 1
+
+
 def read_feed_csv(spark: SparkSession, locations: Sequence[str]) -> FeedRead:
     """All-text feed rows bound by each file's own header.
 
@@ -88,9 +99,11 @@ def read_feed_csv(spark: SparkSession, locations: Sequence[str]) -> FeedRead:
     among the file's data lines) and the sixteen feed columns, with whole-cell
     null words turned into null and every other cell kept exactly.
     """
-    loc, raw = first_existing(spark, locations)
-    width = len(raw.columns)
-    pos_cols = raw.columns
+    loc, _ = first_existing(spark, locations)
+    width = widest_header(spark, loc)
+    pos_cols = [f"_c{i}" for i in range(width)]
+    schema = ", ".join(f"{c} string" for c in pos_cols)
+    raw = spark.read.options(**READ_OPTIONS).option("header", "false").schema(schema).csv(loc)
     root = loc.rstrip("/") + "/"
     with_meta = raw.select(
         F.col("_metadata.file_path").alias("_path"),
