@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered in each worker; all are forgotten together when there are more.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 600_000
 
 #: Stands between words that are encoded in one call; it has an id of its own.
 _BETWEEN = "\x01"
@@ -36,6 +36,7 @@ class WordwiseEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[bytes, bytes] = {b"": b""}
         self.between = np.frombuffer(self._encode([_BETWEEN])[0], "<u4")
@@ -81,7 +82,7 @@ class WordwiseEncoder:
             if not text.isalpha() or text != text.lower() or not is_normalized("NFC", text):
                 return None
             text = word.decode("latin-1").translate(self.letters)
-        return b"".join([self.id_bytes[t.id] for t in self.tokenizer.model.tokenize(text)])
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(text)])
 
     def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
         stems = self.stems
