@@ -18,7 +18,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered in each worker; all are forgotten together when there are more.
+#: Words remembered in a task; all are forgotten together when there are more.
 REMEMBERED_WORDS = 600_000
 
 #: Stands between words that are encoded in one call; it has an id of its own.
@@ -130,14 +130,9 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) if b in seen else chr(256 + hidden.index(b)) for b in range(256)}
 
 
-_encoders: dict[str, WordwiseEncoder] = {}
-
-
 def encoder(path: str) -> WordwiseEncoder:
-    """The worker's encoder for a tokenizer file, loaded once."""
-    if path not in _encoders:
-        _encoders[path] = WordwiseEncoder(path)
-    return _encoders[path]
+    """An encoder for one task. Its memory goes with it, as later tasks of the worker may not tokenize."""
+    return WordwiseEncoder(path)
 
 
 def default_tokenizer() -> str:
