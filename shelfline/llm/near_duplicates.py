@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.llm.batches import limit_text_batches
 from shelfline.operators.graph import linked_components
 from shelfline.operators.shared_tables import stored
 from shelfline.sources.tables import read_table
@@ -179,6 +180,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     document with that id is kept. A null text, or one without words, is linked with
     nothing. Rows that share an id count as one document in the links.
     """
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("txt"))
     prints = stored(texts.mapInArrow(_fingerprints, _PRINTS), "fingerprints")
     classes = prints.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"))

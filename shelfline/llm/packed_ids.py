@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.batches import limit_text_batches
 from shelfline.llm.tokens import default_tokenizer, encoder
 from shelfline.operators.shared_tables import new_folder
 from shelfline.sources.tables import read_table
@@ -143,6 +144,7 @@ def write_packed_ids(
         ("part", pa.int32()), ("segment", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())), ("ids", pa.binary()),
     ])
+    limit_text_batches(docs.sparkSession)
     ordered = (
         docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("txt"))
         .repartitionByRange("doc")

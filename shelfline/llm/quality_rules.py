@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfline.llm.batches import limit_text_batches
 from shelfline.operators.shared_tables import stored
 from shelfline.sources.tables import read_table
 
@@ -182,6 +183,7 @@ def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
 
 def count_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, lang and the counts) of all documents, stored."""
+    limit_text_batches(docs.sparkSession)
     counted = docs.select("doc_id", "lang", text_counts("text").alias("c")).select("doc_id", "lang", "c.*")
     return stored(counted, "text-counts")
 

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.llm.batches import limit_text_batches
 from shelfline.llm.tokens import default_tokenizer, encoder
 from shelfline.operators.shared_tables import stored
 from shelfline.sources.tables import read_table
@@ -141,6 +142,7 @@ def pack_sequences(
     is its token ids and ``end_id``; a null or empty text is ``end_id`` alone. Rows
     with equal ids are packed as documents of their own. An empty table gives no rows.
     """
+    limit_text_batches(docs.sparkSession)
     rest = cut_documents(docs, tokenizer, end_id, length, id_col, text_col)
     packed, round_no, last = [], 0, False
     while True:
