@@ -53,6 +53,8 @@ MAX_REJECTED = 0.05
 ERROR = 0.05
 #: A rejected share of good documents weighs as much as this many times that share of bad ones.
 GOOD_WEIGHT = 20
+#: Strata whose cutoffs are sent to every task; with more, Spark joins them as it sees fit.
+MAX_SENT_STRATA = 10_000
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
@@ -167,9 +169,11 @@ def fit_cutoffs(
         for s in strata
     ]
     kind = counted.schema[stratum].dataType.simpleString()
-    return counted.sparkSession.createDataFrame(
+    found = counted.sparkSession.createDataFrame(
         cutoffs, f"_stratum {kind}, " + ", ".join(f"cut_{s} double" for s in SHARES)
     )
+    # Sent to every task, so that texts are not dealt out by stratum.
+    return F.broadcast(found) if len(cutoffs) <= MAX_SENT_STRATA else found
 
 
 def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
