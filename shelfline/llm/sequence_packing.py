@@ -28,7 +28,7 @@ from shelfline.sources.tables import read_table
 
 SEQUENCE_LENGTH = 4096
 #: Tokens that a task packs together; as ids they take four bytes each.
-WINDOW_TOKENS = 6_000_000
+WINDOW_TOKENS = 3_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _SCHEMA = pa.schema([

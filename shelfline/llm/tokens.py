@@ -19,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered in a task; all are forgotten together when there are more.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 #: Stands between words that are encoded in one call; it has an id of its own.
 _BETWEEN = "\x01"
