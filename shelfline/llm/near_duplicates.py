@@ -10,8 +10,10 @@
 3. The packed bits estimate a pair's similarity: the share of positions that agree,
    less what agrees by chance. Pairs far below the threshold are left there; the rest
    are confirmed on their full shingle sets.
-4. Documents of a bucket that are not connected by then are compared with each other,
-   so no link is lost that would connect two groups.
+4. Documents of a bucket that are not connected by then may still be linked to each
+   other. Two of them share at most what both share with the bucket's leader, and the
+   shingles outside it that both have; pairs for which that is too little are left out,
+   the others are compared. So no link is lost that would connect two groups.
 
 With 40 bands of 5 minima, two documents at the threshold of 0.75 share no bucket with
 probability 2e-5, and the estimate drops such a pair with probability below 1e-7.
@@ -161,6 +163,44 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
+@F.pandas_udf(T.StructType().add("shared", "long").add("own", T.ArrayType(T.LongType())))
+def _beside(leader: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """How many shingles a set shares with its leader's, and the shingles that it has alone."""
+    shared, own = [], []
+    for x, y in zip(leader, other):
+        each = np.frombuffer(y, np.uint64)
+        both = np.isin(each, np.frombuffer(x, np.uint64), assume_unique=True)
+        shared.append(int(both.sum()))
+        own.append(each[~both].view(np.int64))
+    return pd.DataFrame({"shared": shared, "own": own})
+
+
+def _shares_with_leader(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """(leader, id, n, shared, own) for documents that are not connected to all of their bucket.
+
+    ``n`` is the size of the document's set and ``shared`` what it has in common with the
+    leader's. Of the rest, ``own`` keeps the shingles that another group has as well.
+    """
+    pairs = apart.select("leader", "id", "grp").distinct()
+    both = pairs.join(sets.toDF("id", "set"), "id").join(sets.toDF("leader", "leader_set"), "leader")
+    both = both.select("leader", "id", "grp", _beside("leader_set", "set").alias("v"))
+    both = stored(both.select("leader", "id", "grp", "v.shared", "v.own"), "shares-with-leader")
+    own = both.select("leader", "id", "grp", F.explode("own").alias("shingle"))
+    met = own.groupBy("leader", "shingle").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
+    own = own.join(met.select("leader", "shingle"), ["leader", "shingle"])
+    own = own.groupBy("leader", "id").agg(F.collect_set("shingle").alias("met"))
+    n = F.col("shared") + F.size("own")
+    return both.join(own, ["leader", "id"], "left").select(
+        "leader", "id", n.alias("n"), "shared", F.coalesce("met", F.array().cast("array<long>")).alias("own")
+    )
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two documents of a bucket can share enough, from what each shares with its leader."""
+    most = F.least(f"shared_{a}", f"shared_{b}") + F.size(F.array_intersect(f"own_{a}", f"own_{b}"))
+    return (100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+
+
 def _close(a: str, b: str) -> Column:
     """Whether packed bits leave it possible that two documents are linked."""
     return estimated_similarity(F.col(a), F.col(b)) >= MIN_PERCENT / 100 - ESTIMATE_MARGIN
@@ -216,11 +256,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .groupBy("key").agg(F.max(F.struct("n", "grp")).alias("top"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("key", F.col("top.grp").alias("largest"))
     )
-    apart = stored(apart.join(largest, "key").where("id != leader").join(bits, "id"), "apart")
-    outside = apart.where("grp != largest").select("key", F.col("id").alias("x"), F.col("grp").alias("gx"), F.col("bits").alias("bits_x"))
-    others = apart.select("key", F.col("id").alias("y"), F.col("grp").alias("gy"), F.col("bits").alias("bits_y"))
-    near = (outside["key"] == others["key"]) & (F.col("gx") != F.col("gy")) & _close("bits_x", "bits_y")
-    rest = outside.join(others, near).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    apart = stored(apart.join(largest, "key").where("id != leader"), "apart")
+    sides = apart.join(_shares_with_leader(apart, sets), ["leader", "id"]).join(bits, "id")
+    sides = stored(sides.select("key", "id", "grp", "largest", "n", "shared", "own", "bits"), "apart")
+    names = ["id", "grp", "n", "shared", "own", "bits"]
+    outside = sides.where("grp != largest").select("key", *(F.col(c).alias(f"{c}_x") for c in names))
+    others = sides.select("key", *(F.col(c).alias(f"{c}_y") for c in names))
+    near = (
+        (outside["key"] == others["key"]) & (F.col("grp_x") != F.col("grp_y"))
+        & _close("bits_x", "bits_y") & _may_link("x", "y")
+    )
+    rest = outside.join(others, near)
+    rest = rest.select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
     more = stored(_confirmed(rest, sets), "links")
     if not more.isEmpty():
         groups = stored(linked_components(groups.toDF("a", "b").union(more), "a", "b"), "groups")

@@ -48,6 +48,27 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_far_from_the_common_original_keep_their_links(spark):
+    base, r = prose(200, 5), random.Random(6)
+    near = [edited(base, 2, k) for k in range(60)]
+    # Made-up branches: each has a passage of its own, so most are linked to each other only.
+    branches = [base[:160] + [f"branch{b}x{i}" for i in range(40)] for b in range(4)]
+    far = [edited(b, r.randrange(5), 100 + k) for k, b in enumerate(branches * 8)]
+    shorter = [" ".join(base[: 200 - 3 * k]) for k in range(20)]
+    texts = near + far + shorter
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if 100 * shared >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.component_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_estimate_corrects_for_chance_matches(spark):
     a, b = prose(400, 1), prose(400, 2)
     texts = [" ".join(a), edited(a, 8, 3), " ".join(b)]
