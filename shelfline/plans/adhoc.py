@@ -1,22 +1,32 @@
-"""Ad-hoc analyst SQL over the marts: a read-only guard and audited answers.
+"""Ad-hoc analyst SQL over the marts: a read-only policy and audited answers.
 
-The guard runs on the executors: requests are reduced to their distinct SQL
-texts and each text is assessed once by a small vectorised (Arrow) function.
-Answering is a Spark job per distinct allowed text, run only after every
-request has been assessed; rejected texts are never handed to Spark.
+Requests are reduced to their distinct SQL texts. These are few next to the data, and
+only Spark's driver can parse or run them, so they pass through it a batch at a time;
+decisions and answers go to the shared folder and are joined to the requests there.
+An allowed text runs as a Spark job of its own. Rejected texts are parsed, never run.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-
-import pandas as pd
+from itertools import islice
+
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    NumberFormatException,
+    SparkRuntimeException,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfline.functions import sql_guard
+from shelfline.operators import sql_policy
+from shelfline.operators.shared_tables import new_folder
 from shelfline.plans import jobs, quality
 from shelfline.plans.staging import staging_from_tables
 from shelfline.sources import tables
@@ -24,36 +34,45 @@ from shelfline.sources import tables
 log = logging.getLogger(__name__)
 
 ANSWER_ROW_CAP = 200
+TEXTS_AT_A_TIME = 1000
+ANSWERS_AT_ONCE = 4
 
-
-DECISION_TYPE = T.StructType(
-    [T.StructField("allowed", T.BooleanType()), T.StructField("reason", T.StringType())]
+#: Errors that lie in a request's SQL or in the values it reads, not in the cluster.
+FAULTS_OF_REQUEST = (
+    AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+    NumberFormatException, SparkRuntimeException,
 )
 
 
-@F.pandas_udf(DECISION_TYPE)
-def assess_sql(texts: pd.Series) -> pd.DataFrame:
-    decisions = [sql_guard.assess(None if pd.isna(t) else t) for t in texts]
-    return pd.DataFrame(
-        {"allowed": [v[0] for v in decisions], "reason": [v[1] for v in decisions]}
-    )
-
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request id (a request logged twice is an identical copy)."""
     return requests.dropDuplicates(["request_id"])
 
 
+def _for_each_text(texts: DataFrame, handle: Callable[[list], list[tuple]], schema: str, purpose: str) -> DataFrame:
+    """The rows that ``handle`` makes of the single column of ``texts``."""
+    spark = texts.sparkSession
+    path = new_folder(spark, purpose)
+    rows = texts.toLocalIterator()
+    while True:
+        batch = [r[0] for r in islice(rows, TEXTS_AT_A_TIME)]
+        spark.createDataFrame(handle(batch), schema).coalesce(1).write.mode("append").parquet(path)
+        if len(batch) < TEXTS_AT_A_TIME:
+            return spark.read.schema(schema).parquet(path)
+
+
 def build_guard(requests: DataFrame) -> DataFrame:
     """(request_id, analyst, allowed, reason) for each distinct request."""
+    spark = requests.sparkSession
     reqs = distinct_requests(requests).select("request_id", "analyst", "sql_text")
-    texts = reqs.select("sql_text").distinct()
-    assessed = texts.select("sql_text", assess_sql("sql_text").alias("_v"))
-    out = reqs.join(assessed, reqs["sql_text"].eqNullSafe(assessed["sql_text"]), "left")
-    return out.select(
-        reqs["request_id"], reqs["analyst"],
-        F.col("_v.allowed").alias("allowed"), F.col("_v.reason").alias("reason"),
+    assessed = _for_each_text(
+        reqs.select("sql_text").distinct(),
+        lambda batch: [(text, *sql_policy.assess(spark, text)) for text in batch],
+        "sql_text string, allowed boolean, reason string",
+        "sql-decisions",
     )
+    out = reqs.join(assessed, reqs["sql_text"].eqNullSafe(assessed["sql_text"]), "left")
+    return out.select("request_id", "analyst", "allowed", "reason")
 
 
 @dataclass
@@ -74,45 +93,48 @@ def ask(spark: SparkSession, sql: str, limit: int = ANSWER_ROW_CAP) -> AnalystAn
     The marts must be visible as ``analytics.<mart>`` (see :func:`catalog_views`).
     Raises :class:`RejectedQuery` naming the reason when the policy says no.
     """
-    allowed, reason = sql_guard.assess(sql)
+    allowed, reason = sql_policy.assess(spark, sql)
     if not allowed:
         raise RejectedQuery(reason)
-    spark.sql(sql_guard.as_subquery(sql))  # parses only if the text is a query
-    return AnalystAnswer(sql, spark.sql(sql_guard.statement_body(sql)).limit(limit))
+    with sql_policy.quoted_names(spark):
+        return AnalystAnswer(sql, spark.sql(sql_policy.statements(spark, sql)[0]).limit(limit))
 
 
-def answer(spark: SparkSession, sql: str) -> tuple[int, list[str]]:
-    """Run one allowed query; (rows capped at the cap, column names).
+def _answers(spark: SparkSession, texts: list[str]) -> list[tuple]:
+    """(text, rows up to the cap, column names); both are null where the request itself is at fault."""
 
-    The text runs as a subquery, so even a text the guard misjudged cannot
-    run as a command.
-    """
-    df = spark.sql(sql_guard.as_subquery(sql))
-    return df.limit(ANSWER_ROW_CAP).count(), list(df.columns)
+    def count(answer: AnalystAnswer | None) -> int | None:
+        try:
+            return answer and answer.rows.count()
+        except FAULTS_OF_REQUEST as exc:
+            log.warning("request failed: %s", exc)
+            return None
+
+    asked = []
+    for text in texts:
+        try:
+            asked.append(ask(spark, text))
+        except AnalysisException as exc:  # an allowed query may still name a column that is not there
+            log.warning("request failed: %s", exc)
+            asked.append(None)
+    with ThreadPoolExecutor(ANSWERS_AT_ONCE) as pool:
+        counts = list(pool.map(count, asked))
+    return [(t, n, None if n is None else a.rows.columns) for t, a, n in zip(texts, asked, counts)]
 
 
 def build_answers(spark: SparkSession, requests: DataFrame, mart_paths: dict[str, str]) -> DataFrame:
     """Assess every request, then run each distinct allowed text once."""
     reqs = distinct_requests(requests).select("request_id", "sql_text")
-    guard = build_guard(requests).select("request_id", "allowed")
-    assessed = reqs.join(guard, "request_id")
-    allowed_texts = [
-        r.sql_text for r in assessed.where("allowed").select("sql_text").distinct().collect()
-    ]
+    assessed = reqs.join(build_guard(requests).select("request_id", "allowed"), "request_id")
     catalog_views(spark, mart_paths)
-    results = []
-    for text in allowed_texts:
-        try:
-            n, cols = answer(spark, text)
-        except Exception as exc:  # an allowed query may still be wrong SQL
-            log.warning("request failed: %s", exc)
-            n, cols = None, None
-        results.append((text, n, cols))
-    answers = spark.createDataFrame(results, "sql_text string, result_rows long, result_columns array<string>")
-    out = assessed.join(answers, assessed["sql_text"].eqNullSafe(answers["sql_text"]) & assessed["allowed"], "left")
-    return out.select(
-        assessed["request_id"], assessed["sql_text"], assessed["allowed"],
-        F.col("result_rows"), F.col("result_columns"),
+    answers = _for_each_text(
+        assessed.where("allowed").select("sql_text").distinct(),
+        lambda batch: _answers(spark, batch),
+        "sql_text string, result_rows long, result_columns array<string>",
+        "sql-answers",
+    )
+    return assessed.join(answers, "sql_text", "left").select(
+        "request_id", "sql_text", "allowed", "result_rows", "result_columns"
     )
 
 
@@ -121,9 +143,9 @@ def catalog_views(spark: SparkSession, mart_paths: dict[str, str]) -> None:
 
     Only view definitions change; no table or data is touched.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_guard.ALLOWED_SCHEMA}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_policy.ALLOWED_SCHEMA}")
     for name, path in mart_paths.items():
-        qualified = f"{sql_guard.ALLOWED_SCHEMA}.{name}"
+        qualified = f"{sql_policy.ALLOWED_SCHEMA}.{name}"
         location = path.replace("`", "``")
         spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{location}`")
         spark.table(qualified).createOrReplaceTempView(name)
@@ -147,4 +169,3 @@ def answer_analyst_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     built = quality.mart_tables(staging_from_tables(spark, source_dir))
     mart_paths = {name: wh.write(df, name, run_id) for name, df in built.items()}
     return build_answers(spark, tables.analyst_requests(spark, source_dir), mart_paths)
-

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shelfline.functions.sql_guard import assess
+from shelfline.operators.sql_policy import assess, statements
 from shelfline.plans import adhoc
 
 ALLOWED = [
@@ -18,6 +18,11 @@ ALLOWED = [
     "SELECT product_id FROM mart_product_performance WHERE product_name LIKE '%drop%'",
     "  SELECT 1 -- drop table x\n",
     "/* delete */ SELECT extract(year FROM current_date) FROM `mart_review_quality`",
+    "SELECT rating AS comment, review_count load FROM mart_product_performance WHERE rating IS DISTINCT FROM 5",
+    "SELECT * FROM mart_review_quality q, LATERAL (SELECT q.review_count + 1 AS n)",
+    "SELECT sum(rating) OVER w FROM mart_product_performance WINDOW w AS (ORDER BY product_id)",
+    "WITH a AS (SELECT 1 AS x), b AS (SELECT * FROM a) SELECT (SELECT max(x) FROM b) FROM a",
+    "SELECT 'a;b' AS \"x;y\" ; -- end;",
 ]
 
 REJECTED = [
@@ -41,17 +46,32 @@ REJECTED = [
     ("SELECT reflect('java.lang.System', 'getenv', 'HOME')", "forbidden_function"),
     ("SELECT java_method('java.lang.Math', 'abs', -1) FROM mart_review_quality",
      "forbidden_function"),
+    ("SELECT * FROM (dim_product)", "table_not_allowed"),
+    ("SELECT * FROM (TABLE dim_product)", "table_not_allowed"),
+    ("SELECT d.* FROM mart_product_performance TABLESAMPLE (100 PERCENT), dim_product d", "table_not_allowed"),
+    ("WITH dim_product AS (SELECT * FROM dim_product) SELECT * FROM dim_product", "table_not_allowed"),
+    ("SELECT `reflect`('java.lang.System','getProperty','user.home') FROM mart_product_performance",
+     "forbidden_function"),
+    (r"SELECT r'\' AS a, b.* FROM dim_product b -- '", "table_not_allowed"),
+    ("SELECT sum(rating) OVER w FROM mart_product_performance WINDOW w AS (ORDER BY (SELECT max(rating) FROM dim_product))",
+     "table_not_allowed"),
+    ("SELECT * FROM mart_review_quality VERSION AS OF 1", "table_not_allowed"),
+    ("SELECT TRANSFORM(product_id) USING 'cat' FROM mart_product_performance", "not_read_only"),
+    ("SELECT IDENTIFIER('reflect')('java.lang.System', 'getenv', 'HOME')", "forbidden_function"),
+    ("SELECT 1; GRANT SELECT ON analytics.mart_review_quality TO analyst", "multiple_statements"),
+    ("SHOW TABLES", "not_read_only"),
+    ("SET spark.sql.ansi.enabled=false", "not_read_only"),
 ]
 
 
 @pytest.mark.parametrize("sql", ALLOWED)
-def test_allowed(sql):
-    assert assess(sql) == (True, None)
+def test_allowed(spark, sql):
+    assert assess(spark, sql) == (True, None)
 
 
 @pytest.mark.parametrize("sql,reason", REJECTED)
-def test_rejected(sql, reason):
-    assert assess(sql) == (False, reason)
+def test_rejected(spark, sql, reason):
+    assert assess(spark, sql) == (False, reason)
 
 
 def test_guard_and_answers_on_spark(spark, scratch_dir):
@@ -92,11 +112,23 @@ def test_ask_runs_only_allowed_sql(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 1
 
 
-def test_statement_body_and_subquery_wrapping(spark):
-    from shelfline.functions.sql_guard import as_subquery, statement_body
-
+def test_trailing_semicolons_and_comments_are_no_statements(spark):
     sql = "  -- note\n SELECT 1 AS x -- low\n ;  /* end */ "
-    assert statement_body(sql) == "SELECT 1 AS x"
-    assert spark.sql(as_subquery(sql)).columns == ["x"]
-    with pytest.raises(Exception):
-        spark.sql(as_subquery("DROP TABLE IF EXISTS nothing_here"))
+    assert len(statements(spark, sql)) == 1
+    assert adhoc.ask(spark, sql).rows.columns == ["x"]
+
+
+def test_requests_with_faults_of_their_own_have_no_answer(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "m")
+    spark.createDataFrame([("Tech", 3)], "top_category string, review_count long").write.parquet(path)
+    texts = [
+        "SELECT nothing FROM mart_review_quality",
+        "SELECT 1 / (review_count - 3) FROM mart_review_quality WHERE review_count = 3 ORDER BY 1",
+        'SELECT "top_category" FROM "mart_review_quality"',
+    ]
+    rows = [(i, "ann", t) for i, t in enumerate(texts)]
+    requests = spark.createDataFrame(rows, "request_id long, analyst string, sql_text string")
+    found = adhoc.build_answers(spark, requests, {"mart_review_quality": path}).orderBy("request_id").collect()
+    assert [r.allowed for r in found] == [True] * 3
+    assert found[0].result_rows is None and found[2].result_rows == 1
+    assert found[2].result_columns == ["top_category"]
