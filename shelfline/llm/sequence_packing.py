@@ -5,10 +5,13 @@ becomes smallest. That keeps a mix of gaps open, so that later pieces of any
 length find a bin they fill exactly.
 
 A task packs the pieces it reads in windows that fit in memory and passes on full
-sequences at once. Pieces of sequences that still have a gap are put together
-again with those of other tasks, over fewer tasks each time, until one window
-holds them all. So the result is nearly as tight as packing everything at once,
-while no task ever holds more than one window.
+sequences at once. Pieces of sequences that still have a gap are dealt out again,
+a window to each task, and packed with those of other tasks, until one window holds
+them all. Where the lengths do not fill up, as with many texts of just over half a
+sequence, more rounds would not help: once a round leaves more than half of its
+tokens, the next one keeps its sequences as they are, gaps included. So the result is
+nearly as tight as packing everything at once, while no task ever holds more than one
+window.
 """
 
 from __future__ import annotations
@@ -91,7 +94,7 @@ def _pack_batches(capacity: int, window: int, round_no: int, last: bool):
         for batch in batches:
             held.append(batch)
             tokens += int(batch.column("length").to_numpy().sum())
-            if tokens >= window and not last:
+            if tokens >= window:
                 yield from close(held)
                 held, tokens = [], 0
         if tokens:
@@ -144,7 +147,7 @@ def pack_sequences(
     """
     limit_text_batches(docs.sparkSession)
     rest = cut_documents(docs, tokenizer, end_id, length, id_col, text_col)
-    packed, round_no, last = [], 0, False
+    packed, round_no, last, before = [], 0, False, None
     while True:
         step = stored(
             rest.mapInArrow(_pack_batches(length, window_tokens, round_no, last), PIECES), "packed-pieces"
@@ -155,11 +158,12 @@ def pack_sequences(
         if not left:
             break
         round_no += 1
-        # A quarter of the windows each time, so that the rounds end.
-        windows = left // window_tokens + 1
-        windows = windows if round_no == 1 else min(windows, max(1, before // 4))
-        before, last = windows, windows == 1
-        rest = rest.repartition(windows) if windows > 1 else rest.coalesce(1)
+        # A tenth more than would just do, as the tasks' shares differ a little.
+        windows = 11 * left // (10 * window_tokens) + 1
+        # The first round packs the input's own partitions, which can be much smaller than a window.
+        last = windows == 1 or (before is not None and 2 * left > before)
+        before = left
+        rest = rest.repartition(windows)
     result = packed[0]
     for part in packed[1:]:
         result = result.union(part)

@@ -96,6 +96,14 @@ def test_sequences_hold_every_token_once(spark):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 64) + 2
 
 
+def test_texts_that_fill_no_sequence_are_closed_over_many_tasks(spark):
+    docs = spark.createDataFrame([(i, prose(18, 4)) for i in range(600)], "doc_id long, text string")
+    rows = pack_sequences(docs, default_tokenizer(), end_id=1, length=64, window_tokens=3000).toPandas()
+    assert rows.length.between(33, 63).all() and len(rows) == rows.sequence_id.nunique() == 600
+    by_task = rows.groupby(rows.sequence_id // (1 << 32)).length.sum()
+    assert by_task.max() <= 3200 and by_task.sum() == rows.length.sum()
+
+
 PERSONAL = [
     None, "", "a@b.c_d@e.f, x@y", "1.2.3.4.5.6.7.8 999.1.1.1 001.002.3.4",
     "card 4111 1111 1111 1111 \x01 +1 (555) 123-4567 é😀 a.b@c.de", "9" * 20000, "a" * 20000 + "@", "+" * 50 + "12345678 9",
