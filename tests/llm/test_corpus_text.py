@@ -216,3 +216,14 @@ def test_copies_of_one_page_keep_their_text(spark):
     rows = [(i, f"http://h.example/{i}", page("Same story", "menu")) for i in range(30)]
     found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.text for r in found.collect()} == {"Title& Same story More <text> here Read our other pages"}
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<p>One <svg viewBox="0 0 1 1"/>two</p><p>three</p>', "One two three"),
+    ("<p><svg-icon name='x'></svg-icon>One</p><video-player></video-player><p>two</p>", "One two"),
+    ("<p>One <svg><title>x</title><text>y</text></svg>two <video>no player</p><p>three</p>", "One two three"),
+    ("if a < b then c", "if a < b then c"),
+    ("<p>x</p>1 < 2 <a href='", "x 1 < 2"),
+])
+def test_text_goes_on_after_embedded_elements_and_signs(html, text):
+    assert html_text.main_text(html) == text
