@@ -218,6 +218,18 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert {r.text for r in found.collect()} == {"Title& Same story More <text> here Read our other pages"}
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="content has-sidebar"><p>Story</p></div><div class="sidebar">x</div>',
+    '<main class="no-sidebar">Story</main>',
+    '<article class="post comments">Story</article>',
+    '<form><div class="search"><main>Story</main></div></form>',
+    '<main><div class="content sidebar"><article>Story</article></div></main>',
+    '<article>Story</article><div class="comments"><article>said</article></div>',
+])
+def test_names_beside_the_article_do_not_drop_it(html):
+    assert html_text.main_text(html) == "Story"
+
+
 @pytest.mark.parametrize("html, text", [
     ('<p>One <svg viewBox="0 0 1 1"/>two</p><p>three</p>', "One two three"),
     ("<p><svg-icon name='x'></svg-icon>One</p><video-player></video-player><p>two</p>", "One two"),
