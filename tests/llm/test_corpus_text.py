@@ -218,6 +218,18 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert {r.text for r in found.collect()} == {"Title& Same story More <text> here Read our other pages"}
 
 
+def test_template_is_found_where_names_and_pages_differ(spark):
+    notice = "<p>Subscribe to read on</p>"
+    rows = [
+        (i, f"http://h.example/{i}", f'<body class="postid-{i}"><article id="post-{i}"><h2 id="story-{i}">Read also</h2>'
+         f'<div id="text-{i}"><p>Story {i}</p>{notice if i % 4 else ""}</div></article>')
+        for i in range(24)
+    ]
+    rows += [(100 + i, "http://small.example/", f"<article><p>Story {i}</p>{notice}</article>") for i in range(4)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i % 100}" for i, *_ in rows}
+
+
 @pytest.mark.parametrize("html", [
     '<div class="content has-sidebar"><p>Story</p></div><div class="sidebar">x</div>',
     '<main class="no-sidebar">Story</main>',
