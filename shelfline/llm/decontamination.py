@@ -2,9 +2,11 @@
 
 A seed is a fixed mask over ten words: positions marked 1 are hashed, the others may
 hold any word. Windows of training and test texts with equal hashes of a seed are hits,
-also where single words were replaced. Around a hit the two texts are compared word by
-word on the same alignment; the best stretch, at one point for an equal word and two
-points less for a different one, tells how much of the item the text holds.
+also where single words were replaced; two of the masks skip words four and five apart.
+Around a hit the two texts are compared word by word on the same alignment; the best
+stretch, at one point for an equal word and one point less for a different one, tells how
+much of the item the text holds. Short items need fewer points than long ones, and items
+shorter than a mask are found by their whole word sequence.
 
 The test windows are sent to every task in blocks of a fixed size, and each block meets
 all training texts, so the training side is read but never shuffled.
@@ -20,12 +22,13 @@ from pyspark.sql import functions as F
 from shelfline.operators.shared_tables import stored
 from shelfline.sources.tables import read_table
 
-SEEDS = ("1101101101", "1110010111")
+SEEDS = ("1101101101", "1110010111", "1110111011", "1111011110")
 SPAN = 10
 #: Words compared on either side of a hit.
 AROUND = 30
-#: Points from which a text counts as holding a test item.
+#: Points from which a text counts as holding a test item, or this share of the item's words if that is less.
 MIN_OVERLAP = 12
+MIN_SHARE = 0.45
 #: Test windows sent to every task at once; each takes about 600 bytes.
 BLOCK_WINDOWS = 100_000
 
@@ -50,17 +53,31 @@ def _windows(table: DataFrame, *keep: str) -> DataFrame:
     return placed.select(*keep, "words", "at", F.explode(_seeded("words", "at")).alias("hash"))
 
 
+def _sequences(table: DataFrame, length: int, *keep: str) -> DataFrame:
+    """A row for each place of the array ``words`` where ``length`` words follow."""
+    places = F.expr(f"if(size(words) >= {length}, sequence(0, size(words) - {length}), array())")
+    placed = table.select(*keep, "words", F.explode(places).alias("at"))
+    each = (F.expr(f"get(words, at + {k})") for k in range(length))
+    return placed.select(*keep, "words", "at", F.xxhash64(F.lit(-length), *each).alias("hash"))
+
+
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(hash, item, back, near): hashed windows with the item's words around them.
+    """(hash, item, back, near, needed): hashed windows with the item's words around them.
 
-    ``near`` starts ``back`` words before the window.
+    ``near`` starts ``back`` words before the window. An item shorter than the masks is
+    one window, all of which is ``needed``.
     """
     trimmed = F.regexp_replace(text_col, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
     words = items.select(F.col(id_col).alias("item"), trimmed.alias("txt")).where("txt != ''")
-    found = _windows(words.select("item", word_hashes("txt").alias("words")), "item")
+    words = words.select("item", word_hashes("txt").alias("words")).withColumn("n", F.size("words"))
+    needed = F.least(F.lit(MIN_OVERLAP), F.ceil(F.col("n") * MIN_SHARE).cast("int"))
     back = F.least("at", F.lit(AROUND))
     near = F.slice("words", F.col("at") - back + 1, back + SPAN + AROUND)
-    return found.select("hash", "item", back.alias("back"), near.alias("near")).distinct()
+    found = _windows(words, "item", "n").select("hash", "item", back.alias("back"), near.alias("near"), needed.alias("needed"))
+    for length in range(1, SPAN):
+        short = _sequences(words.where(F.col("n") == length), length, "item", "n")
+        found = found.union(short.select("hash", "item", "at", "words", "n"))
+    return found.distinct()
 
 
 #: Points of the best stretch of ``near`` when laid over ``words`` at the hit.
@@ -68,8 +85,8 @@ _OVERLAP = """aggregate(
     sequence(0, size(near) - 1),
     struct(0 as run, 0 as best),
     (acc, k) -> struct(
-      greatest(0, acc.run + if(get(words, at - back + k) <=> near[k], 1, -2)) as run,
-      greatest(acc.best, acc.run + if(get(words, at - back + k) <=> near[k], 1, -2)) as best),
+      greatest(0, acc.run + if(get(words, at - back + k) <=> near[k], 1, -1)) as run,
+      greatest(acc.best, acc.run + if(get(words, at - back + k) <=> near[k], 1, -1)) as best),
     acc -> acc.best)"""
 
 
@@ -84,25 +101,28 @@ def contaminated(
 ) -> DataFrame:
     """(doc_id, item_id, overlap) for each test item that a training text holds.
 
-    ``overlap`` is at least ``MIN_OVERLAP``. Null and empty texts, and items with fewer
-    words than that, match nothing. Repeated rows give one result.
+    Null and empty texts match nothing. An item of few words is held by every text that
+    has these words in a row. Repeated rows give one result.
     """
     windows = stored(item_windows(items, item_id, item_text), "test-windows")
     blocks = -(-windows.count() // block_windows) or 1
     texts = docs.select(F.col(doc_id).alias("doc"), word_hashes(doc_text).alias("words"))
     hashed = _windows(texts, "doc")
+    short = windows.where(F.size("near") < SPAN).select(F.size("near").alias("n")).distinct()
+    for r in short.collect():  # each length under SPAN at most once
+        hashed = hashed.union(_sequences(texts, r.n, "doc"))
 
     def meet(block: int) -> DataFrame:
         part = windows.where(F.pmod("hash", F.lit(blocks)) == block) if blocks > 1 else windows
         hits = hashed.join(F.broadcast(part), "hash")  # a block has a fixed size
-        return hits.select("doc", "item", F.expr(_OVERLAP).alias("overlap"))
+        return hits.select("doc", "item", "needed", F.expr(_OVERLAP).alias("overlap"))
 
     found = reduce(DataFrame.union, map(meet, range(blocks)))
     best = found.groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id")).agg(
-        F.max("overlap").alias("overlap")
+        F.max("overlap").alias("overlap"), F.first("needed").alias("needed")
     )
     # Only here: as a condition of the join, the comparison would keep it from being compiled.
-    return best.where(F.col("overlap") >= MIN_OVERLAP)
+    return best.where("overlap >= needed").drop("needed")
 
 
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:

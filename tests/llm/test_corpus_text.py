@@ -157,6 +157,18 @@ def test_leaks_are_found_through_replaced_words(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [0, 2, 3, 4]
 
 
+def test_short_items_and_regularly_replaced_words_are_found(spark):
+    short, item, long = (" ".join(random.Random(k).sample(WORDS, n)) for k, n in ((1, 5), (2, 18), (3, 40)))
+    every = lambda text, n: " ".join("other" if k % n == 1 else w for k, w in enumerate(text.split()))
+    held = [(1, short), (2, every(item, 4)), (2, every(item, 5)), (3, every(long, 4)), (3, every(long, 5))]
+    docs = [(k, f"Before {text}, after.") for k, (_, text) in enumerate(held)] + [(9, " ".join(short.split()[:4])), (10, prose(300, 9))]
+    found = decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(1, short), (2, item), (3, long)], "item_id long, text string"),
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, i) for k, (i, _) in enumerate(held)]
+
+
 def test_repeated_words_equal_a_plain_count():
     words = (prose(40, 1) + " " + prose(12, 2) + " " + prose(40, 1)).encode().split()
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
