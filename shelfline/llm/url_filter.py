@@ -60,6 +60,48 @@ def rule_for(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return best.select("url", "r.rule", "r.action")
 
 
+def without_references(text: str) -> Column:
+    """A link with its character references decoded: numeric ones, and the named ones that links need."""
+    # Split before each &, so that every part has one reference at most, at its start.
+    return F.expr(rf"""array_join(transform(split({text}, '(?=&)'), p -> case
+        when p rlike '^&#[0-9]{{1,7}}(;|$|[^0-9])' then
+          concat(decode(unhex(lpad(hex(cast(regexp_extract(p, '^&#([0-9]+)', 1) as int)), 8, '0')), 'UTF-32'),
+            regexp_replace(p, '^&#[0-9]+;?', ''))
+        when p rlike '^&#[xX][0-9a-fA-F]{{1,6}}(;|$|[^0-9a-fA-F])' then
+          concat(decode(unhex(lpad(regexp_extract(p, '^&#[xX]([0-9a-fA-F]+)', 1), 8, '0')), 'UTF-32'),
+            regexp_replace(p, '^&#[xX][0-9a-fA-F]+;?', ''))
+        when p like '&amp;%' then concat('&', substring(p, 6))
+        when p like '&quot;%' then concat('"', substring(p, 7))
+        when p like '&apos;%' then concat(chr(39), substring(p, 7))
+        when p like '&lt;%' then concat('<', substring(p, 5))
+        when p like '&gt;%' then concat('>', substring(p, 5))
+        else p end), '')""")
+
+
+def full_url(source: str, target: str) -> Column:
+    """Where a link of the page ``source`` leads; null for schemes without a host, such as ``mailto:``."""
+    host = f"regexp_extract({source}, '^.*?://[^/?#]*', 0)"
+    path = f"regexp_extract({source}, '^.*?://[^/?#]*([^?#]*)', 1)"
+    joined = F.expr(f"""case when {target} rlike '^[A-Za-z][A-Za-z0-9+.-]*://' then {target}
+        when {target} rlike '^[A-Za-z][A-Za-z0-9+.-]*:' or {host} = '' then null
+        when {target} like '//%' then concat(split_part({source}, '//', 1), {target})
+        when {target} like '/%' then concat({host}, {target})
+        when {target} like '?%' then concat({host}, {path}, {target})
+        when {target} like '#%' then {source}
+        else concat({host}, regexp_replace({path}, '[^/]*$', ''), if({path} = '', '/', ''), {target}) end""")
+    # Steps . and .. of the path: each part is put on, passed over, or takes the one before it away.
+    head, rest = F.regexp_extract(joined, "^.*?://[^/?#]*", 0), F.regexp_extract(joined, "(?s)^.*?://[^/?#]*[^?#]*(.*)$", 1)
+    parts = F.split(F.regexp_extract(joined, "^.*?://[^/?#]*/?([^?#]*)", 1), "/")
+    steps = F.aggregate(
+        parts, F.array().cast("array<string>"),
+        lambda done, p: F.when(p == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(p == ".", done).otherwise(F.concat(done, F.array(p))),
+    )
+    last = F.when(F.element_at(parts, -1).isin(".", ".."), "/").otherwise("")
+    plain = F.concat(head, F.lit("/"), F.array_join(steps, "/"), last, rest)
+    return F.when(joined.rlike(r"^[^?#]*/\.\.?(/|\?|#|$)"), plain).otherwise(joined)
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(source, target): canonical links and immediate refreshes of pages, as full URLs."""
     html = F.col(html_col)
@@ -68,11 +110,8 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     found = pages.where(html.rlike("(?i)canonical|http-equiv")).select(
         F.col(url_col).alias("source"), F.explode(F.array(canonical, refresh)).alias("target")
     )
-    # From the root of the host, or from the scheme on; other relative links name no place of their own.
-    full = F.expr("""case when target rlike '^[A-Za-z][A-Za-z0-9+.-]*://' then target
-        when target like '//%' then concat(split_part(source, '//', 1), target)
-        when target like '/%' then concat(regexp_extract(source, '^.*?://[^/?#]*', 0), target) end""")
-    return found.where("target != ''").select("source", full.alias("target")).where("target is not null")
+    found = found.where("target != ''").select("source", without_references("target").alias("target"))
+    return found.select("source", full_url("source", "target").alias("target")).where("target is not null")
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:

@@ -208,6 +208,18 @@ def test_rules_and_aliases_decide_on_urls(spark):
     assert [rows[i][3] for i in (5, 6, 7, 8)] == ["block", "allow", "allow", "block"]
 
 
+def test_links_lead_on_from_the_folder_of_their_page(spark):
+    source = "http://a.example/x/y/p.html?q=1"
+    links = {
+        "page-2.html": "http://a.example/x/y/page-2.html", "?id=5": "http://a.example/x/y/p.html?id=5",
+        "p?x=1&amp;y=2&#38;z=&#xe9;": "http://a.example/x/y/p?x=1&y=2&z=é", "../z": "http://a.example/x/z",
+        "/r?a&b": "http://a.example/r?a&b", "//b.example/": "http://b.example/", "./": "http://a.example/x/y/", "mailto:x": None,
+    }
+    rows = [(source, f'<link rel="canonical" href="{x}">') for x in links] + [("http://a.example", '<link rel=canonical href="b">')]
+    found = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.target for r in found] == [*filter(None, links.values()), "http://a.example/b"]
+
+
 def page(article: str, menu: str) -> str:
     return (
         f"<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>{menu}</nav><header>top</header>"
