@@ -1,7 +1,9 @@
-"""How many texts Spark hands to Python at once."""
+"""How many texts are worked on at once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import SparkSession
 
 ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -17,3 +19,15 @@ def limit_text_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(ROWS_SETTING) == SPARK_DEFAULT:
         spark.conf.set(ROWS_SETTING, TEXT_ROWS)
+
+
+def in_equal_bytes(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive items with at most ``limit`` bytes each; a larger item stands alone."""
+    start = held = at = 0
+    for at, size in enumerate(sizes):
+        if held and held + size > limit:
+            yield start, at
+            start, held = at, 0
+        held += max(size, 1)
+    if held:
+        yield start, at + 1
