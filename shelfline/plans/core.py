@@ -174,22 +174,5 @@ def build_product_top_category(staging: DataFrame) -> DataFrame:
 # Queries over the landed tables ------------------------------------------------
 
 
-def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_dim_product(staging_from_tables(spark, source_dir))
-
-
-def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_dim_category(staging_from_tables(spark, source_dir))
-
-
-def bridge_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    staging = staging_from_tables(spark, source_dir)
-    return build_bridge(staging, build_dim_category(staging))
-
-
-def fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_fact_review(staging_from_tables(spark, source_dir))
-
-
 def product_top_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_product_top_category(staging_from_tables(spark, source_dir))

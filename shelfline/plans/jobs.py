@@ -57,7 +57,9 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(spark, f"{warehouse_dir(spark)}/{tag}")
 
 
-def _constraint_checks(name: str, parents: dict[str, DataFrame]):
+def constraints_of(name: str, parents: dict[str, DataFrame]):
+    """Checks of a table's declared keys, on its stored rows."""
+
     def run(stored: DataFrame) -> list[DataFrame]:
         return quality.constraint_checks({name: stored, **parents}, only={name})
 
@@ -71,23 +73,23 @@ def write_core(wh: Warehouse, staging: DataFrame, run_id: str) -> dict[str, str]
     """
     paths: dict[str, str] = {}
     paths["dim_product"] = wh.write_checked(
-        core.build_dim_product(staging), "dim_product", run_id, _constraint_checks("dim_product", {})
+        core.build_dim_product(staging), "dim_product", run_id, constraints_of("dim_product", {})
     )
     paths["dim_category"] = wh.write_checked(
         core.build_dim_category(staging), "dim_category", run_id,
-        _constraint_checks("dim_category", {}),
+        constraints_of("dim_category", {}),
     )
     dim_product = wh.read_path(paths["dim_product"])
     dim_category = wh.read_path(paths["dim_category"])
     paths["bridge_product_category"] = wh.write_checked(
         core.build_bridge(staging, dim_category), "bridge_product_category", run_id,
-        _constraint_checks(
+        constraints_of(
             "bridge_product_category", {"dim_product": dim_product, "dim_category": dim_category}
         ),
     )
     paths["fact_review"] = wh.write_checked(
         core.build_fact_review(staging), "fact_review", run_id,
-        _constraint_checks("fact_review", {"dim_product": dim_product}),
+        constraints_of("fact_review", {"dim_product": dim_product}),
     )
     return paths
 
@@ -116,16 +118,16 @@ def write_marts(wh: Warehouse, core_paths: dict[str, str], run_id: str) -> dict[
     paths: dict[str, str] = {}
     paths["mart_product_performance"] = wh.write_checked(
         marts.build_product_mart(t["dim_product"], t["fact_review"]),
-        "mart_product_performance", run_id, _constraint_checks("mart_product_performance", {}),
+        "mart_product_performance", run_id, constraints_of("mart_product_performance", {}),
     )
     product_mart = wh.read_path(paths["mart_product_performance"])
     paths["mart_category_performance"] = wh.write_checked(
         marts.build_category_mart(ptc, product_mart), "mart_category_performance", run_id,
-        _constraint_checks("mart_category_performance", {}),
+        constraints_of("mart_category_performance", {}),
     )
     paths["mart_review_quality"] = wh.write_checked(
         marts.build_review_quality_mart(ptc, t["fact_review"]), "mart_review_quality", run_id,
-        _constraint_checks("mart_review_quality", {}),
+        constraints_of("mart_review_quality", {}),
     )
     return paths
 
@@ -265,7 +267,7 @@ def merge_dim_product(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> Da
     best = best_row_per_key(combined, ["product_id"], rank, keep).select(
         *DIM_PRODUCT_COLUMNS, "source_row_id"
     )
-    path = wh.write_checked(best, MERGED_PRODUCTS, run_id, _constraint_checks("dim_product", {}))
+    path = wh.write_checked(best, MERGED_PRODUCTS, run_id, constraints_of("dim_product", {}))
     wh.publish(MERGED_PRODUCTS, path, run_id)
     pending.select("feed_file").distinct().withColumn("run_id", F.lit(run_id)).write.mode(
         "append"

@@ -7,13 +7,12 @@ than one per review row, and a hot product never fans out through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numeric import exact_avg, rounded_ratio
 from shelfline.functions.text import is_blank
 from shelfline.plans import core
-from shelfline.plans.staging import staging_from_tables
 
 PRODUCT_MART_COLUMNS = [
     "product_id",
@@ -69,7 +68,7 @@ def build_category_mart(product_top_category: DataFrame, product_mart: DataFrame
         F.sum(F.coalesce(F.col("review_count"), F.lit(0))).cast("long").alias("total_review_count"),
         exact_avg("review_text_coverage_ratio", 4).alias("avg_review_text_coverage_ratio"),
     )
-    return agg.orderBy(F.col("product_count").desc(), F.col("top_category").asc())
+    return in_report_order(agg)
 
 
 def build_review_quality_mart(product_top_category: DataFrame, fact: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def build_review_quality_mart(product_top_category: DataFrame, fact: DataFrame)
     out = rows.join(
         distinct_per_top("review_id", "distinct_review_id_count"), "top_category", "left"
     ).join(distinct_per_top("user_id", "distinct_user_count"), "top_category", "left")
-    return out.select(
+    report = out.select(
         "top_category",
         "review_count",
         F.coalesce("distinct_review_id_count", F.lit(0)).cast("long").alias("distinct_review_id_count"),
@@ -110,29 +109,15 @@ def build_review_quality_mart(product_top_category: DataFrame, fact: DataFrame)
         rounded_ratio(F.col("text_count"), F.col("review_count"), 4).alias(
             "review_text_coverage_ratio"
         ),
-    ).orderBy(F.col("review_count").desc(), F.col("top_category").asc())
+    )
+    return in_report_order(report)
 
 
-# Queries over the landed tables ------------------------------------------------
+def in_report_order(mart: DataFrame) -> DataFrame:
+    """A category mart from the largest category to the smallest, then by name."""
+    size = "product_count" if "product_count" in mart.columns else "review_count"
+    return mart.orderBy(F.col(size).desc(), F.col("top_category").asc())
 
 
 def product_mart_from_staging(staging: DataFrame) -> DataFrame:
     return build_product_mart(core.build_dim_product(staging), core.review_rows(staging))
-
-
-def mart_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_mart_from_staging(staging_from_tables(spark, source_dir))
-
-
-def mart_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    staging = staging_from_tables(spark, source_dir)
-    return build_category_mart(
-        core.build_product_top_category(staging), product_mart_from_staging(staging)
-    )
-
-
-def mart_review_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    staging = staging_from_tables(spark, source_dir)
-    return build_review_quality_mart(
-        core.build_product_top_category(staging), core.review_rows(staging)
-    )

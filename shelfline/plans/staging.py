@@ -46,8 +46,3 @@ def stage_listing_lines(raw: DataFrame) -> DataFrame:
 def staging_from_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging over the whole landed feed in ``source_dir``."""
     return stage_listing_lines(tables.listing_feed(spark, source_dir))
-
-
-def stage_listing_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Query: every landed line typed and cleaned (the staging table)."""
-    return staging_from_tables(spark, source_dir)

@@ -10,14 +10,18 @@ many files still reads in parallel.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
+from shelfline.operators.shared_tables import stored
 from shelfline.schemas import FEED_COLUMNS, STAGING_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -51,12 +55,16 @@ WRITE_OPTIONS = {
 }
 
 
+#: Columns that a landed file may have; a wider header is an error, not cut off.
+MAX_COLUMNS = 64
+
+
 @dataclass
 class FeedRead:
     """Raw feed rows, where they came from and how much was read.
 
-    ``columns`` is known at once; ``lines_read()`` is filled in by Spark while
-    the first action over ``rows`` runs, at no extra pass over the files.
+    ``lines_read()`` is filled in by Spark while the first action over ``rows`` runs, at
+    no extra pass over the files.
     """
 
     rows: DataFrame
@@ -68,73 +76,81 @@ class FeedRead:
         return int(self.observation.get["lines"])
 
 
-def first_existing(spark: SparkSession, locations: Sequence[str]) -> tuple[str, DataFrame]:
-    """The first location that Spark can list, with its header-less raw rows."""
+def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
+    """The first location that Spark can list."""
     errors = []
     for loc in locations:
         try:
-            df = spark.read.options(**READ_OPTIONS).option("header", "false").csv(loc)
-            df.schema  # listing happens here; a missing path raises
-            return loc, df
+            spark.read.options(**READ_OPTIONS).schema("line string").csv(loc)
+            return loc
         except AnalysisException as exc:
             errors.append(f"{loc}: {exc.getCondition() or exc}")
     raise FileNotFoundError("no feed location exists: " + "; ".join(errors))
 
 
-def widest_header(spark: SparkSession, location: str) -> int:
-    """Most columns that the first line of any file can have."""
-    text = spark.read.option("pathGlobFilter", READ_OPTIONS.get("pathGlobFilter", "*")).text(location)
-    placed = text.select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line"), F.size(F.split("value", ",")).alias("width"),
-    )
-    first = placed.where("start = 0").groupBy("path").agg(F.min_by("width", "line").alias("width"))
-    return first.agg(F.max("width")).first()[0] or 1
-
-
-def read_feed_csv(spark: SparkSession, locations: Sequence[str]) -> FeedRead:
+def read_feed_csv(spark: SparkSession, locations: Sequence[str], max_columns: int = MAX_COLUMNS) -> FeedRead:
     """All-text feed rows bound by each file's own header.
 
     Returns ``feed_file`` (path relative to the location), ``line_no`` (1-based
-    among the file's data lines) and the sixteen feed columns, with whole-cell
-    null words turned into null and every other cell kept exactly.
+    among the file's data lines), ``modified_at`` (the file's time stamp) and the sixteen
+    feed columns, with whole-cell null words turned into null and every other cell kept
+    exactly. A column that a file lacks is null; columns of other names are left out.
     """
-    loc, _ = first_existing(spark, locations)
-    width = widest_header(spark, loc)
-    pos_cols = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} string" for c in pos_cols)
-    raw = spark.read.options(**READ_OPTIONS).option("header", "false").schema(schema).csv(loc)
-    root = loc.rstrip("/") + "/"
-    with_meta = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.monotonically_increasing_id().alias("_mono"),
-        *pos_cols,
-    )
-    # A file is one split, read in order, so its lines hold consecutive ids
-    # and the smallest id of a file is its header line.
-    headers = with_meta.groupBy("_path").agg(
-        F.min_by(F.struct(*pos_cols), "_mono").alias("_hdr"), F.min("_mono").alias("_hdr_mono")
-    )
-    lines = with_meta.join(headers, "_path", "inner").where(F.col("_mono") > F.col("_hdr_mono"))
-
-    def by_name(name: str):
-        out = None
-        for i in range(width):
-            branch = F.col("_hdr")[pos_cols[i]] == F.lit(name)
-            out = F.when(branch, F.col(pos_cols[i])) if out is None else out.when(
-                branch, F.col(pos_cols[i])
-            )
-        return out
-
-    rows = lines.select(
-        F.substring_index(F.col("_path"), root.split("://")[-1], -1).alias("feed_file"),
-        (F.col("_mono") - F.col("_hdr_mono")).cast("int").alias("line_no"),
-        *[tx.null_word_to_null(by_name(c)).alias(c) for c in FEED_COLUMNS],
+    loc = first_existing(spark, locations)
+    width = max_columns + 1
+    positions = [f"_c{i}" for i in range(width)]
+    raw = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{c} string" for c in positions)).csv(loc)
+    bound = bind_by_header(raw.select(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"), *positions), loc)
+    rows = bound.select(
+        "feed_file", "line_no", "modified_at", *[tx.null_word_to_null(c).alias(c) for c in FEED_COLUMNS]
     )
     observation = Observation("feed_lines_read")
     rows = rows.observe(observation, F.count(F.lit(1)).alias("lines"))
-    log.info("feed location %s: reading %d columns per line", loc, width)
-    return FeedRead(rows, loc, width, observation)
+    return FeedRead(rows, loc, len(FEED_COLUMNS), observation)
+
+
+def bind_by_header(raw: DataFrame, location: str) -> DataFrame:
+    """Name the cells of header-less rows (path, time, cells...) by their file's first row.
+
+    A file is one split and its rows arrive in order, so each header is met before the
+    lines it names: one pass, no shuffle, and whole Arrow columns are moved, not cells.
+    """
+    root = location.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, lines, places = None, 0, {}
+        for batch in batches:
+            files = pc.run_end_encode(batch.column(0))
+            start = 0
+            for name, end in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+                if name != path:
+                    header = [c[start].as_py() for c in batch.columns[2:]]
+                    if header[-1] is not None:
+                        raise ValueError(f"{name} has more than {len(header) - 1} columns")
+                    header[0] = (header[0] or "").removeprefix("\ufeff")  # byte order mark
+                    places = {c: i for i, c in reversed([*enumerate(header, 2)])}
+                    path, lines, start = name, 0, start + 1
+                n = end - start
+                if n:
+                    part = batch.slice(start, n)
+                    cells = [part.column(places[c]) if c in places else pa.nulls(n, pa.string()) for c in FEED_COLUMNS]
+                    feed_file = unquote(name).split(root, 1)[-1]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([feed_file] * n), pa.array(range(lines + 1, lines + n + 1), pa.int32()), part.column(1), *cells],
+                        names=["feed_file", "line_no", "modified_at", *FEED_COLUMNS],
+                    )
+                lines, start = lines + n, end
+
+    schema = "feed_file string, line_no int, modified_at timestamp, " + ", ".join(f"{c} string" for c in FEED_COLUMNS)
+    return raw.mapInArrow(bind, schema)
+
+
+def load_feed_csv(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Read landed files once into a shared table, and report how much was read."""
+    read = read_feed_csv(spark, locations)
+    lines = stored(read.rows, "feed-lines")
+    log.info("read %d lines with %d columns from %s", read.lines_read(), read.columns, read.location)
+    return lines
 
 
 def write_staging_csv(staging: DataFrame, path: str) -> None:

@@ -15,8 +15,8 @@ from shelfline.plans import (
     jobs,
     kpis,
     layout,
-    marts,
     matching,
+    published,
     quality,
     reviews,
     staging,
@@ -34,7 +34,7 @@ REPLAYED = {"incremental_refresh", "resume_after_stop", "read_feed_csv", "stream
 
 
 def spark_query(spark, name, d):
-    modules = [staging, core, marts, kpis, quality, feed_audit, categories, timeline, reviews,
+    modules = [published, core, kpis, quality, feed_audit, categories, timeline, reviews,
                matching]
     if name == "shared_review_product_groups":
         return matching.shared_review_product_groups(spark, d)

@@ -19,10 +19,15 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def on_staging(build):
+    return lambda spark, source_dir: build(staging_from_tables(spark, source_dir))
+
+
 @pytest.mark.parametrize(
     "query",
-    [core.dim_product, marts.mart_product_performance,
-     marts.mart_review_quality, kpis.kpi_discount_vs_rating, reviews.reviewer_activity,
+    [on_staging(core.build_dim_product), on_staging(marts.product_mart_from_staging),
+     on_staging(lambda st: marts.build_review_quality_mart(core.build_product_top_category(st), core.review_rows(st))),
+     kpis.kpi_discount_vs_rating, reviews.reviewer_activity,
      categories.category_edges],
 )
 def test_rows_never_meet_in_one_partition(spark, query):
@@ -40,7 +45,7 @@ def test_gates_and_totals_stay_in_the_jvm(spark, query):
 
 def test_fact_keys_gather_only_partition_totals(spark):
     """The one single-partition step of the fact keys sums one row per range partition."""
-    plan = plan_text(core.fact_review(spark, data_dir("sf0.001")))
+    plan = plan_text(core.build_fact_review(staging_from_tables(spark, data_dir("sf0.001"))))
     assert "EvalPython" not in plan
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) == 1
