@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from shelfline.config import apply_recommended
 from shelfline.operators.checks import GateFailure
-from shelfline.plans import categories, feed_audit, jobs, kpis, published, quality, reviews, timeline
+from shelfline.plans import categories, changes, feed_audit, jobs, kpis, published, quality, reviews, timeline
 from shelfline.plans.csv_refresh import refresh_from_csv
 from shelfline.sources import tables
 
@@ -63,13 +63,13 @@ def main(argv: list[str] | None = None) -> int:
 
     feed = tables.listing_feed(spark, args.source)
     if args.command == "refresh":
-        result = jobs.full_refresh(spark, feed, wh, run_id=args.run_id)
+        result = jobs.full_refresh(spark, changes.without_withdrawn(wh, feed), wh, run_id=args.run_id)
         for gate, check, count in result.report:
             print(f"gate {gate} {check} {count}")
         print(f"run {result.run_id}: {result.message}")
         return 0 if result.ok else 1
     if args.command == "incremental":
-        for name, count in jobs.incremental_refresh(spark, feed, wh):
+        for name, count in changes.refresh(spark, feed, wh):
             print(f"{name} {count}")
         return 0
     if args.command == "merge":

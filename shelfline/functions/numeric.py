@@ -8,54 +8,60 @@ every partitioning and equals what a decimal database returns.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Inputs are assumed to carry at most this many decimals (prices, percentages,
-# ratings and already rounded ratios all do).
-INPUT_SCALE = 6
-
-
-def as_exact(c: str | Column) -> Column:
-    """Decimal view of a measure for exact summation."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast(f"decimal(38,{INPUT_SCALE})")
+# Values count with up to 18 decimal places. From this size on, they leave a
+# decimal sum too little room, and the mean is taken over doubles.
+LARGE = 1e9
+_SUM = "decimal(38,18)"
 
 
 def _half_away_quotient(num: Column, den: Column, places: int) -> Column:
     """round(num / den, places) half away from zero, as a double.
 
-    ``num`` is an exact decimal or integer and ``den`` a non-negative count.
-    Spark's ``div`` is an exact integral division, so nothing is rounded twice:
-    q = (2 * |num| * 10^places + den) div (2 * den).
+    ``num`` is an exact decimal and ``den`` a non-negative count. The whole part is
+    an integral division; what is left over is below ``den``, so it can be scaled up
+    without losing digits: (2 * rest * 10^places + den) div (2 * den).
     """
     scale = 10**places
-    magnitude = F.abs(num) * F.lit(2 * scale) + den
-    quotient = F.call_function("div", magnitude, den * F.lit(2))
-    signed = F.when(num < 0, -quotient).otherwise(quotient)
-    return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
-
-
-def rounded_mean(total: Column, count: Column, places: int) -> Column:
-    """Exact mean ``total / count`` rounded half away from zero; null if count is 0.
-
-    ``total`` should be the sum of :func:`as_exact` values.
-    """
-    return _half_away_quotient(total, count, places)
+    count = F.nullif(den, F.lit(0)).cast("decimal(18,0)")
+    whole = F.call_function("div", F.abs(num), count)
+    rest = (F.abs(num) % count).cast("decimal(30,18)")
+    part = F.call_function("div", rest * F.lit(Decimal(2 * scale)) + count, count * F.lit(Decimal(2)))
+    magnitude = (whole * F.lit(scale) + part).cast("double") / F.lit(float(scale))
+    return F.when(num < 0, -magnitude).otherwise(magnitude)
 
 
 def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
-    """Exact ``part / whole`` of two counts, rounded half away from zero."""
+    """Exact ``part / whole`` of two counts, rounded half away from zero; null if whole is 0."""
     return _half_away_quotient(part.cast("decimal(38,0)"), whole, places)
 
 
-def mean_of(c: str | Column, places: int) -> tuple[Column, Column]:
-    """Aggregate pair (exact sum, count) for :func:`rounded_mean`."""
+def mean_parts(c: str | Column) -> dict[str, Column]:
+    """Aggregates from which :func:`rounded_mean` gives the mean of ``c``.
+
+    Parts of several groups add up to those of all their rows.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(as_exact(c)), F.count(c)
+    small = F.abs(c) < F.lit(LARGE)
+    return {
+        "total": F.sum(F.when(small, c).cast(_SUM)),
+        "rough_total": F.sum(c),
+        "large": F.count(F.when(~small, 1)),
+        "values": F.count(c),
+    }
+
+
+def rounded_mean(parts: dict[str, Column], places: int) -> Column:
+    """Mean rounded half away from zero; null without values."""
+    exact = _half_away_quotient(parts["total"], parts["values"], places)
+    rough = F.round(parts["rough_total"] / F.nullif(parts["values"], F.lit(0)), places)
+    return F.when(parts["large"] > 0, rough).otherwise(exact)
 
 
 def exact_avg(c: str | Column, places: int) -> Column:
     """Aggregate: exact mean of non-null values rounded to ``places``; null if none."""
-    total, n = mean_of(c, places)
-    return rounded_mean(total, n, places)
+    return rounded_mean(mean_parts(c), places)

@@ -4,7 +4,8 @@ Every write goes to a fresh folder; a table is *published* by appending one
 row to an append-only log that names the folder. Readers follow the newest
 entry, so a published table is always complete: a stopped or failed write
 leaves an unreferenced folder behind and never a half-written or doubled
-table. Nothing is deleted; old versions stay until an operator prunes them.
+table. Old versions stay until an operator prunes them, unless
+:meth:`Warehouse.retire_older` takes them out of use.
 
 A second append-only log records finished steps of a run, so a stopped run
 can be resumed with the same run id and skip what it already finished.
@@ -110,6 +111,29 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def published_together(self, names: list[str]) -> dict[str, str] | None:
+        """Folders of the current versions, if the same run published all these tables last."""
+        log = self.read_log(self.published_log, PUBLISHED_SCHEMA).where(F.col("table_name").isin(names))
+        newest = log.groupBy("table_name").agg(F.max_by(F.struct("path", "run_id"), "seq").alias("last")).collect()
+        one_run = len({r["last"].run_id for r in newest}) == 1
+        return {r.table_name: r["last"].path for r in newest} if one_run and len(newest) == len(names) else None
+
+    def with_folder(self, path: str) -> DataFrame:
+        """A stored version with the name of the folder that holds each row, as ``folder``."""
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return self.read_path(path).select("*", folder.alias("folder"))
+
+    def split_folders(self, path: str, rows: DataFrame) -> tuple[str, str]:
+        """The folders of a stored version without any of ``rows``, and those with some.
+
+        ``rows`` are taken from :meth:`with_folder`.
+        """
+        names = {r.folder for r in rows.select("folder").distinct().collect()}
+        sides: tuple[list[str], list[str]] = [], []
+        for folder in path.split(","):
+            sides[folder.rstrip("/").rsplit("/", 1)[-1] in names].append(folder)
+        return ",".join(sides[0]), ",".join(sides[1])
+
     def write_checked(
         self,
         df: DataFrame,

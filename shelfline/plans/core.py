@@ -135,28 +135,36 @@ def review_rows(staging: DataFrame) -> DataFrame:
     return _unpack(_review_lists(staging))
 
 
-def build_fact_review(staging: DataFrame) -> DataFrame:
+def _present(ids: F.Column) -> F.Column:
+    return F.size(F.filter(ids, lambda y: y.isNotNull()))
+
+
+def reviews_per_line(staging: DataFrame) -> DataFrame:
+    """(source_row_id, reviews) of every line that has reviews."""
+    counted = _review_lists(staging).select("source_row_id", _present(F.col("review_id")).cast("long").alias("reviews"))
+    return counted.where(F.col("reviews") > 0)
+
+
+def build_fact_review(staging: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """One row per non-blank review id, keyed 1..N by (source_row_id, review_ordinal).
 
     Each line's first key is the number of reviews on earlier lines, computed
     on a narrow (line id, review count) table; lines then meet their offset in
     one join, and a review's key is that offset plus its rank among the
     line's non-blank review ids. The wide review rows are never range-shuffled.
+
+    If ``staging`` holds only some of all lines, ``starts`` (source_row_id, start)
+    tells how many reviews come before each of them.
     """
-    listed = _review_lists(staging)
+    if starts is None:
+        starts = prefix_offsets(reviews_per_line(staging), "source_row_id", "reviews", "start")
     ids = F.col("review_id")
-    ranks = F.transform(
-        ids, lambda x, i: F.when(x.isNotNull(), F.size(F.filter(F.slice(ids, 1, i + 1), lambda y: y.isNotNull())))
-    )
-    counted = listed.withColumn("_ranks", ranks).withColumn(
-        "_reviews", F.size(F.filter(ids, lambda y: y.isNotNull()))
-    )
-    offsets = prefix_offsets(counted.where(F.col("_reviews") > 0), "source_row_id", "_reviews", "_start")
-    placed = counted.join(offsets, "source_row_id", "inner")
-    unpacked = _unpack(placed, "_start", "_ranks")
+    ranks = F.transform(ids, lambda x, i: F.when(x.isNotNull(), _present(F.slice(ids, 1, i + 1))))
+    placed = _review_lists(staging).withColumn("_ranks", ranks).join(starts, "source_row_id", "inner")
+    unpacked = _unpack(placed, "start", "_ranks")
     keyed = unpacked.withColumn(
         "review_sk",
-        F.col("_start") + F.try_element_at("_ranks", F.col("review_ordinal")).cast("long"),
+        F.col("start") + F.try_element_at("_ranks", F.col("review_ordinal")).cast("long"),
     )
     return keyed.select(*FACT_REVIEW_COLUMNS)
 

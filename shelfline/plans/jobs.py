@@ -275,38 +275,6 @@ def merge_dim_product(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> Da
     return wh.read_path(path)
 
 
-def incremental_refresh(spark: SparkSession, feed: DataFrame, wh: Warehouse) -> list[tuple[str, int]]:
-    """Take the files not yet in staging, append their staged lines, and bring
-    the core tables and marts up to date.
-
-    Files already staged are recognised from the published staging itself,
-    so a run that stopped before publishing takes its files again and a run
-    that published never takes them twice. Core tables and marts are rebuilt
-    from staging (never from the files), which keeps dense ids and rounded
-    means equal to a full rebuild.
-    """
-    run_id = new_run_id()
-    current = wh.current("stage_listing_feed")
-    deltas = current[0].split(",") if current else []
-    if deltas:
-        taken = wh.read_path(current[0]).select("feed_file").distinct()
-        new_lines = feed.join(taken, "feed_file", "left_anti")
-    else:
-        new_lines = feed
-    delta = wh.write(stage_listing_lines(new_lines), "stage_listing_feed", run_id)
-    staging_path = ",".join(deltas + [delta])
-    staging = wh.read_path(staging_path)
-    core_paths = write_core(wh, staging, run_id)
-    mart_paths = write_marts(wh, core_paths, run_id)
-    wh.publish_all({"stage_listing_feed": staging_path, **core_paths, **mart_paths}, run_id)
-    wh.read_path(delta).select("feed_file").distinct().withColumn("run_id", F.lit(run_id)).write.mode(
-        "append"
-    ).parquet(f"{wh.root}/_taken_files")
-    return [("stage_listing_feed", staging.count())] + table_counts(
-        wh, {**core_paths, **mart_paths}
-    )
-
-
 # Queries over the landed tables ------------------------------------------------
 
 

@@ -43,8 +43,12 @@ def reviews_per_product(fact: DataFrame) -> DataFrame:
 
 def build_product_mart(dim_product: DataFrame, fact: DataFrame) -> DataFrame:
     """Every product with its review count and text coverage (4 places; 0 without reviews)."""
-    per = reviews_per_product(fact)
-    joined = dim_product.join(per, "product_id", "left")
+    return product_mart(dim_product, reviews_per_product(fact))
+
+
+def product_mart(dim_product: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The product mart from the counts that :func:`reviews_per_product` gives."""
+    joined = dim_product.join(reviews, "product_id", "left")
     n = F.coalesce(F.col("review_count"), F.lit(0)).cast("long")
     ratio = F.coalesce(rounded_ratio(F.col("text_count"), n, 4), F.lit(0.0))
     return joined.select(

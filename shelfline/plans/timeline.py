@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.numeric import as_exact, exact_avg, rounded_mean
+from shelfline.functions.numeric import exact_avg, mean_parts, rounded_mean
 from shelfline.operators.keys import best_row_per_key, highest_first_nulls_last
 from shelfline.plans import core, marts
 from shelfline.plans.staging import stage_listing_lines, staging_from_tables
@@ -47,10 +47,9 @@ def build_daily_discounts(lines: DataFrame) -> DataFrame:
 
 
 def build_rolling_discounts(lines: DataFrame, days: int = 7) -> DataFrame:
+    parts = mean_parts("discount_percentage")
     daily = lines.groupBy("top_category", "feed_date").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(as_exact("discount_percentage")).alias("_sum"),
-        F.count("discount_percentage").alias("_n"),
+        F.count(F.lit(1)).alias("_lines"), *[part.alias(name) for name, part in parts.items()]
     )
     day = F.unix_date(F.col("feed_date"))
     w = Window.partitionBy("top_category").orderBy(day).rangeBetween(-(days - 1), 0)
@@ -58,7 +57,7 @@ def build_rolling_discounts(lines: DataFrame, days: int = 7) -> DataFrame:
         "top_category",
         "feed_date",
         F.sum("_lines").over(w).cast("long").alias("window_lines"),
-        rounded_mean(F.sum("_sum").over(w), F.sum("_n").over(w), 2).alias("avg_discount_pct_7d"),
+        rounded_mean({name: F.sum(name).over(w) for name in parts}, 2).alias("avg_discount_pct_7d"),
     )
 
 

@@ -54,26 +54,6 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, scratch_dir, stop):
         assert _rows(wh.table(name), cols) == _rows(clean.table(name), cols)
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, scratch_dir):
-    rows = edge_rows()
-    # Split the nine lines over three files that land one after another.
-    for r in rows:
-        r["feed_file"] = f"inbound/feed_date=2026-01-0{1 + (r['source_row_id'] - 1) % 3}/f.csv"
-    feed = edge_feed(spark, rows)
-    wh = Warehouse(spark, os.path.join(scratch_dir, "inc"))
-    for day in ["01", "02", "03"]:
-        counts = jobs.incremental_refresh(spark, feed.where(f"feed_file <= 'inbound/feed_date=2026-01-{day}/f.csv'"), wh)
-    again = jobs.incremental_refresh(spark, feed, wh)
-    assert dict(again) == dict(counts)
-    full = Warehouse(spark, os.path.join(scratch_dir, "full"))
-    jobs.full_refresh(spark, feed, full)
-    for name in ["dim_product", "dim_category", "bridge_product_category", "fact_review",
-                 "mart_product_performance", "mart_category_performance", "mart_review_quality"]:
-        cols = full.table(name).columns
-        assert _rows(wh.table(name).select(*cols), cols) == _rows(full.table(name), cols), name
-    assert dict(counts)["stage_listing_feed"] == 9
-
-
 def test_merge_dim_product_is_idempotent(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "merge"))
     rows = edge_rows()
