@@ -39,6 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # Paths -------------------------------------------------------------------
 
@@ -52,7 +53,9 @@ class Warehouse:
 
     def new_location(self, name: str, run_id: str) -> str:
         """A folder no earlier write has used."""
-        return f"{self.root}/tables/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/tables/{name}/{run_id}-{uuid.uuid4().hex[:8]}"
+        self._written.add(path)
+        return path
 
     # Logs --------------------------------------------------------------------
 
@@ -152,6 +155,21 @@ class Warehouse:
                 ck.enforce(ck.union_reports(reports), f"{name} constraints")
         return path
 
+    def retire_older(self, names: list[str]) -> list[str]:
+        """Delete the folders that only older versions of these tables use.
+
+        Only folders written through this object are deleted. The others are returned, so
+        that whoever owns the storage can remove them.
+        """
+        log = self.read_log(self.published_log, PUBLISHED_SCHEMA).where(F.col("table_name").isin(names))
+        ever = {folder for r in log.select("path").distinct().collect() for folder in r.path.split(",")}
+        used = {folder for name in names if (found := self.current(name)) for folder in found[0].split(",")}
+        older = sorted(ever - used)
+        for folder in set(older) & self._written:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return [folder for folder in older if folder not in self._written]
+
     # Run steps ----------------------------------------------------------------
 
     def finished_steps(self, run_id: str) -> dict[str, dict]:

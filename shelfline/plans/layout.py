@@ -2,8 +2,9 @@
 
 The fact is stored bucketed by ``product_id`` into a fixed number of buckets
 and sorted by ``review_id`` inside each bucket. Spark then joins or groups
-the stored fact on ``product_id`` without a shuffle, and a lookup by
-``review_id`` reads few row groups thanks to the sorted Parquet statistics.
+the stored fact on ``product_id`` without a shuffle. A lookup by ``review_id``
+reads few row groups: sorted statistics rule out most of them, and Bloom filters
+those whose range covers the id but which do not hold it, as in every other bucket.
 Pick the bucket count so that one bucket file stays near a few hundred MB.
 """
 
@@ -20,6 +21,8 @@ from shelfline.schemas import FACT_REVIEW_COLUMNS
 
 DEFAULT_BUCKETS = 64
 KEYED_TABLE = "fact_review_keyed"
+# Parquet picks a filter's size by the number of ids that it meets.
+BLOOM_OPTIONS = {"parquet.bloom.filter.enabled#review_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def write_keyed_fact(
@@ -35,6 +38,7 @@ def write_keyed_fact(
     (
         fact.repartitionByRange(bucket, "review_id").write.bucketBy(buckets, "product_id")
         .sortBy("review_id")
+        .options(**BLOOM_OPTIONS)
         .option("path", path)
         .mode("overwrite")
         .format("parquet")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
 from shelfline.operators.graph import co_occurring_pairs, connected_components
-from shelfline.operators.similarity import similar_pairs
+from shelfline.operators.set_join import distinct_sets, set_id, similar_rows, similar_sets
+from shelfline.operators.shared_tables import stored
 from shelfline.plans import core
-from shelfline.plans.staging import staging_from_tables
+from shelfline.plans.staging import stage_listing_lines, staging_from_tables
+from shelfline.sources import tables
 
 NAME_THRESHOLD = 0.8
 TEXT_THRESHOLD = 0.8
@@ -25,9 +27,34 @@ def name_token_sets(dim_product: DataFrame) -> DataFrame:
 
 
 def build_near_duplicate_names(dim_product: DataFrame, threshold: float = NAME_THRESHOLD) -> DataFrame:
-    return similar_pairs(
-        name_token_sets(dim_product), "product_id", "tokens", threshold,
-        left="product_a", right="product_b",
+    return similar_rows(name_token_sets(dim_product), "product_id", "tokens", threshold, "product_a", "product_b")
+
+
+def build_partner_matches(
+    offers: DataFrame, catalogue: DataFrame, threshold: float = NAME_THRESHOLD
+) -> DataFrame:
+    """The catalogue product with the most similar name for each offer of another shop.
+
+    Both sides are product dimensions. Offers without a similar product are left out, and
+    of equally similar products the smallest id counts. Products with the same words in
+    their names are compared as one, so a name that many share costs no more than another.
+    """
+    offers, catalogue = (
+        stored(side.select("product_id", "product_name", "discounted_price"), "named-products") for side in (offers, catalogue)
+    )
+    named = name_token_sets(catalogue).join(catalogue.select("product_id", "discounted_price"), "product_id")
+    known = named.groupBy(set_id("tokens").alias("right_set")).agg(
+        F.min("product_id").alias("product_id"), F.min_by("discounted_price", "product_id").alias("price")
+    )
+    offered = name_token_sets(offers)
+    similar = similar_sets(distinct_sets(offered, "tokens"), distinct_sets(named, "tokens"), threshold)
+    best = similar.join(known, "right_set").groupBy("left_set").agg(
+        F.min_by(F.struct("product_id", "similarity", "price"), F.struct(-F.col("similarity"), "product_id")).alias("best")
+    )
+    linked = offered.select("product_id", set_id("tokens").alias("left_set")).join(best, "left_set")
+    return linked.join(offers.select("product_id", "discounted_price"), "product_id").select(
+        F.col("product_id").alias("partner_product_id"), "best.product_id", "best.similarity",
+        (F.col("discounted_price") - F.col("best.price")).alias("price_gap"),
     )
 
 
@@ -46,10 +73,7 @@ def review_shingle_sets(review_rows: DataFrame) -> DataFrame:
 
 
 def build_near_duplicate_reviews(review_rows: DataFrame, threshold: float = TEXT_THRESHOLD) -> DataFrame:
-    return similar_pairs(
-        review_shingle_sets(review_rows), "review_id", "shingles", threshold,
-        left="review_a", right="review_b",
-    )
+    return similar_rows(review_shingle_sets(review_rows), "review_id", "shingles", threshold, "review_a", "review_b")
 
 
 def build_shared_review_groups(review_rows: DataFrame) -> DataFrame:
@@ -85,6 +109,11 @@ def near_duplicate_product_names(spark: SparkSession, source_dir: str) -> DataFr
     return build_near_duplicate_names(core.build_dim_product(staging_from_tables(spark, source_dir)))
 
 
+def match_partner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    offers = core.build_dim_product(stage_listing_lines(tables.partner_feed(spark, source_dir)))
+    return build_partner_matches(offers, core.build_dim_product(staging_from_tables(spark, source_dir)))
+
+
 def near_duplicate_review_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_near_duplicate_reviews(core.review_rows(staging_from_tables(spark, source_dir)))
 

@@ -3,7 +3,7 @@
 Reviewer-level results are plain partial aggregations; reports that need a
 reviewer's categories first reduce the fact to distinct (reviewer, product)
 pairs, so a reviewer who wrote millions of rows costs one row per product.
-Approximate reports use Spark's sketches (HyperLogLog++ and the Greenwald-
+Approximate reports use Spark's sketches (HyperLogLog and the Greenwald-
 Khanna quantile summary), which merge map-side like any other aggregate.
 """
 
@@ -18,9 +18,9 @@ from shelfline.plans.categories import products_with_measures
 from shelfline.plans.marts import has_text
 from shelfline.plans.staging import staging_from_tables
 
-# Relative standard deviation of the HyperLogLog++ sketch: 4 standard
-# deviations stay within a 2% error.
-DISTINCT_RSD = 0.005
+# The logarithm of a sketch's size. With 2^16 places a merged estimate has a standard
+# deviation of 1.04 / 256 = 0.4%, so an error of 2% is five standard deviations away.
+SKETCH_SIZE = 16
 # Rank accuracy of the quantile summary: 1 / 10000 of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -99,15 +99,23 @@ def build_frequent_reviewers(fact: DataFrame, share: float = 0.001) -> DataFrame
     )
 
 
-def build_approx_reviewers(fact: DataFrame, product_top_category: DataFrame) -> DataFrame:
-    pairs = fact.where(F.col("user_id").isNotNull()).select("product_id", "user_id").distinct()
-    est = pairs.join(product_top_category, "product_id", "inner").groupBy("top_category").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_est")
-    )
-    tops = product_top_category.select("top_category").distinct()
-    return tops.join(est, "top_category", "left").select(
-        "top_category", F.coalesce("_est", F.lit(0)).cast("double").alias("approx_reviewers")
+def reviewer_sketches(fact: DataFrame) -> DataFrame:
+    """(product_id, reviewers): a mergeable sketch of each product's reviewers.
+
+    Sketches of products with few reviewers are small. They can be stored and merged for
+    any group of products, without going back to the reviews.
+    """
+    users = fact.where(F.col("user_id").isNotNull())
+    return users.groupBy("product_id").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("reviewers"))
+
+
+def build_approx_reviewers(sketches: DataFrame, product_top_category: DataFrame) -> DataFrame:
+    """Estimated distinct reviewers of each top category, 0 for one without reviews."""
+    merged = product_top_category.join(sketches, "product_id", "left").groupBy("top_category").agg(
+        F.hll_union_agg("reviewers").alias("reviewers")
     )
+    estimate = F.coalesce(F.hll_sketch_estimate("reviewers"), F.lit(0))
+    return merged.select("top_category", estimate.cast("double").alias("approx_reviewers"))
 
 
 def build_rating_quantiles(per_product: DataFrame) -> DataFrame:
@@ -164,7 +172,7 @@ def frequent_reviewers_approx(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_distinct_reviewers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     st = staging_from_tables(spark, source_dir)
-    return build_approx_reviewers(core.review_rows(st), core.build_product_top_category(st))
+    return build_approx_reviewers(reviewer_sketches(core.review_rows(st)), core.build_product_top_category(st))
 
 
 def approx_rating_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -80,6 +80,40 @@ def build_price_history(staging: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def build_price_index(history: DataFrame, product_top_category: DataFrame) -> DataFrame:
+    """A chained price index of each top category, 100 on its first date.
+
+    Each date is compared with the category's previous one, by the geometric mean of the
+    price changes of products that have a price on both. Products that come and go
+    therefore do not move the index. ``history`` is that of :func:`build_price_history`;
+    rows without a finite price above 0 are left out.
+    """
+    price = F.col("discounted_price")
+    priced = history.where((price > 0) & (price < float("inf"))).select("product_id", "feed_date", F.ln(price).alias("log"))
+    listed = priced.join(product_top_category.select("product_id", "top_category"), "product_id")
+    # One row per product and date, so even a product on half of all lines is a short window.
+    of_product = Window.partitionBy("top_category", "product_id").orderBy("feed_date")
+    listed = listed.select(
+        "top_category", "feed_date",
+        F.lag("feed_date").over(of_product).alias("since"),
+        (F.col("log") - F.lag("log").over(of_product)).alias("change"),
+    )
+    # A category has few dates, and its changes are added up by the date they count from.
+    sums = listed.groupBy("top_category", "feed_date", "since").agg(
+        F.count("change").alias("products"), F.sum("change").alias("change")
+    )
+    dates = Window.partitionBy("top_category").orderBy("feed_date")
+    daily = sums.select("top_category", "feed_date").distinct()
+    daily = daily.withColumn("since", F.lag("feed_date").over(dates))
+    matched = daily.join(sums, ["top_category", "feed_date", "since"], "left")
+    steps = F.coalesce(F.col("change") / F.col("products"), F.lit(0.0))
+    return matched.select(
+        "top_category", "feed_date",
+        F.coalesce("products", F.lit(0)).cast("long").alias("matched_products"),
+        (F.exp(F.sum(steps).over(dates)) * 100).alias("price_index"),
+    )
+
+
 def build_category_mart_as_of(feed: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The category mart computed from the lines landed at or before ``as_of``."""
     staging = stage_listing_lines(feed.where(F.col("landed_at") <= F.lit(as_of)))
@@ -109,5 +143,11 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def category_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    staging = staging_from_tables(spark, source_dir)
+    history = build_price_history(staging, tables.feed_manifest(spark, source_dir))
+    return build_price_index(history, core.build_product_top_category(staging))
+
+
 def category_mart_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_category_mart_as_of(tables.listing_feed(spark, source_dir))

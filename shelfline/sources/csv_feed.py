@@ -88,6 +88,25 @@ def first_existing(spark: SparkSession, locations: Sequence[str]) -> str:
     raise FileNotFoundError("no feed location exists: " + "; ".join(errors))
 
 
+def _positions(max_columns: int) -> list[str]:
+    """Names of the cells of a row; one more than allowed, to notice a header that is too wide."""
+    return [f"_c{i}" for i in range(max_columns + 1)]
+
+
+def feed_rows(cells: DataFrame, location: str) -> DataFrame:
+    """Feed rows from header-less cells, read as a table or as a stream of whole files.
+
+    See :func:`read_feed_csv` for the columns.
+    """
+    positions = [c for c in cells.columns if c.startswith("_c")]
+    bound = bind_by_header(
+        cells.select(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"), *positions), location
+    )
+    return bound.select(
+        "feed_file", "line_no", "modified_at", *[tx.null_word_to_null(c).alias(c) for c in FEED_COLUMNS]
+    )
+
+
 def read_feed_csv(spark: SparkSession, locations: Sequence[str], max_columns: int = MAX_COLUMNS) -> FeedRead:
     """All-text feed rows bound by each file's own header.
 
@@ -97,18 +116,25 @@ def read_feed_csv(spark: SparkSession, locations: Sequence[str], max_columns: in
     exactly. A column that a file lacks is null; columns of other names are left out.
     """
     loc = first_existing(spark, locations)
-    width = max_columns + 1
-    positions = [f"_c{i}" for i in range(width)]
-    raw = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{c} string" for c in positions)).csv(loc)
-    bound = bind_by_header(raw.select(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"), *positions), loc)
-    rows = bound.select(
-        "feed_file", "line_no", "modified_at", *[tx.null_word_to_null(c).alias(c) for c in FEED_COLUMNS]
-    )
+    schema = ", ".join(f"{c} string" for c in _positions(max_columns))
+    rows = feed_rows(spark.read.options(**READ_OPTIONS).schema(schema).csv(loc), loc)
     observation = Observation("feed_lines_read")
     rows = rows.observe(observation, F.count(F.lit(1)).alias("lines"))
     return FeedRead(rows, loc, len(FEED_COLUMNS), observation)
 
 
+def stream_feed_csv(
+    spark: SparkSession, location: str, files_per_batch: int, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """The rows of :func:`read_feed_csv` as a stream of files, oldest first.
+
+    A file is taken whenever it lands, whatever its time stamp.
+    """
+    schema = ", ".join(f"{c} string" for c in _positions(max_columns))
+    reader = spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return feed_rows(reader.schema(schema).csv(location), location)
+
+
 def bind_by_header(raw: DataFrame, location: str) -> DataFrame:
     """Name the cells of header-less rows (path, time, cells...) by their file's first row.
 

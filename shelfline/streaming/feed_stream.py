@@ -30,7 +30,8 @@ from shelfline.functions import text as tx
 from shelfline.functions.time import feed_date_from_path, utc_date
 from shelfline.plans import core
 from shelfline.plans.staging import stage_listing_lines
-from shelfline.schemas import RAW_FEED_SCHEMA
+from shelfline.schemas import RAW_FEED_SCHEMA, STAGING_COLUMNS
+from shelfline.sources import csv_feed
 
 BATCH_COL = "_batch_id"
 
@@ -82,6 +83,20 @@ def start_staging_stream(spark: SparkSession, landing_glob: str, sink: str, chec
     return _start(staged, checkpoint, "append", path=sink, available_now=available_now)
 
 
+def start_csv_staging_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                             available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
+    """Stage every line of landed CSV files and append it to the staging folder exactly once.
+
+    A line is known by its ``feed_file`` and ``line_no``, which do not depend on the order
+    in which files land.
+    """
+    lines = csv_feed.stream_feed_csv(spark, landing, files_per_batch)
+    numbered = lines.withColumnsRenamed({"line_no": "source_row_id", "modified_at": "landed_at"})
+    staged = stage_listing_lines(numbered).withColumn("line_no", F.col("source_row_id").cast("int"))
+    columns = ["feed_file", "line_no", *[c for c in STAGING_COLUMNS if c not in ("source_row_id", "feed_file", "landed_at")]]
+    return _start(staged.select(*columns), checkpoint, "append", path=sink, available_now=available_now)
+
+
 def review_items_per_line(staged: DataFrame) -> DataFrame:
     """(product_id, reviews) per line with a product: its non-blank review ids."""
     items = F.transform(tx.split_items("review_id", core.LIST_SEP), lambda x: F.nullif(F.trim(x), F.lit("")))

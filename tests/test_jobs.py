@@ -6,6 +6,7 @@ import os
 
 import pytest
 from edge_feed import edge_feed, edge_rows
+from pyspark.sql import functions as F
 
 from shelfline.operators.store import Warehouse, new_run_id
 from shelfline.plans import jobs
@@ -96,3 +97,12 @@ def test_keyed_layout_groups_without_shuffle(spark, scratch_dir):
     with contextlib.redirect_stdout(buf):
         stored.groupBy("product_id").count().explain()
     assert "Exchange" not in buf.getvalue()
+
+    def rows_read(review_id):
+        found = stored.where(F.col("review_id") == review_id)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read("r3") > 0
+    assert rows_read("r33") == 0  # between r1 and r9, but in no file

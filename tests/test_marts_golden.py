@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 from edge_feed import edge_feed
+from pyspark.sql import functions as F
 
-from shelfline.plans import core, kpis, marts
+from shelfline.plans import core, kpis, marts, reviews, timeline
 from shelfline.plans.staging import stage_listing_lines
 
 
@@ -53,3 +54,36 @@ def test_product_top_category_matches_bridge(spark):
         .selectExpr("product_id", "category_name as top_category").distinct()
     )
     assert sorted(map(tuple, via_bridge.collect())) == sorted(map(tuple, ptc.collect()))
+
+
+def test_price_index_follows_matched_products(spark):
+    # a is priced on all dates; b leaves, c comes later, and d has no usable price.
+    history = spark.createDataFrame(
+        [("a", "2026-01-01", 10.0), ("b", "2026-01-01", 5.0), ("a", "2026-01-04", 20.0), ("b", "2026-01-04", 10 / 4),
+         ("a", "2026-01-05", 40.0), ("c", "2026-01-05", 1.0), ("c", "2026-01-07", 3.0), ("b", "2026-01-09", 9.0),
+         ("d", "2026-01-02", 0.0), ("d", "2026-01-03", None), ("d", "2026-01-04", float("inf"))],
+        "product_id string, feed_date string, discounted_price double",
+    ).withColumn("feed_date", F.to_date("feed_date"))
+    tops = spark.createDataFrame([(p, "T") for p in "abcd"] + [("c", "U")], "product_id string, top_category string")
+
+    def index(prices):
+        found = timeline.build_price_index(prices, tops).orderBy("top_category", "feed_date").collect()
+        return [(r.top_category, r.feed_date.day, r.matched_products, round(r.price_index, 9)) for r in found]
+
+    # In T: doubled and halved, a doubled again, c tripled, then nothing to compare.
+    expected = [("T", 1, 0, 100.0), ("T", 4, 2, 100.0), ("T", 5, 1, 200.0), ("T", 7, 1, 600.0), ("T", 9, 0, 600.0),
+                ("U", 5, 0, 100.0), ("U", 7, 1, 300.0)]
+    assert index(history) == expected
+    assert index(history.withColumn("discounted_price", F.col("discounted_price") * 7)) == expected
+
+
+def test_merged_sketches_estimate_distinct_reviewers(spark):
+    # Half of all reviewers of a also reviewed b; each wrote twice.
+    one = spark.range(0, 40_000).selectExpr("'a' AS product_id", "concat('u', id DIV 2) AS user_id")
+    two = spark.range(20_000, 60_000).selectExpr("'b' AS product_id", "concat('u', id DIV 2) AS user_id")
+    none = spark.createDataFrame([("c", None)], "product_id string, user_id string")
+    tops = spark.createDataFrame(
+        [("a", "both"), ("b", "both"), ("a", "one"), ("c", "none"), ("x", "none")], "product_id string, top_category string"
+    )
+    got = dict(map(tuple, reviews.build_approx_reviewers(reviews.reviewer_sketches(one.union(two).union(none)), tops).collect()))
+    assert abs(got["both"] - 30_000) < 600 and abs(got["one"] - 20_000) < 400 and got["none"] == 0

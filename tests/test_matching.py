@@ -4,7 +4,8 @@ import itertools
 import random
 
 from shelfline.operators.graph import co_occurring_pairs, connected_components
-from shelfline.operators.similarity import brute_force_pairs, similar_pairs
+from shelfline.operators.set_join import similar_rows
+from shelfline.plans.matching import build_partner_matches
 
 
 def _random_sets(n: int, seed: int = 3):
@@ -24,16 +25,35 @@ def _random_sets(n: int, seed: int = 3):
     return rows
 
 
-def test_lsh_pairs_match_brute_force(spark):
-    df = spark.createDataFrame(_random_sets(240), "id string, items array<string>")
-    exact = {(r.a, r.b): r.similarity for r in brute_force_pairs(df, "id", "items", 0.8).collect()}
-    got = {(r.a, r.b): r.similarity for r in similar_pairs(df, "id", "items", 0.8).collect()}
-    assert all(s >= 0.8 for s in got.values())
-    assert all(got[k] == exact[k] for k in got)
-    high = [k for k, s in exact.items() if s >= 0.9]
-    assert high and all(k in got for k in high)
-    mid = [k for k, s in exact.items() if 0.8 <= s < 0.9]
-    assert sum(k in got for k in mid) >= 0.9 * len(mid)
+def _similarity(a, b):
+    return len(set(a) & set(b)) / len(set(a) | set(b))
+
+
+def test_similar_rows_match_brute_force(spark):
+    # Some sets are equal, one is empty, and every set has a word in common.
+    rows = [(i, [*items, "everywhere"]) for i, items in _random_sets(240)]
+    rows += [(f"copy{i}", rows[0][1][::-1] * 2) for i in range(3)] + [("empty", []), ("null", None)]
+    df = spark.createDataFrame(rows, "id string, items array<string>")
+    got = {(r.a, r.b): r.similarity for r in similar_rows(df, "id", "items", 0.8, "a", "b").collect()}
+    full = [(i, s) for i, s in rows if s]
+    pairs = {tuple(sorted((a[0], b[0]))): _similarity(a[1], b[1]) for a, b in itertools.combinations(full, 2)}
+    assert got == {k: v for k, v in pairs.items() if v >= 0.8} and len(got) > 50
+
+
+def test_offers_take_the_most_similar_product(spark):
+    columns = "product_id string, product_name string, discounted_price double"
+    catalogue = [
+        ("p2", "Red USB cable 2m strong", 5.0), ("p1", "strong red usb-cable 2M!", 4.0), ("p3", "Red USB cable 2m", 3.0),
+        ("p4", "lamp", None), ("p5", None, 1.0), ("p6", "!!", 1.0),
+    ]
+    offers = [
+        ("o1", "CABLE usb red, strong 2m", 6.0), ("o2", "red usb cable 2m", None), ("o3", "Lamp lamp", 2.0),
+        ("o4", "blue usb cable 2m", 1.0), ("o5", None, 1.0), ("o6", "??", 1.0), ("o7", "red usb cable 2m new", 7.5),
+    ]
+    got = build_partner_matches(spark.createDataFrame(offers, columns), spark.createDataFrame(catalogue, columns))
+    assert sorted(map(tuple, got.collect())) == [
+        ("o1", "p1", 1.0, 2.0), ("o2", "p3", 1.0, None), ("o3", "p4", 1.0, None), ("o7", "p3", 0.8, 4.5),
+    ]
 
 
 def _components_brute(edges):

@@ -64,6 +64,12 @@ def test_exact_rounding_half_away_from_zero(spark):
     assert tie.collect()[0].m == 4.13
     neg = spark.createDataFrame([(-1.005,)], "x double").agg(exact_avg("x", 2).alias("m"))
     assert neg.collect()[0].m == -1.01
+    odd = spark.createDataFrame(
+        [("tiny", 0.0049999996), ("huge", 1e33), ("huge", 3e33), ("mixed", 1e12), ("mixed", 1.0), ("least", 1e-300),
+         ("endless", float("inf")), ("big", 123456789.125), ("none", None)], "k string, x double")
+    means = dict(map(tuple, odd.groupBy("k").agg(exact_avg("x", 2)).collect()))
+    assert means == {"tiny": 0.0, "huge": 2e33, "mixed": 500000000000.5, "least": 0.0, "endless": float("inf"),
+                     "big": 123456789.13, "none": None}
     ratio = spark.range(1).select(rounded_ratio(F.lit(1), F.lit(201), 2).alias("r"))
     assert ratio.collect()[0].r == 0.0
 

@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from edge_feed import edge_feed, edge_rows
+from edge_feed import EDGE_CSV, edge_feed, edge_rows
 from pyspark.sql import functions as F
 
 from shelfline.plans import core, kpis, marts
@@ -75,3 +75,26 @@ def test_daily_volume_stream_counts_late_lines(spark, scratch_dir):
     _run_two_parts(feed, scratch_dir, lambda g, ck: fs.start_daily_volume_stream(spark, g, log, ck))
     got = {r.feed_date.day: (r.files, r.lines, r.late_lines) for r in fs.read_daily_volume(spark, log).collect()}
     assert got == {1: (1, 3, 0), 2: (1, 3, 0), 3: (1, 3, 3)}
+
+
+def test_csv_stream_binds_each_file_by_its_header(spark, scratch_dir):
+    landing, sink, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "staging", "checkpoint"))
+    header, *lines = EDGE_CSV.splitlines()
+    os.makedirs(f"{landing}/day=1/late")
+    with open(f"{landing}/day=1/a.csv", "w") as f:
+        f.write("\n".join([header, *lines[:5]]) + "\n")
+    fs.start_csv_staging_stream(spark, landing, sink, checkpoint).awaitTermination()
+    fs.start_csv_staging_stream(spark, landing, sink, checkpoint).awaitTermination()
+    with open(f"{landing}/day=1/late/b.csv", "w") as f:  # other columns, a line break in quotes, an old time stamp
+        f.write('rating,product_id\n4,"B\n1"\n5,B2\n')
+    os.utime(f"{landing}/day=1/late/b.csv", (1, 1))
+    with open(f"{landing}/day=1/c.csv", "w") as f:
+        f.write("\n".join([header, *lines[5:]]) + "\n")
+    fs.start_csv_staging_stream(spark, landing, sink, checkpoint, files_per_batch=1).awaitTermination()
+    got = spark.read.parquet(sink)
+    assert got.columns[:3] == ["feed_file", "line_no", "product_id"] and len(got.columns) == 19
+    late = got.where("feed_file = 'day=1/late/b.csv'").orderBy("line_no").select("line_no", "product_id", "rating", "category")
+    assert [tuple(r) for r in late.collect()] == [(1, "B\n1", 4.0, None), (2, "B2", 5.0, None)]
+    batch = stage_listing_lines(edge_feed(spark)).drop("source_row_id", "feed_file", "landed_at")
+    same = got.where("feed_file != 'day=1/late/b.csv'").select(*batch.columns)
+    assert sorted(map(repr, same.collect())) == sorted(map(repr, batch.collect()))
