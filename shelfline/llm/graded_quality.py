@@ -86,7 +86,8 @@ def graded_documents(docs: DataFrame, ratings: DataFrame, n_grades: int) -> Data
     """(doc_id, expected_grade, p_wanted, kept) for every document.
 
     ``ratings`` holds (doc_id, grade) with grades from 0 to ``n_grades - 1``; rows
-    without a grade are left out.
+    without a grade are left out. Without any ratings all documents get the same grade
+    and are kept.
     """
     data, marks = labelled_sample(docs, ratings.select("doc_id", "grade"))
     weights, cuts = fit_grades(data, np.array(marks, int).reshape(-1), n_grades)

@@ -20,12 +20,25 @@ from pyspark.sql import functions as F
 from shelfline.sources.tables import read_table
 
 _MARK = "\x01"
+#: Stands for a mark in a text; no pattern has it.
+_NO_MATCH = "\x02"
 _CONTEXT = 40
 MIN_SCORE = 0.7
 
 #: The value of each part of an IP address is at most 255, whatever zeros lead it.
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+#: Characters of a bank account number by country, with country code and check digits.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBANS = "|".join(
+    f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -65,7 +78,7 @@ BASE_KINDS = (
 MORE_KINDS = (
     Kind(
         "iban", "[A-Z][A-Z][0-9][0-9]",
-        "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        f"(?<![A-Za-z0-9])(?:{_IBANS})(?![A-Za-z0-9])",
         # First four characters last, letters as 10 to 35: the number leaves 1 when divided by 97.
         "aggregate(split(concat(substring(translate(value, ' ', ''), 5), left(value, 4)), ''), 0L,"
         " (n, c) -> if(c between 'A' and 'Z', (n * 100 + ascii(c) - 55) % 97,"
@@ -114,24 +127,31 @@ def spans_of(text: str, kind: Kind) -> Column:
     return F.expr(f"""
         case when {text} rlike r'{kind.needs}' and {text} rlike r'{kind.pattern}' then
           transform(
-            array(split(regexp_replace(translate({text}, '{_MARK}', ' '), r'{kind.pattern}', '{_MARK}$0{_MARK}'),
+            array(split(regexp_replace(translate({text}, '{_MARK}', '{_NO_MATCH}'), r'{kind.pattern}', '{_MARK}$0{_MARK}'),
                         '{_MARK}')),
             parts -> {steps})[0]
         else cast(array() as {SPANS}) end""")
 
 
-def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def _free_prefix(docs: DataFrame) -> str:
+    """A beginning that no column's name has."""
+    return "_" * (max(map(len, docs.columns)) + 1)
+
+
+def with_personal_data(docs: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``base_spans`` and ``more_spans``: by kind as listed above, then by start.
 
-    A null or empty text has none.
+    A null or empty text has none. Columns of these names are replaced, unless a ``prefix``
+    makes the names new.
     """
-    found = docs.withColumn("_text", F.coalesce(text_col, F.lit("")))
-    found = found.withColumns({f"_{k.name}": spans_of("_text", k) for k in (*BASE_KINDS, *MORE_KINDS)})
-    found = found.withColumn("base_spans", F.concat(*(f"_{k.name}" for k in BASE_KINDS)))
-    apart = f"""filter(concat({', '.join(f'_{k.name}' for k in MORE_KINDS)}), m -> m.score >= {MIN_SCORE}
-        and not exists(base_spans, b -> b.start < m.end and m.start < b.end))"""
-    found = found.withColumn("more_spans", F.expr(apart))
-    return found.drop("_text", *(f"_{k.name}" for k in (*BASE_KINDS, *MORE_KINDS)))
+    own = _free_prefix(docs)
+    found = docs.withColumn(f"{own}text", F.coalesce(text_col, F.lit("")))
+    found = found.withColumns({f"{own}{k.name}": spans_of(f"{own}text", k) for k in (*BASE_KINDS, *MORE_KINDS)})
+    found = found.withColumn(f"{prefix}base_spans", F.concat(*(f"{own}{k.name}" for k in BASE_KINDS)))
+    apart = f"""filter(concat({', '.join(f'{own}{k.name}' for k in MORE_KINDS)}), m -> m.score >= {MIN_SCORE}
+        and not exists({prefix}base_spans, b -> b.start < m.end and m.start < b.end))"""
+    found = found.withColumn(f"{prefix}more_spans", F.expr(apart))
+    return found.drop(f"{own}text", *(f"{own}{k.name}" for k in (*BASE_KINDS, *MORE_KINDS)))
 
 
 def span_list(spans: str) -> Column:
@@ -160,8 +180,10 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Overlapping spans are replaced together by the kind of the first.
     """
+    own = _free_prefix(docs)
+    base, more = f"{own}base_spans", f"{own}more_spans"
     masked = f"""aggregate(
-        array_sort(concat(base_spans, more_spans), (a, b) -> if(a.start != b.start, a.start - b.start, b.end - a.end)),
+        array_sort(concat({base}, {more}), (a, b) -> if(a.start != b.start, a.start - b.start, b.end - a.end)),
         struct('' as done, 0 as at),
         (acc, s) -> struct(
           if(s.start >= acc.at,
@@ -169,6 +191,6 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
              acc.done) as done,
           greatest(acc.at, s.end) as at),
         acc -> concat(acc.done, substring({text_col}, acc.at + 1)))"""
-    found = with_personal_data(docs, text_col)
-    text = F.expr(f"if(size(base_spans) + size(more_spans) = 0, {text_col}, {masked})")
+    found = with_personal_data(docs, text_col, own)
+    text = F.expr(f"if(size({base}) + size({more}) = 0, {text_col}, {masked})")
     return found.withColumn(text_col, text).select(*docs.columns)

@@ -117,12 +117,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, toxic, insult, contempt, is_toxic) for every document.
 
     Without labelled documents of both kinds nothing can be learned, and all
-    probabilities are near those of the labels there are.
+    probabilities are near those of the labels there are. Without any labels they are
+    0.5, and no document counts as toxic.
     """
     categories = ["toxic", *CATEGORY_WORDS]
     data, marks = labelled_sample(docs, category_labels(docs, labels))
     chain = fit_chain([d[0] for d in data], np.array(marks, float).reshape(-1, len(categories)))
-    return predict_chain(docs, chain, categories).withColumn("is_toxic", F.col("toxic") >= 0.5)
+    return predict_chain(docs, chain, categories).withColumn("is_toxic", F.col("toxic") > 0.5)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -232,7 +233,7 @@ def test_template_text_goes_and_articles_stay(spark):
     rows = [(i, f"http://h.example/{i}", page(f"Story {i} ", f"menu {i}")) for i in range(25)]
     rows += [(100, "http://small.example/", page("Alone", "m")), (101, "http://small.example/2", None), (102, None, "")]
     found = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Story 3" and found[101] == found[102] == ""
+    assert found[3] == "Title& Story 3" and found[101] == found[102] == ""
     assert found[100] == "Title& Alone More <text> here Read our other pages"
 
 
@@ -251,7 +252,67 @@ def test_template_is_found_where_names_and_pages_differ(spark):
     ]
     rows += [(100 + i, "http://small.example/", f"<article><p>Story {i}</p>{notice}</article>") for i in range(4)]
     found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i % 100}" for i, *_ in rows}
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Read also Story {i}" if i < 100 else f"Story {i - 100}" for i, *_ in rows
+    }
+
+
+def test_versions_of_a_story_and_headings_keep_their_text(spark):
+    def story(i, *paragraphs):
+        text = "".join(f"<p>{p}</p>" for p in paragraphs)
+        return i, f"http://h.example/{i}", f"<article><h2>Introduction</h2>{text}<h2>Conclusion</h2><p>End {i}</p></article>"
+
+    rows = [story(i, "They met at noon.", f"Corrected {i} times.", "Nobody else came.") for i in range(3)]
+    rows += [story(i, f"Story {i}") for i in range(3, 9)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert texts[1] == "Introduction They met at noon. Corrected 1 times. Nobody else came. Conclusion End 1"
+    assert texts[8] == "Introduction Story 8 Conclusion End 8"
+
+
+def test_no_pages_no_texts(spark):
+    assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+
+
+def matched_nodes(a, b, x=0, y=0):
+    """The most nodes that two trees can share, by trying all pairings of children."""
+    if a.tags[x] != b.tags[y]:
+        return 0
+
+    def lists(xs, ys):
+        if not xs or not ys:
+            return 0
+        return max(lists(xs[1:], ys), lists(xs, ys[1:]), lists(xs[1:], ys[1:]) + matched_nodes(a, b, xs[0], ys[0]))
+
+    return 1 + (a.keys[x] == b.keys[y] if a.keys[x] else lists(a.below[x], b.below[y]))
+
+
+def test_tree_matching_equals_brute_force():
+    rnd = random.Random(5)
+
+    def tree(depth):
+        if depth == 0 or rnd.random() < 0.3:
+            return f"<p>{rnd.choice('abc')}</p>"
+        tag = rnd.choice(["div", "section"])
+        return f"<{tag}>{''.join(tree(depth - 1) for _ in range(rnd.randint(1, 4)))}</{tag}>"
+
+    for _ in range(60):
+        a, b = (html_text.Article("<main>" + tree(3) + tree(2) + "</main>") for _ in range(2))
+        shared = {}
+        found = html_text.same_places(a, b, shared)
+        assert shared[0, 0] + 1 == matched_nodes(a, b)
+        assert len(set(found)) == len(found)
+        assert {a.keys[i] for i in found} <= set(b.keys)
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<div>" * 1500 + "Deep" + "</div>" * 1500, "Deep"), ("story <a " * 40_000, None), ("<p>a</p>" * 20_000, None),
+])
+def test_odd_pages_take_little_time(html, text):
+    start = time.perf_counter()
+    found = html_text.main_text(html)
+    assert found == text or (text is None and found)
+    assert time.perf_counter() - start < 5
 
 
 @pytest.mark.parametrize("html", [
@@ -275,3 +336,16 @@ def test_names_beside_the_article_do_not_drop_it(html):
 ])
 def test_text_goes_on_after_embedded_elements_and_signs(html, text):
     assert html_text.main_text(html) == text
+
+
+def test_marks_in_texts_and_capitals_after_an_account_number(spark):
+    # All numbers are made up or published examples.
+    texts = ["pay 4111\x011111\x011111\x011111", "IBAN GB82 WEST 1234 5698 7654 32 OR ANY", "iban NO93 8601 1117 947 X", "a\x01b@c.de"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = personal_data.personal_data_report(personal_data.with_personal_data(docs)).orderBy("doc_id").collect()
+    assert [r.spans for r in found] == ["", "iban:5:32", "iban:5:23", "email:2:8"]
+
+
+def test_redaction_leaves_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a@b.de", "x", "y", "z")], "doc_id long, text string, _text string, base_spans string, _card string")
+    assert [tuple(r) for r in personal_data.redact(docs).collect()] == [(1, "<EMAIL>", "x", "y", "z")]
