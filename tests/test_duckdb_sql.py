@@ -22,15 +22,14 @@ from shelfline.plans import (
     staging,
     timeline,
 )
-from shelfline.plans.duckdb_sql import AS_OF, STATED, duckdb_statement
+from shelfline.plans.duckdb_sql import STATED, duckdb_statement
 
-ORDERED = {"mart_category_performance", "category_mart_as_of", "mart_review_quality", "kpi_category_coverage",
-           "kpi_discount_vs_rating", "kpi_top_products"}
-CLOSE = {"discount_consistency", "discount_rating_correlation", "co_reviewed_product_pairs"}
+ORDERED = {"kpi_top_products"}
+CLOSE = {"discount_consistency", "co_reviewed_product_pairs"}
 # Replays of landing and stopping live outside the library; their statements are
 # exercised with the registered queries.
-REPLAYED = {"incremental_refresh", "resume_after_stop", "read_feed_csv", "stream_feed_to_staging",
-            "stream_product_review_counts", "stream_top_category_kpis", "stream_daily_feed_volume"}
+REPLAYED = {"resume_after_stop", "read_feed_csv", "stream_feed_to_staging",
+            "stream_product_review_counts", "stream_daily_feed_volume"}
 
 
 def spark_query(spark, name, d):
@@ -40,7 +39,7 @@ def spark_query(spark, name, d):
         return matching.shared_review_product_groups(spark, d)
     if name == "full_refresh":
         return jobs.full_refresh_report(spark, d)
-    if name in ("build_core_tables", "build_mart_tables", "staging_csv_export"):
+    if name in ("build_core_tables", "staging_csv_export"):
         return getattr(jobs, name)(spark, d)
     if name == "merge_dim_product":
         return jobs.merge_dim_product_query(spark, d)
@@ -70,7 +69,7 @@ def _row_key(row):
     return tuple((x is None, str(x)) for x in row)
 
 
-@pytest.mark.parametrize("name", [n for n in STATED if n not in REPLAYED] + list(AS_OF))
+@pytest.mark.parametrize("name", [n for n in STATED if n not in REPLAYED])
 def test_matches_duckdb_statement(spark, name):
     d = data_dir("sf0.01")
     con = duckdb.connect()
