@@ -8,7 +8,7 @@ shuffle as well as after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
@@ -64,11 +64,15 @@ def build_category_rollup(staging: DataFrame, dim_product: DataFrame) -> DataFra
     )
 
 
+def normal_name(name: str) -> Column:
+    """A category name in lower case and without white space; variants of a name share it."""
+    return F.lower(tx.remove_ws(name))
+
+
 def build_name_variants(category_items: DataFrame) -> DataFrame:
     """Names at one level that differ only in case or white space."""
     items = category_items.select("category_level", "category_name").distinct()
-    normal = F.lower(tx.remove_ws("category_name"))
-    grouped = items.groupBy("category_level", normal.alias("normal_form")).agg(
+    grouped = items.groupBy("category_level", normal_name("category_name").alias("normal_form")).agg(
         F.count(F.lit(1)).alias("variants"),
         F.array_sort(F.collect_list("category_name")).alias("names"),
     )

@@ -15,6 +15,7 @@ from shelfline.functions import text as tx
 from shelfline.operators.store import Warehouse, new_run_id
 from shelfline.plans import changes
 from shelfline.plans.core import LIST_SEP
+from shelfline.plans.review_texts import CORPUS, build_review_corpus
 from shelfline.sources import csv_feed
 
 IDS = ["user_id", "review_id"]
@@ -75,6 +76,8 @@ def erase_reviewers(wh: Warehouse, reviewers: DataFrame) -> list[str]:
     copy = wh.new_location("staging_csv", run_id)
     csv_feed.write_staging_csv(wh.read_path(staged), copy)
     paths = {**changes.rebuild(wh, staged, run_id), "staging_csv": copy}
+    if wh.has(CORPUS):
+        paths[CORPUS] = wh.write(build_review_corpus(wh.read_path(staged)), CORPUS, run_id)
     # The files taken are the same as before.
     if files := wh.current(changes.FILES):
         paths[changes.FILES] = files[0]
