@@ -4,9 +4,10 @@ A seed is a fixed mask over ten words: positions marked 1 are hashed, the others
 hold any word. Windows of training and test texts with equal hashes of a seed are hits,
 also where single words were replaced; two of the masks skip words four and five apart.
 Around a hit the two texts are compared word by word on the same alignment; the best
-stretch, at one point for an equal word and one point less for a different one, tells how
-much of the item the text holds. Short items need fewer points than long ones, and items
-shorter than a mask are found by their whole word sequence.
+stretch, at one point for an equal word and one point less for a different one, tells
+whether the text holds the item. Short items need fewer points than long ones, and items
+shorter than a mask are found by their whole word sequence. Where a text holds an item, the
+best hit's alignment is then followed over the whole item to tell how much of it is there.
 
 The test windows are sent to every task in blocks of a fixed size, and each block meets
 all training texts, so the training side is read but never shuffled.
@@ -24,7 +25,7 @@ from shelfline.sources.tables import read_table
 
 SEEDS = ("1101101101", "1110010111", "1110111011", "1111011110")
 SPAN = 10
-#: Words compared on either side of a hit.
+#: Words compared on either side of a hit to decide whether it counts.
 AROUND = 30
 #: Points from which a text counts as holding a test item, or this share of the item's words if that is less.
 MIN_OVERLAP = 12
@@ -61,49 +62,44 @@ def _sequences(table: DataFrame, length: int, *keep: str) -> DataFrame:
     return placed.select(*keep, "words", "at", F.xxhash64(F.lit(-length), *each).alias("hash"))
 
 
+def item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(item, words) of each item that has words."""
+    trimmed = F.regexp_replace(text_col, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    texts = items.select(F.col(id_col).alias("item"), trimmed.alias("txt")).where("txt != ''")
+    return texts.select("item", word_hashes("txt").alias("words"))
+
+
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(hash, item, back, near, needed): hashed windows with the item's words around them.
+    """(hash, item, at, back, near, needed): hashed windows with the item's words around them.
 
-    ``near`` starts ``back`` words before the window. An item shorter than the masks is
+    The window starts at word ``at`` of the item, and ``near`` ``back`` words before it. An item shorter than the masks is
     one window, all of which is ``needed``.
     """
-    trimmed = F.regexp_replace(text_col, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
-    words = items.select(F.col(id_col).alias("item"), trimmed.alias("txt")).where("txt != ''")
-    words = words.select("item", word_hashes("txt").alias("words")).withColumn("n", F.size("words"))
+    words = item_words(items, id_col, text_col).withColumn("n", F.size("words"))
     needed = F.least(F.lit(MIN_OVERLAP), F.ceil(F.col("n") * MIN_SHARE).cast("int"))
     back = F.least("at", F.lit(AROUND))
     near = F.slice("words", F.col("at") - back + 1, back + SPAN + AROUND)
-    found = _windows(words, "item", "n").select("hash", "item", back.alias("back"), near.alias("near"), needed.alias("needed"))
+    found = _windows(words, "item", "n").select(
+        "hash", "item", "at", back.alias("back"), near.alias("near"), needed.alias("needed")
+    )
     for length in range(1, SPAN):
         short = _sequences(words.where(F.col("n") == length), length, "item", "n")
-        found = found.union(short.select("hash", "item", "at", "words", "n"))
+        found = found.union(short.select("hash", "item", "at", "at", "words", "n"))
     return found.distinct()
 
 
-#: Points of the best stretch of ``near`` when laid over ``words`` at the hit.
-_OVERLAP = """aggregate(
-    sequence(0, size(near) - 1),
-    struct(0 as run, 0 as best),
-    (acc, k) -> struct(
-      greatest(0, acc.run + if(get(words, at - back + k) <=> near[k], 1, -1)) as run,
-      greatest(acc.best, acc.run + if(get(words, at - back + k) <=> near[k], 1, -1)) as best),
-    acc -> acc.best)"""
+def _overlap(item: str, start: str) -> Column:
+    """Points of the best stretch of the array ``item`` when laid over ``words`` from ``start`` on."""
+    run = f"greatest(0, acc.run + if(get(words, {start} + k) <=> {item}[k], 1, -1))"
+    return F.expr(f"""aggregate(
+        sequence(0, size({item}) - 1),
+        struct(0 as run, 0 as best),
+        (acc, k) -> struct({run} as run, greatest(acc.best, {run}) as best),
+        acc -> acc.best)""")
 
 
-def contaminated(
-    docs: DataFrame,
-    items: DataFrame,
-    doc_id: str = "doc_id",
-    doc_text: str = "text",
-    item_id: str = "item_id",
-    item_text: str = "text",
-    block_windows: int = BLOCK_WINDOWS,
-) -> DataFrame:
-    """(doc_id, item_id, overlap) for each test item that a training text holds.
-
-    Null and empty texts match nothing. An item of few words is held by every text that
-    has these words in a row. Repeated rows give one result.
-    """
+def _hits(docs: DataFrame, items: DataFrame, doc_id: str, doc_text: str, item_id: str, item_text: str, block_windows: int) -> DataFrame:
+    """(doc, item, start) for each item that a text holds; word 0 of the item lies at word ``start``."""
     windows = stored(item_windows(items, item_id, item_text), "test-windows")
     blocks = -(-windows.count() // block_windows) or 1
     texts = docs.select(F.col(doc_id).alias("doc"), word_hashes(doc_text).alias("words"))
@@ -111,18 +107,47 @@ def contaminated(
     short = windows.where(F.size("near") < SPAN).select(F.size("near").alias("n")).distinct()
     for r in short.collect():  # each length under SPAN at most once
         hashed = hashed.union(_sequences(texts, r.n, "doc"))
+    hashed = hashed.withColumnRenamed("at", "place")
+
+    # Points and place in one number: its maximum is the best hit, and takes no sorting.
+    start = F.col("place") - F.col("at") + F.lit(2**31)
+    scored = F.shiftleft(_overlap("near", "place - back").cast("long"), 32) + start
 
     def meet(block: int) -> DataFrame:
         part = windows.where(F.pmod("hash", F.lit(blocks)) == block) if blocks > 1 else windows
         hits = hashed.join(F.broadcast(part), "hash")  # a block has a fixed size
-        return hits.select("doc", "item", "needed", F.expr(_OVERLAP).alias("overlap"))
+        return hits.select("doc", "item", "needed", scored.alias("scored"))
 
     found = reduce(DataFrame.union, map(meet, range(blocks)))
-    best = found.groupBy(F.col("doc").alias("doc_id"), F.col("item").alias("item_id")).agg(
-        F.max("overlap").alias("overlap"), F.first("needed").alias("needed")
-    )
+    best = found.groupBy("doc", "item").agg(F.max("scored").alias("scored"), F.first("needed").alias("needed"))
     # Only here: as a condition of the join, the comparison would keep it from being compiled.
-    return best.where("overlap >= needed").drop("needed")
+    held = best.where(F.shiftright("scored", 32) >= F.col("needed"))
+    return held.select("doc", "item", (F.col("scored") % 2**32 - 2**31).alias("start"))
+
+
+def contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    doc_id: str = "doc_id",
+    doc_text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    block_windows: int = BLOCK_WINDOWS,
+) -> DataFrame:
+    """(doc_id, item_id, overlap) for each test item that a training text holds.
+
+    ``overlap`` is the number of the item's words in the text, less those replaced in between.
+    Null and empty texts match nothing. An item of few words is held by every text that
+    has these words in a row. Repeated rows give one result.
+    """
+    hits = stored(_hits(docs, items, doc_id, doc_text, item_id, item_text, block_windows), "test-hits")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("doc_text"))
+    held = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("doc")))
+    held = held.select("doc_id", F.col("item").alias("item_id"), "start", word_hashes("doc_text").alias("words"))
+    whole = item_words(items, item_id, item_text).withColumnRenamed("words", "item_words")
+    compared = held.join(whole, F.col("item_id").eqNullSafe(F.col("item")))
+    points = compared.select("doc_id", "item_id", _overlap("item_words", "cast(start as int)").alias("overlap"))
+    return points.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,5 +157,6 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no test item, with their own columns."""
-    held = contaminated(docs, items).select(F.col("doc_id").alias("_held")).distinct()
+    hits = _hits(docs, items, "doc_id", "text", "item_id", "text", BLOCK_WINDOWS)
+    held = hits.select(F.col("doc").alias("_held")).distinct()
     return docs.join(held, F.col("doc_id") == F.col("_held"), "left_anti")

@@ -158,6 +158,18 @@ def test_leaks_are_found_through_replaced_words(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [0, 2, 3, 4]
 
 
+def test_overlap_counts_the_whole_item(spark):
+    words = [f"w{i}" for i in range(200)]
+    replaced = [f"other{i}" if i in (50, 120) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame(
+        [(1, "intro text " + " ".join(words) + " end"), (2, " ".join(replaced)), (3, " ".join(words[80:])), (4, None)],
+        "doc_id long, text string",
+    )
+    items = spark.createDataFrame([("long", " ".join(words)), ("long", " ".join(words))], "item_id string, text string")
+    found = decontamination.contaminated(docs, items)
+    assert sorted(map(tuple, found.collect())) == [(1, "long", 200), (2, "long", 196), (3, "long", 120)]
+
+
 def test_short_items_and_regularly_replaced_words_are_found(spark):
     short, item, long = (" ".join(random.Random(k).sample(WORDS, n)) for k, n in ((1, 5), (2, 18), (3, 40)))
     every = lambda text, n: " ".join("other" if k % n == 1 else w for k, w in enumerate(text.split()))
