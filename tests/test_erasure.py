@@ -8,6 +8,7 @@ from edge_feed import edge_feed, edge_rows
 
 from shelfline.operators.store import Warehouse
 from shelfline.plans import changes, erasure
+from shelfline.plans.review_texts import CORPUS, build_review_corpus
 from shelfline.plans.staging import stage_listing_lines
 
 
@@ -27,6 +28,8 @@ def test_ids_beside_a_reviewer_go_everywhere(spark):
 def test_no_stored_file_holds_an_erased_id(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     changes.refresh(spark, edge_feed(spark), wh)
+    texts = wh.write(build_review_corpus(wh.table(changes.STAGING)), CORPUS, "texts")
+    wh.publish(CORPUS, texts, "texts")
     products = sorted(map(repr, wh.table("dim_product").collect()))
     people = spark.createDataFrame([("u1",)], "user_id string")
     assert erasure.erase_reviewers(wh, people) == []
@@ -38,5 +41,7 @@ def test_no_stored_file_holds_an_erased_id(spark, scratch_dir):
     for table in ("stage_listing_feed", "fact_review"):
         stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.root}/tables/{table}")
         assert stored.where("concat(',', user_id, ',') LIKE '%,u1,%'").isEmpty()
+    corpus = spark.read.option("recursiveFileLookup", "true").parquet(f"{wh.root}/tables/{CORPUS}")
+    assert sorted(r.review_id for r in corpus.collect()) == ["r2", "r3", "r5", "r7", "r8", "r9"]
     copies = spark.read.option("recursiveFileLookup", "true").text(f"{wh.root}/tables/staging_csv")
     assert copies.count() and copies.where("value RLIKE '\\\\bu1\\\\b'").isEmpty()
