@@ -10,7 +10,8 @@ shorter than a mask are found by their whole word sequence. Where a text holds a
 best hit's alignment is then followed over the whole item to tell how much of it is there.
 
 The test windows are sent to every task in blocks of a fixed size, and each block meets
-all training texts, so the training side is read but never shuffled.
+all training texts, so the training side is read but never shuffled. Texts are searched in
+pieces of a fixed length, so that a task's memory does not depend on how long they are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ MIN_OVERLAP = 12
 MIN_SHARE = 0.45
 #: Test windows sent to every task at once; each takes about 600 bytes.
 BLOCK_WINDOWS = 100_000
+#: Words of a text that are searched at a time.
+PIECE_WORDS = 100
 
 
 def word_hashes(text: str) -> Column:
@@ -47,21 +50,41 @@ def _seeded(words: str, at: str) -> Column:
     ))
 
 
+def _places(length: int) -> Column:
+    """Places of the array ``words``, from ``first`` to ``last``, where ``length`` words follow."""
+    end = f"least(last, size(words) - {length})"
+    return F.expr(f"if({end} >= first, sequence(first, {end}), array())")
+
+
 def _windows(table: DataFrame, *keep: str) -> DataFrame:
     """A row for each seed and place of the array ``words``."""
-    places = F.expr(f"if(size(words) >= {SPAN}, sequence(0, size(words) - {SPAN}), array())")
-    placed = table.select(*keep, "words", F.explode(places).alias("at"))
+    placed = table.select(*keep, "words", F.explode(_places(SPAN)).alias("at"))
     return placed.select(*keep, "words", "at", F.explode(_seeded("words", "at")).alias("hash"))
 
 
 def _sequences(table: DataFrame, length: int, *keep: str) -> DataFrame:
     """A row for each place of the array ``words`` where ``length`` words follow."""
-    places = F.expr(f"if(size(words) >= {length}, sequence(0, size(words) - {length}), array())")
-    placed = table.select(*keep, "words", F.explode(places).alias("at"))
+    placed = table.select(*keep, "words", F.explode(_places(length)).alias("at"))
     each = (F.expr(f"get(words, at + {k})") for k in range(length))
     return placed.select(*keep, "words", "at", F.xxhash64(F.lit(-length), *each).alias("hash"))
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """(doc, before, words, first, last): the array ``words`` of each text in pieces.
+
+    A piece has its own words from ``first`` to ``last``, and around them those that a hit there
+    is compared with. ``before`` words of the text come before the piece.
+    """
+    piece = F.expr(f"""transform(
+        sequence(0, size(words) - 1, {PIECE_WORDS}),
+        own -> struct(
+            greatest(own - {AROUND}, 0) as before,
+            slice(words, greatest(own - {AROUND}, 0) + 1, least(own, {AROUND}) + {PIECE_WORDS + SPAN + AROUND}) as words,
+            least(own, {AROUND}) as first))""")
+    cut = texts.where(F.size("words") > 0).select("doc", F.explode(piece).alias("piece")).select("doc", "piece.*")
+    return cut.withColumn("last", F.col("first") + (PIECE_WORDS - 1))
+
+
 def item_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(item, words) of each item that has words."""
     trimmed = F.regexp_replace(text_col, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
@@ -76,6 +99,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     one window, all of which is ``needed``.
     """
     words = item_words(items, id_col, text_col).withColumn("n", F.size("words"))
+    words = words.withColumns({"first": F.lit(0), "last": F.col("n")})
     needed = F.least(F.lit(MIN_OVERLAP), F.ceil(F.col("n") * MIN_SHARE).cast("int"))
     back = F.least("at", F.lit(AROUND))
     near = F.slice("words", F.col("at") - back + 1, back + SPAN + AROUND)
@@ -103,14 +127,15 @@ def _hits(docs: DataFrame, items: DataFrame, doc_id: str, doc_text: str, item_id
     windows = stored(item_windows(items, item_id, item_text), "test-windows")
     blocks = -(-windows.count() // block_windows) or 1
     texts = docs.select(F.col(doc_id).alias("doc"), word_hashes(doc_text).alias("words"))
-    hashed = _windows(texts, "doc")
+    pieces = _pieces(texts)
+    hashed = _windows(pieces, "doc", "before")
     short = windows.where(F.size("near") < SPAN).select(F.size("near").alias("n")).distinct()
     for r in short.collect():  # each length under SPAN at most once
-        hashed = hashed.union(_sequences(texts, r.n, "doc"))
+        hashed = hashed.union(_sequences(pieces, r.n, "doc", "before"))
     hashed = hashed.withColumnRenamed("at", "place")
 
     # Points and place in one number: its maximum is the best hit, and takes no sorting.
-    start = F.col("place") - F.col("at") + F.lit(2**31)
+    start = F.col("before") + F.col("place") - F.col("at") + F.lit(2**31)
     scored = F.shiftleft(_overlap("near", "place - back").cast("long"), 32) + start
 
     def meet(block: int) -> DataFrame:
@@ -141,12 +166,19 @@ def contaminated(
     has these words in a row. Repeated rows give one result.
     """
     hits = stored(_hits(docs, items, doc_id, doc_text, item_id, item_text, block_windows), "test-hits")
+    whole = item_words(items, item_id, item_text).withColumnsRenamed({"item": "item_id", "words": "item_words"})
+    wanted = hits.join(whole, F.col("item").eqNullSafe(F.col("item_id"))).groupBy("doc").agg(
+        F.collect_list(F.struct("item_id", "item_words", F.col("start").cast("int").alias("start"))).alias("held")
+    )
+    wanted = stored(wanted, "held-items")  # read back, its size is known, and texts are not shuffled to meet few hits
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("doc_text"))
-    held = texts.join(hits, F.col("doc_id").eqNullSafe(F.col("doc")))
-    held = held.select("doc_id", F.col("item").alias("item_id"), "start", word_hashes("doc_text").alias("words"))
-    whole = item_words(items, item_id, item_text).withColumnRenamed("words", "item_words")
-    compared = held.join(whole, F.col("item_id").eqNullSafe(F.col("item")))
-    points = compared.select("doc_id", "item_id", _overlap("item_words", "cast(start as int)").alias("overlap"))
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc"))).select("doc_id", "held", word_hashes("doc_text").alias("words"))
+    # Each item gets only the words it lies on, not the whole text.
+    below = F.expr("""transform(held, h -> struct(
+        h.item_id, h.item_words, least(h.start, 0) as start,
+        slice(words, greatest(h.start, 0) + 1, size(h.item_words)) as words))""")
+    compared = texts.select("doc_id", F.explode(below).alias("pair")).select("doc_id", "pair.*")
+    points = compared.select("doc_id", "item_id", _overlap("item_words", "start").alias("overlap"))
     return points.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 

@@ -170,6 +170,13 @@ def test_overlap_counts_the_whole_item(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "long", 200), (2, "long", 196), (3, "long", 120)]
 
 
+def test_long_texts_full_of_an_item_fit_in_memory(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, f"{item} " * 10_000), (2, f"{prose(195, 4)} {item}")], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 20), (2, 7, 20)]
+
+
 def test_short_items_and_regularly_replaced_words_are_found(spark):
     short, item, long = (" ".join(random.Random(k).sample(WORDS, n)) for k, n in ((1, 5), (2, 18), (3, 40)))
     every = lambda text, n: " ".join("other" if k % n == 1 else w for k, w in enumerate(text.split()))
