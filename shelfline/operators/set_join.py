@@ -1,8 +1,10 @@
 """Pairs of similar sets, found exactly.
 
 Two sets whose Jaccard similarity reaches a threshold share so many elements that they
-also share one among the few rarest elements of each. Only sets that meet in such an element
-are compared, so common elements, which most sets have, bring nobody together.
+also share some among the few rarest elements of each. Short sets must meet in up to four such
+elements at once, as single words of names are common in a large catalogue; long sets, which have
+many more choices of four, in fewer. A sketch of 64 bits then tells most pairs apart that differ
+in too much, so hardly any but similar sets are compared in full.
 
 Equal sets are compared as one: callers give each distinct set once, by the id that
 :func:`set_id` makes, and look up who has it afterwards.
@@ -28,24 +30,65 @@ def distinct_sets(rows: DataFrame, elements: str) -> DataFrame:
     return stored(named.groupBy("set_id").agg(F.first("elements").alias("elements")), "distinct-sets")
 
 
-def _rarest(sets: DataFrame, threshold: float) -> DataFrame:
-    """(set_id, size, element) for the rarest elements of each set, as many as it needs.
+#: (elements, misses): sets that may miss so many of their elements must meet in so many of their rarest.
+MEETING = ((4, 3), (3, 4), (2, 7))
 
-    A partner must share ``threshold`` of a set's elements, so it misses at most the rest;
-    one element more than that, and one of them is shared. Elements of one set only are left out.
+
+def _fewest_shared(size: str, threshold: float) -> str:
+    """Elements that a set shares with a similar one at least; the margin keeps rounding from asking for one more."""
+    return f"cast(ceil({size} * {threshold}D - 1e-9D) as int)"
+
+
+def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """(key, size, sketch, on_left, on_right, signature): hashes of the rarest elements that similar sets have in common.
+
+    A pair meets in as many elements as its longer set asks for, so a set has signatures for
+    each length that a partner may have. Elements of one set only are left out.
     """
-    each = sets.select("set_id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    each = sets.select("set_id", F.explode("elements").alias("element"))
     spread = each.groupBy("element").agg(F.count(F.lit(1)).alias("sets"))
     by_rarity = F.array_sort(F.collect_list(F.struct("sets", "element")))
-    # The small margin keeps rounding from asking for one shared element too many.
-    needed = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
-    rarest = (
-        each.join(spread, "element")
-        .groupBy("set_id", "size")
-        .agg(by_rarity.alias("ranked"))
-        .select("set_id", "size", F.explode(F.slice("ranked", F.lit(1), needed.cast("int"))).alias("rare"))
+    ranked = each.join(spread, "element").groupBy("set_id").agg(by_rarity.alias("ranked"))
+    cases = " ".join(f"when n - {_fewest_shared('n', threshold)} <= {misses} then {meet}" for meet, misses in MEETING)
+    meetings = F.expr(f"""array_distinct(transform(
+        sequence(size, cast(floor(size / {threshold}D + 1e-9D) as int)),
+        n -> least(case {cases} else 1 end, {_fewest_shared('n', threshold)})))""")
+    rarest = F.expr(f"""transform(
+        filter(slice(ranked, 1, size - {_fewest_shared('size', threshold)} + meet), r -> r.sets > 1),
+        r -> xxhash64(r.element))""")
+    choices = F.expr("""aggregate(
+        rarest,
+        array(struct(0 as n, cast(meet as bigint) as hash)),
+        (found, e) -> concat(found, transform(filter(found, c -> c.n < meet), c -> struct(c.n + 1 as n, c.hash ^ e as hash))),
+        found -> transform(filter(found, c -> c.n = meet), c -> c.hash))""")
+    sketch = F.expr("aggregate(ranked, 0L, (bits, r) -> bits ^ shiftleft(1L, cast(pmod(xxhash64(r.element), 64) as int)))")
+    sides = sets.select("set_id", "on_left", "on_right")
+    own = ranked.join(sides, "set_id").select(
+        F.xxhash64("set_id").alias("key"), F.size("ranked").alias("size"), "on_left", "on_right", "ranked", sketch.alias("sketch")
+    )
+    kept = ("key", "size", "sketch", "on_left", "on_right")
+    short = own.select(*kept, "ranked", F.explode(meetings).alias("meet")).select(*kept, "meet", rarest.alias("rarest"))
+    return short.select(*kept, F.explode(choices).alias("signature"))
+
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """(left_key, right_key) of the sets that may be similar; a key is the hash of a set's id."""
+    marked = [side.withColumns({"on_left": F.lit(k == 0), "on_right": F.lit(k == 1)}) for k, side in enumerate((left, right))]
+    sets = marked[0].unionByName(marked[1]).groupBy("set_id").agg(
+        F.first("elements").alias("elements"), F.bool_or("on_left").alias("on_left"), F.bool_or("on_right").alias("on_right")
     )
-    return rarest.where("rare.sets > 1").select("set_id", "size", "rare.element")
+    signatures = stored(_signatures(stored(sets, "joined-sets"), threshold), "set-signatures")
+
+    def side(name: str) -> DataFrame:
+        return signatures.where(f"on_{name}").select("signature", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "size", "sketch")))
+
+    longest, shortest = F.greatest("left_size", "right_size"), F.least("left_size", "right_size")
+    # Each element that only one of two sets has changes one bit, so no more bits can differ than elements.
+    differing = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
+    most = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    other = (F.col("left_key") != F.col("right_key")) | (F.col("left_sketch") != F.col("right_sketch"))
+    met = side("left").join(side("right"), "signature")
+    return met.where(other & (shortest >= longest * threshold - 1e-9) & (differing <= most)).select("left_key", "right_key").distinct()
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -55,28 +98,15 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     itself. To compare one table with itself, give it twice and keep the pairs in which
     ``left_set`` is the smaller id.
     """
-    sets = left.unionByName(right).dropDuplicates(["set_id"])
-    rare = stored(_rarest(sets, threshold), "rare-elements")
-
-    def side(own: DataFrame, name: str) -> DataFrame:
-        kept = rare.join(own.select("set_id"), "set_id", "left_semi")
-        return kept.select(F.col("set_id").alias(f"{name}_set"), F.col("size").alias(f"{name}_size"), "element")
-
-    longest, shortest = F.greatest("left_size", "right_size"), F.least("left_size", "right_size")
-    candidates = (
-        side(left, "left")
-        .join(side(right, "right"), "element")
-        .where((F.col("left_set") != F.col("right_set")) & (shortest >= longest * threshold - 1e-9))
-        .select("left_set", "right_set")
-        .distinct()
-    )
-    of_left = left.select(F.col("set_id").alias("left_set"), F.col("elements").alias("left_elements"))
-    of_right = right.select(F.col("set_id").alias("right_set"), F.col("elements").alias("right_elements"))
+    candidates = _candidates(left, right, threshold)
+    of_left = left.select(F.xxhash64("set_id").alias("left_key"), F.col("set_id").alias("left_set"), F.col("elements").alias("left_elements"))
+    of_right = right.select(F.xxhash64("set_id").alias("right_key"), F.col("set_id").alias("right_set"), F.col("elements").alias("right_elements"))
     shared = F.size(F.array_intersect("left_elements", "right_elements"))
     similarity = shared / (F.size("left_elements") + F.size("right_elements") - shared)
     compared = (
-        candidates.join(of_left, "left_set")
-        .join(of_right, "right_set")
+        candidates.join(of_left, "left_key")
+        .join(of_right, "right_key")
+        .where("left_set != right_set")
         .select("left_set", "right_set", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -4,7 +4,7 @@ import itertools
 import random
 
 from shelfline.operators.graph import co_occurring_pairs, connected_components
-from shelfline.operators.set_join import similar_rows
+from shelfline.operators.set_join import _candidates, distinct_sets, similar_rows
 from shelfline.plans.matching import build_partner_matches
 
 
@@ -109,3 +109,19 @@ def test_co_occurring_pairs_match_brute_force(spark):
         if n >= 2:
             exact[(a, b)] = n
     assert got == exact
+
+
+def test_sets_of_common_elements_are_hardly_compared(spark):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(60), rng.randint(1, 24))) for _ in range(400)]
+    sets += [(s | {60 + i % 3}) - {min(s)} if i % 2 else s | {60 + i % 3} for i, s in enumerate(sets[:200]) if len(s) > 4]
+    rows = spark.createDataFrame([(i, [str(e) for e in s]) for i, s in enumerate(sets)], "id int, items array<string>")
+    similar = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in itertools.combinations(range(len(sets)), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+    assert len(similar) > 100
+    assert {(r.a, r.b): r.similarity for r in similar_rows(rows, "id", "items", 0.8, "a", "b").collect()} == similar
+    distinct = distinct_sets(rows, "items")
+    assert _candidates(distinct, distinct, 0.8).count() < 4 * 2 * len(similar)
