@@ -2,9 +2,11 @@
 
 Landed files arrive in a landing folder as Parquet files of raw feed lines
 (the schema of :data:`shelfline.schemas.RAW_FEED_SCHEMA`), one file per
-landed feed file. The file source takes them oldest first and, with
-``maxFilesPerTrigger=1``, one whole file per micro-batch; late and re-sent
-files are simply files that land later, so nothing is dropped as late.
+landed feed file. The file source takes whole files, oldest first. A running
+job takes a file as soon as it lands; files that have piled up while it stood
+still are taken up to ``FILES_PER_BATCH`` at a time, as every micro-batch has a
+fixed cost. Late and re-sent files are simply files that land later, so nothing
+is dropped as late.
 
 Every job keeps a checkpoint, so a stopped job restarts where it left off:
 
@@ -34,9 +36,11 @@ from shelfline.schemas import RAW_FEED_SCHEMA, STAGING_COLUMNS
 from shelfline.sources import csv_feed
 
 BATCH_COL = "_batch_id"
+#: Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
-def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
+def landed_lines(spark: SparkSession, landing_glob: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming raw feed lines from the landed Parquet files, oldest first."""
     return (
         spark.readStream.schema(RAW_FEED_SCHEMA)
@@ -77,14 +81,14 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 
 
 def start_staging_stream(spark: SparkSession, landing_glob: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Stage every landed line and append it to the staging folder exactly once."""
     staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     return _start(staged, checkpoint, "append", path=sink, available_now=available_now)
 
 
 def start_csv_staging_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                             available_now: bool = True, files_per_batch: int = 1000) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Stage every line of landed CSV files and append it to the staging folder exactly once.
 
     A line is known by its ``feed_file`` and ``line_no``, which do not depend on the order
@@ -106,7 +110,7 @@ def review_items_per_line(staged: DataFrame) -> DataFrame:
 
 def start_review_count_stream(spark: SparkSession, landing_glob: str, changelog: str,
                               checkpoint: str, available_now: bool = True,
-                              files_per_batch: int = 1) -> StreamingQuery:
+                              files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep each product's review count current; products without reviews count 0."""
     staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     counts = review_items_per_line(staged).groupBy("product_id").agg(
@@ -118,7 +122,7 @@ def start_review_count_stream(spark: SparkSession, landing_glob: str, changelog:
 
 def start_top_category_stream(spark: SparkSession, landing_glob: str, changelog: str,
                               checkpoint: str, available_now: bool = True,
-                              files_per_batch: int = 1) -> StreamingQuery:
+                              files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep the distinct product count of each top category current."""
     staged = stage_listing_lines(landed_lines(spark, landing_glob, files_per_batch))
     pairs = core.top_items(staged).dropDuplicates(["top_category", "product_id"])
@@ -159,7 +163,7 @@ def _update_day(
 
 def start_daily_volume_stream(spark: SparkSession, landing_glob: str, changelog: str,
                               checkpoint: str, available_now: bool = True,
-                              files_per_batch: int = 1) -> StreamingQuery:
+                              files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Lines, files and late lines per feed date, updated when late files land."""
     raw = landed_lines(spark, landing_glob, files_per_batch)
     day = feed_date_from_path("feed_file")

@@ -98,3 +98,13 @@ def test_csv_stream_binds_each_file_by_its_header(spark, scratch_dir):
     batch = stage_listing_lines(edge_feed(spark)).drop("source_row_id", "feed_file", "landed_at")
     same = got.where("feed_file != 'day=1/late/b.csv'").select(*batch.columns)
     assert sorted(map(repr, same.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_files_that_piled_up_are_counted_together(spark, scratch_dir):
+    feed = _feed(spark)
+    files = sorted(r.feed_file for r in feed.select("feed_file").distinct().collect())
+    landing, log, checkpoint = (os.path.join(scratch_dir, name) for name in ("landing", "log", "checkpoint"))
+    _land(feed, landing, files)
+    fs.start_daily_volume_stream(spark, landing + "/*/*.parquet", log, checkpoint).awaitTermination()
+    assert len(files) == 3 and spark.read.parquet(log).select(fs.BATCH_COL).distinct().count() == 1
+    assert fs.read_daily_volume(spark, log).agg(F.sum("lines")).first()[0] == feed.count()
