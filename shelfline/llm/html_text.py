@@ -8,7 +8,8 @@ The rest is compared with a few reference pages of the same host by simple tree
 the largest number of nodes with equal tags that two ordered trees can share. A place of a
 reference page that has the same text in most articles of the host is template; places whose
 text varies are content. Copies of an article count once, a few versions of one story are no
-majority, and a heading stays if the text below it does.
+majority, and a heading stays if the text below it does. Texts that no reference page has are
+counted too, by their tags and those above them, so none is missed for the choice of pages.
 
 No task holds more of a host than its reference pages.
 """
@@ -312,6 +313,8 @@ def host_templates(pages: DataFrame, hosts: DataFrame) -> DataFrame:
                     continue
                 others = [r for r in map(reference, references or ()) if len(r.tags) <= REFERENCE_BLOCKS]
                 same = {r.keys[i] for r in others for i in same_places(r, page)}
+                # Texts that no reference page has are counted by their place alone.
+                same |= set(own).difference(*(r.keys for r in others))
                 # Key 0 stands on every article, so that its count is theirs.
                 rows.append((host, sum(own) % (1 << 62), [0, *sorted(same)]))
             hosts, articles, keys = zip(*rows) if rows else ((), (), ())

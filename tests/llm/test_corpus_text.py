@@ -289,6 +289,13 @@ def test_versions_of_a_story_and_headings_keep_their_text(spark):
     assert texts[8] == "Introduction Story 8 Conclusion End 8"
 
 
+def test_template_of_pages_too_long_for_reference_is_found(spark):
+    long = ["word%d " % i * 20_000 for i in range(6)]
+    rows = [(i, f"https://long.example/{i}", f"<article><p>{text}</p><div>Read our other stories</div></article>") for i, text in enumerate(long)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: text.strip() for i, text in enumerate(long)}
+
+
 def test_no_pages_no_texts(spark):
     assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
