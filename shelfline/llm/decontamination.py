@@ -166,18 +166,20 @@ def contaminated(
     has these words in a row. Repeated rows give one result.
     """
     hits = stored(_hits(docs, items, doc_id, doc_text, item_id, item_text, block_windows), "test-hits")
-    whole = item_words(items, item_id, item_text).withColumnsRenamed({"item": "item_id", "words": "item_words"})
-    wanted = hits.join(whole, F.col("item").eqNullSafe(F.col("item_id"))).groupBy("doc").agg(
-        F.collect_list(F.struct("item_id", "item_words", F.col("start").cast("int").alias("start"))).alias("held")
-    )
-    wanted = stored(wanted, "held-items")  # read back, its size is known, and texts are not shuffled to meet few hits
+    whole = stored(item_words(items, item_id, item_text).withColumnsRenamed({"item": "item_id", "words": "item_words"}), "item-words")
+    lengths = whole.groupBy("item_id").agg(F.max(F.size("item_words")).alias("n"))
+    # Only places go to the texts: so few bytes for each hit that the texts themselves need no shuffle to meet them.
+    wanted = hits.join(lengths, F.col("item").eqNullSafe(F.col("item_id"))).select(
+        "doc", "item_id", F.col("start").cast("int").alias("start"), "n"
+    ).groupBy("doc").agg(F.collect_list(F.struct("item_id", "start", "n")).alias("held"))
+    wanted = stored(wanted, "held-items")  # read back, its size is known
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_text).alias("doc_text"))
     texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc"))).select("doc_id", "held", word_hashes("doc_text").alias("words"))
     # Each item gets only the words it lies on, not the whole text.
     below = F.expr("""transform(held, h -> struct(
-        h.item_id, h.item_words, least(h.start, 0) as start,
-        slice(words, greatest(h.start, 0) + 1, size(h.item_words)) as words))""")
-    compared = texts.select("doc_id", F.explode(below).alias("pair")).select("doc_id", "pair.*")
+        h.item_id as held_id, least(h.start, 0) as start, slice(words, greatest(h.start, 0) + 1, h.n) as words))""")
+    placed = texts.select("doc_id", F.explode(below).alias("pair")).select("doc_id", "pair.*")
+    compared = placed.join(whole, F.col("held_id").eqNullSafe(F.col("item_id")))
     points = compared.select("doc_id", "item_id", _overlap("item_words", "start").alias("overlap"))
     return points.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 

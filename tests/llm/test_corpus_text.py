@@ -15,13 +15,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm import decontamination, html_text, personal_data, quality_rules, url_filter
 from shelfline.llm.packed_ids import pack, read_id_range, read_packed_documents, unpack, write_packed_ids
 from shelfline.llm.sequence_packing import pack_lengths, pack_sequences
 from shelfline.llm.tokens import WordwiseEncoder, default_tokenizer
-from shelfline.operators.shared_tables import new_folder
+from shelfline.operators.shared_tables import new_folder, stored
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "tu", "re") for b in ("ban", "dor", "fel", "gis") for c in ("", "ta", "no", "s")]
 
@@ -375,3 +376,17 @@ def test_marks_in_texts_and_capitals_after_an_account_number(spark):
 def test_redaction_leaves_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "a@b.de", "x", "y", "z")], "doc_id long, text string, _text string, base_spans string, _card string")
     assert [tuple(r) for r in personal_data.redact(docs).collect()] == [(1, "<EMAIL>", "x", "y", "z")]
+
+
+def test_texts_are_not_shuffled_to_be_compared_with_long_test_items(spark):
+    text = F.expr("array_join(transform(sequence(1, 600), k -> concat('word', id, 'x', k * k)), ' ')")
+    docs = stored(spark.range(40).select(F.col("id").alias("doc_id"), text.alias("text")), "long-texts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = decontamination.contaminated(docs, docs.withColumnRenamed("doc_id", "item_id"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(k, k, 600) for k in range(40)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"BroadcastHashJoin \[[^]]*doc_id", plan)
