@@ -86,13 +86,14 @@ def build_shared_review_groups(review_rows: DataFrame) -> DataFrame:
 
 
 def build_co_reviewed_pairs(review_rows: DataFrame, min_shared: int = 2) -> DataFrame:
-    reviewed = review_rows.where(F.col("user_id").isNotNull()).select("product_id", "user_id")
+    reviewed = review_rows.where(F.col("user_id").isNotNull()).select("product_id", "user_id").distinct()
+    reviewed = stored(reviewed, "reviewed-products")
     pairs = co_occurring_pairs(reviewed, "product_id", "user_id", min_shared).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("shared_users"),
     )
-    sizes = reviewed.distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = reviewed.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     sa = sizes.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_na"))
     sb = sizes.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"))
     out = pairs.join(sa, "product_a").join(sb, "product_b")

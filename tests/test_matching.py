@@ -3,7 +3,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from shelfline.operators.graph import co_occurring_pairs, connected_components
+from shelfline.operators.graph import _couples, co_occurring_pairs, connected_components
 from shelfline.operators.set_join import _candidates, distinct_sets, similar_rows
 from shelfline.plans.matching import build_partner_matches
 
@@ -111,6 +111,19 @@ def test_co_occurring_pairs_match_brute_force(spark):
     assert got == exact
 
 
+def test_items_that_share_one_frequent_key_are_not_paired(spark):
+    # Made-up reviewers: one of every product, and two who share products 0 to 2 and 2 to 4.
+    users = {i: {"everyone", f"own{i}"} | {u for u, of in (("a", {0, 1, 2}), ("b", {2, 3, 4})) if i in of} for i in range(60)}
+    df = spark.createDataFrame([(f"p{i:02d}", u) for i, us in users.items() for u in us], "product_id string, user_id string")
+    exact = {(f"p{a:02d}", f"p{b:02d}", 2) for a, b in ((0, 1), (0, 2), (1, 2), (2, 3), (2, 4), (3, 4))}
+    for few in (1, 2, 3, 40):  # from all products in single keys to all in couples
+        found = co_occurring_pairs(df, "product_id", "user_id", 2, few_keys=few)
+        assert {tuple(r) for r in found.collect()} == exact
+    one = co_occurring_pairs(df, "product_id", "user_id", 1)
+    assert one.count() == 60 * 59 // 2
+    assert _couples(df.toDF("_item", "_key")).where("size(array_intersect(array(_key.x, _key.y), array('a', 'b'))) = 0").groupBy("_key").count().where("count > 1").isEmpty()
+
+
 def test_sets_of_common_elements_are_hardly_compared(spark):
     rng = random.Random(5)
     sets = [set(rng.sample(range(60), rng.randint(1, 24))) for _ in range(400)]
