@@ -83,7 +83,7 @@ def build_bridge(staging: DataFrame, dim_category: DataFrame) -> DataFrame:
     return linked.select("product_id", "category_id")
 
 
-def _review_lists(staging: DataFrame) -> DataFrame:
+def _review_lists(staging: DataFrame, *extra: str) -> DataFrame:
     """Lines with a product and their five review lists as item arrays."""
     base = with_product(staging)
     arrays = {
@@ -93,6 +93,7 @@ def _review_lists(staging: DataFrame) -> DataFrame:
     return base.select(
         "source_row_id",
         "product_id",
+        *extra,
         F.col("review_content").alias("review_content_raw"),
         *[arrays[c].alias(c) for c in REVIEW_LISTS],
     )
@@ -160,7 +161,9 @@ def build_fact_review(staging: DataFrame, starts: DataFrame | None = None) -> Da
         starts = prefix_offsets(reviews_per_line(staging), "source_row_id", "reviews", "start")
     ids = F.col("review_id")
     ranks = F.transform(ids, lambda x, i: F.when(x.isNotNull(), _present(F.slice(ids, 1, i + 1))))
-    placed = _review_lists(staging).withColumn("_ranks", ranks).join(starts, "source_row_id", "inner")
+    # Lines meet their offset before their lists are split: split, the same text takes twice the room.
+    lines = with_product(staging).select("source_row_id", "product_id", *REVIEW_LISTS).join(starts, "source_row_id", "inner")
+    placed = _review_lists(lines, "start").withColumn("_ranks", ranks)
     unpacked = _unpack(placed, "start", "_ranks")
     keyed = unpacked.withColumn(
         "review_sk",

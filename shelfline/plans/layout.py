@@ -21,6 +21,8 @@ from shelfline.schemas import FACT_REVIEW_COLUMNS
 
 DEFAULT_BUCKETS = 64
 KEYED_TABLE = "fact_review_keyed"
+# Rows of one line repeat its review text, but lie apart in this order: a large dictionary holds each text once.
+TEXT_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": str(16 * 2**20)}
 # Parquet picks a filter's size by the number of ids that it meets.
 BLOOM_OPTIONS = {"parquet.bloom.filter.enabled#review_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
@@ -38,7 +40,7 @@ def write_keyed_fact(
     (
         fact.repartitionByRange(bucket, "review_id").write.bucketBy(buckets, "product_id")
         .sortBy("review_id")
-        .options(**BLOOM_OPTIONS)
+        .options(**BLOOM_OPTIONS, **TEXT_OPTIONS)
         .option("path", path)
         .mode("overwrite")
         .format("parquet")

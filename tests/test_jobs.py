@@ -9,7 +9,7 @@ from edge_feed import edge_feed, edge_rows
 from pyspark.sql import functions as F
 
 from shelfline.operators.store import Warehouse, new_run_id
-from shelfline.plans import jobs
+from shelfline.plans import jobs, layout
 from shelfline.plans.staging import stage_listing_lines
 from shelfline.sources import csv_feed
 
@@ -106,3 +106,14 @@ def test_keyed_layout_groups_without_shuffle(spark, scratch_dir):
 
     assert rows_read("r3") > 0
     assert rows_read("r33") == 0  # between r1 and r9, but in no file
+
+
+def test_keyed_fact_holds_repeated_texts_once(spark, scratch_dir):
+    text = F.expr("array_join(transform(sequence(1, 15), k -> sha2(concat(id, 'x', k), 256)), '')")
+    lines = spark.range(2000).select(F.concat(F.lit("p"), F.col("id") % 50).alias("product_id"), text.alias("review_content_raw"), "id")
+    fact = lines.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(8))).alias("k"), "review_content_raw", "id")
+    fact = fact.select("product_id", F.sha2(F.concat("id", F.lit("r"), "k"), 256).alias("review_id"), "review_content_raw")
+    path = os.path.join(scratch_dir, "keyed")
+    assert layout.write_keyed_fact(spark, fact, path, "fact_texts_test", 4).count() == 16000
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    assert size < 16000 * 960 / 2
