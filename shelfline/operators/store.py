@@ -74,6 +74,8 @@ class Warehouse:
     def write(self, df: DataFrame, name: str, run_id: str, fmt: str = "parquet", **options) -> str:
         """Write ``df`` to a new folder (not yet published); returns the folder."""
         path = self.new_location(name, run_id)
+        if fmt == "parquet":
+            options = {"compression": "zstd", **options}  # review texts take half the room
         df.write.format(fmt).options(**options).mode("errorifexists").save(path)
         return path
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
 from shelfline.functions.time import utc_date
+from shelfline.operators.shared_tables import stored
 from shelfline.plans.staging import staging_from_tables
 from shelfline.schemas import FEED_COLUMNS
 from shelfline.sources import tables
@@ -125,8 +126,11 @@ def build_resent_files(feed: DataFrame) -> DataFrame:
         F.col("a._first").alias("_orig_landed"),
         F.col("b.lines").alias("lines"),
     )
-    # Exact confirmation: equal multisets of line contents.
-    content = feed.groupBy("feed_file", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Exact confirmation: equal multisets of line contents. Only lines of files in a pair are read for it.
+    pairs = stored(pairs, "alike-files")
+    compared = pairs.select("feed_file").union(pairs.select("original_file")).distinct()
+    lines = feed.join(compared, "feed_file", "left_semi")
+    content = lines.groupBy("feed_file", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     distinct_contents = content.groupBy("feed_file").agg(F.count(F.lit(1)).alias("_k"))
     in_pairs_a = content.join(
         pairs.select(F.col("original_file").alias("feed_file")).distinct(), "feed_file", "left_semi"
