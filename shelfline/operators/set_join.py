@@ -40,15 +40,17 @@ def _fewest_shared(size: str, threshold: float) -> str:
 
 
 def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """(key, size, sketch, on_left, on_right, signature): hashes of the rarest elements that similar sets have in common.
+    """(number, size, sketch, on_left, on_right, signature): hashes of the rarest elements that similar sets have in common.
 
     A pair meets in as many elements as its longer set asks for, so a set has signatures for
     each length that a partner may have. Elements of one set only are left out.
     """
-    each = sets.select("set_id", F.explode("elements").alias("element"))
-    spread = each.groupBy("element").agg(F.count(F.lit(1)).alias("sets"))
-    by_rarity = F.array_sort(F.collect_list(F.struct("sets", "element")))
-    ranked = each.join(spread, "element").groupBy("set_id").agg(by_rarity.alias("ranked"))
+    sides = ("on_left", "on_right")
+    each = sets.select("number", *sides, F.explode("elements").alias("element"))
+    # Stored, so that Spark knows how few these are and need not shuffle all elements to meet them.
+    spread = stored(each.groupBy("element").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "shared-elements")
+    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "element")))
+    ranked = each.join(spread, "element", "left").groupBy("number", *sides).agg(by_rarity.alias("ranked"))
     cases = " ".join(f"when n - {_fewest_shared('n', threshold)} <= {misses} then {meet}" for meet, misses in MEETING)
     meetings = F.expr(f"""array_distinct(transform(
         sequence(size, cast(floor(size / {threshold}D + 1e-9D) as int)),
@@ -62,33 +64,50 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
         (found, e) -> concat(found, transform(filter(found, c -> c.n < meet), c -> struct(c.n + 1 as n, c.hash ^ e as hash))),
         found -> transform(filter(found, c -> c.n = meet), c -> c.hash))""")
     sketch = F.expr("aggregate(ranked, 0L, (bits, r) -> bits ^ shiftleft(1L, cast(pmod(xxhash64(r.element), 64) as int)))")
-    sides = sets.select("set_id", "on_left", "on_right")
-    own = ranked.join(sides, "set_id").select(
-        F.xxhash64("set_id").alias("key"), F.size("ranked").alias("size"), "on_left", "on_right", "ranked", sketch.alias("sketch")
-    )
-    kept = ("key", "size", "sketch", "on_left", "on_right")
+    own = ranked.select("number", F.size("ranked").alias("size"), *sides, "ranked", sketch.alias("sketch"))
+    kept = ("number", "size", "sketch", *sides)
     short = own.select(*kept, "ranked", F.explode(meetings).alias("meet")).select(*kept, "meet", rarest.alias("rarest"))
     return short.select(*kept, F.explode(choices).alias("signature"))
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """(left_key, right_key) of the sets that may be similar; a key is the hash of a set's id."""
-    marked = [side.withColumns({"on_left": F.lit(k == 0), "on_right": F.lit(k == 1)}) for k, side in enumerate((left, right))]
-    sets = marked[0].unionByName(marked[1]).groupBy("set_id").agg(
-        F.first("elements").alias("elements"), F.bool_or("on_left").alias("on_left"), F.bool_or("on_right").alias("on_right")
-    )
-    signatures = stored(_signatures(stored(sets, "joined-sets"), threshold), "set-signatures")
+def _numbered(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(number, set_id, elements, on_left, on_right) for each set of two sides; a number takes less room than an id."""
+    if left is right:
+        sets = left.withColumns({"on_left": F.lit(True), "on_right": F.lit(True)})
+    else:
+        marked = [side.withColumns({"on_left": F.lit(k == 0), "on_right": F.lit(k == 1)}) for k, side in enumerate((left, right))]
+        sets = marked[0].unionByName(marked[1]).groupBy("set_id").agg(
+            F.first("elements").alias("elements"), F.bool_or("on_left").alias("on_left"), F.bool_or("on_right").alias("on_right")
+        )
+    return stored(sets.select(F.monotonically_increasing_id().alias("number"), "*"), "joined-sets")
+
+
+def _meeting(signatures: DataFrame, threshold: float, one_side: bool) -> DataFrame:
+    """(left_number, right_number) of the sets that meet in a signature and may be similar."""
 
     def side(name: str) -> DataFrame:
-        return signatures.where(f"on_{name}").select("signature", *(F.col(c).alias(f"{name}_{c}") for c in ("key", "size", "sketch")))
+        # Without a filter both sides are the same rows, which Spark then shuffles once.
+        own = signatures if one_side else signatures.where(f"on_{name}")
+        return own.select("signature", *(F.col(c).alias(f"{name}_{c}") for c in ("number", "size", "sketch")))
 
     longest, shortest = F.greatest("left_size", "right_size"), F.least("left_size", "right_size")
     # Each element that only one of two sets has changes one bit, so no more bits can differ than elements.
     differing = F.bit_count(F.col("left_sketch").bitwiseXOR(F.col("right_sketch")))
     most = (F.col("left_size") + F.col("right_size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
-    other = (F.col("left_key") != F.col("right_key")) | (F.col("left_sketch") != F.col("right_sketch"))
-    met = side("left").join(side("right"), "signature")
-    return met.where(other & (shortest >= longest * threshold - 1e-9) & (differing <= most)).select("left_key", "right_key").distinct()
+    alike = (F.col("left_number") != F.col("right_number")) & (shortest >= longest * threshold - 1e-9) & (differing <= most)
+    return side("left").join(side("right"), "signature").where(alike).select("left_number", "right_number").distinct()
+
+
+def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """(left_set, left_elements, right_set, right_elements) of the different sets that may be similar."""
+    sets = _numbered(left, right)
+    signatures = stored(_signatures(sets, threshold), "set-signatures")
+    # Stored, so that few pairs are sent to the sets instead of shuffling all sets.
+    pairs = stored(_meeting(signatures, threshold, left is right), "similar-candidates")
+    for name in ("left", "right"):
+        own = sets.select(*(F.col(c).alias(f"{name}_{k}") for c, k in (("number", "number"), ("set_id", "set"), ("elements", "elements"))))
+        pairs = pairs.join(own, f"{name}_number").drop(f"{name}_number")
+    return pairs
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -98,21 +117,12 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     itself. To compare one table with itself, give it twice and keep the pairs in which
     ``left_set`` is the smaller id.
     """
-    candidates = _candidates(left, right, threshold)
-    of_left = left.select(F.xxhash64("set_id").alias("left_key"), F.col("set_id").alias("left_set"), F.col("elements").alias("left_elements"))
-    of_right = right.select(F.xxhash64("set_id").alias("right_key"), F.col("set_id").alias("right_set"), F.col("elements").alias("right_elements"))
     shared = F.size(F.array_intersect("left_elements", "right_elements"))
     similarity = shared / (F.size("left_elements") + F.size("right_elements") - shared)
-    compared = (
-        candidates.join(of_left, "left_key")
-        .join(of_right, "right_key")
-        .where("left_set != right_set")
-        .select("left_set", "right_set", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    own = left.join(right.select("set_id"), "set_id", "left_semi")
+    compared = _candidates(left, right, threshold).select("left_set", "right_set", similarity.alias("similarity"))
+    own = left if left is right else left.join(right.select("set_id"), "set_id", "left_semi")
     same = own.select(F.col("set_id").alias("left_set"), F.col("set_id").alias("right_set"), F.lit(1.0).alias("similarity"))
-    return compared.unionByName(same)
+    return compared.where(F.col("similarity") >= threshold).unionByName(same)
 
 
 def similar_rows(rows: DataFrame, row_id: str, elements: str, threshold: float, left: str, right: str) -> DataFrame:

@@ -8,6 +8,8 @@ explode of the five zipped review lists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +56,18 @@ def top_items(staging: DataFrame) -> DataFrame:
     return rows.select("product_id", top.alias("top_category")).where(F.col("top_category") != "")
 
 
-def build_dim_product(staging: DataFrame) -> DataFrame:
+def build_dim_product(staging: DataFrame, columns: Sequence[str] = DIM_PRODUCT_COLUMNS) -> DataFrame:
     """One row per product id: its line with the highest rating count.
 
     A null count ranks below every number; ties go to the smallest
-    source_row_id. The choice is a max aggregation, reduced map-side.
+    source_row_id. The choice is a max aggregation, reduced map-side. Only
+    ``columns`` take part in it, so leave out long texts that are not needed.
     """
     rank = highest_first_nulls_last("rating_count", "source_row_id")
     best = best_row_per_key(
-        with_product(staging), ["product_id"], rank, keep=DIM_PRODUCT_COLUMNS
+        with_product(staging), ["product_id"], rank, keep=columns
     )
-    return best.select(*DIM_PRODUCT_COLUMNS)
+    return best.select(*columns)
 
 
 def build_dim_category(staging: DataFrame) -> DataFrame:

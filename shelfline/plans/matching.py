@@ -18,6 +18,8 @@ NAME_THRESHOLD = 0.8
 TEXT_THRESHOLD = 0.8
 MIN_WORDS = 20
 SHINGLE_WORDS = 5
+#: What matching by name needs of a product.
+NAMED_PRODUCT = ("product_id", "product_name", "discounted_price")
 
 
 def name_token_sets(dim_product: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def build_partner_matches(
     their names are compared as one, so a name that many share costs no more than another.
     """
     offers, catalogue = (
-        stored(side.select("product_id", "product_name", "discounted_price"), "named-products") for side in (offers, catalogue)
+        stored(side.select(*NAMED_PRODUCT), "named-products") for side in (offers, catalogue)
     )
     named = name_token_sets(catalogue).join(catalogue.select("product_id", "discounted_price"), "product_id")
     known = named.groupBy(set_id("tokens").alias("right_set")).agg(
@@ -107,12 +109,12 @@ def build_co_reviewed_pairs(review_rows: DataFrame, min_shared: int = 2) -> Data
 
 
 def near_duplicate_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_near_duplicate_names(core.build_dim_product(staging_from_tables(spark, source_dir)))
+    return build_near_duplicate_names(core.build_dim_product(staging_from_tables(spark, source_dir), ("product_id", "product_name")))
 
 
 def match_partner_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    offers = core.build_dim_product(stage_listing_lines(tables.partner_feed(spark, source_dir)))
-    return build_partner_matches(offers, core.build_dim_product(staging_from_tables(spark, source_dir)))
+    shops = stage_listing_lines(tables.partner_feed(spark, source_dir)), staging_from_tables(spark, source_dir)
+    return build_partner_matches(*(core.build_dim_product(lines, NAMED_PRODUCT) for lines in shops))
 
 
 def near_duplicate_review_texts(spark: SparkSession, source_dir: str) -> DataFrame:

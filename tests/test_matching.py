@@ -3,9 +3,13 @@ from __future__ import annotations
 import itertools
 import random
 
+from conftest import data_dir
+
 from shelfline.operators.graph import _couples, co_occurring_pairs, connected_components
 from shelfline.operators.set_join import _candidates, distinct_sets, similar_rows
-from shelfline.plans.matching import build_partner_matches
+from shelfline.plans.core import build_dim_product
+from shelfline.plans.matching import NAMED_PRODUCT, build_partner_matches
+from shelfline.plans.staging import staging_from_tables
 
 
 def _random_sets(n: int, seed: int = 3):
@@ -138,3 +142,10 @@ def test_sets_of_common_elements_are_hardly_compared(spark):
     assert {(r.a, r.b): r.similarity for r in similar_rows(rows, "id", "items", 0.8, "a", "b").collect()} == similar
     distinct = distinct_sets(rows, "items")
     assert _candidates(distinct, distinct, 0.8).count() < 4 * 2 * len(similar)
+
+
+def test_matching_by_name_leaves_long_texts_out(spark):
+    staged = staging_from_tables(spark, data_dir("sf0.001"))
+    named = build_dim_product(staged, NAMED_PRODUCT)
+    assert "about_product" not in named._jdf.queryExecution().executedPlan().toString()
+    assert sorted(named.collect(), key=str) == sorted(build_dim_product(staged).select(*NAMED_PRODUCT).collect(), key=str)
