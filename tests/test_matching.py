@@ -6,7 +6,7 @@ import random
 from conftest import data_dir
 
 from shelfline.operators.graph import _couples, co_occurring_pairs, connected_components
-from shelfline.operators.set_join import _candidates, distinct_sets, similar_rows
+from shelfline.operators.set_join import _candidates, _meeting, distinct_sets, similar_rows
 from shelfline.plans.core import build_dim_product
 from shelfline.plans.matching import NAMED_PRODUCT, build_partner_matches
 from shelfline.plans.staging import staging_from_tables
@@ -149,3 +149,13 @@ def test_matching_by_name_leaves_long_texts_out(spark):
     named = build_dim_product(staged, NAMED_PRODUCT)
     assert "about_product" not in named._jdf.queryExecution().executedPlan().toString()
     assert sorted(named.collect(), key=str) == sorted(build_dim_product(staged).select(*NAMED_PRODUCT).collect(), key=str)
+
+
+def test_one_table_compared_with_itself_is_shuffled_once(spark, scratch_dir):
+    # Made-up signatures: sets 0 and 1 meet in one, set 2 is alone.
+    rows = [(0, 5, 31, True, True, 7), (1, 5, 31, True, True, 7), (2, 5, 31, True, True, 8)]
+    columns = "number long, size int, sketch long, on_left boolean, on_right boolean, signature long"
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch_dir}/signatures")
+    pairs = _meeting(spark.read.parquet(f"{scratch_dir}/signatures").hint("merge"), 0.8, True)
+    assert sorted(map(tuple, pairs.collect())) == [(0, 1), (1, 0)]
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
