@@ -23,12 +23,19 @@ from shelfline.sources import tables
 
 def build_raw_profile(feed: DataFrame) -> DataFrame:
     """One row per raw feed column: nulls, null words, blank and padded cells,
-    longest cell in code points and distinct raw values."""
+    longest cell in code points and distinct raw values.
+
+    Long values are told apart by their SHA-256, so that their texts are not shuffled. It has
+    64 characters, so it equals no shorter value, which stands for itself.
+    """
     cells = feed.select(*FEED_COLUMNS).unpivot([], FEED_COLUMNS, "column_name", "value")
     v = F.col("value")
     null_word = v.isin(tx.NULL_WORDS)
     blank = ~null_word & v.rlike(f"^[{tx.WS_CLASS}]+$")
-    padded = ~null_word & ~blank & v.rlike(f"(^[{tx.WS_CLASS}])|([{tx.WS_CLASS}]$)")
+    # Only the first and last characters are looked at; a pattern would search all of a long text.
+    ends = [F.substring(v, place, 1).isin([*tx.WHITESPACE]) for place in (1, -1)]
+    padded = ~null_word & ~blank & (ends[0] | ends[1])
+    identity = F.when(F.char_length(v) < 64, v).otherwise(F.sha2(v, 256))
     return cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(v.isNull()).alias("null_cells"),
@@ -36,7 +43,7 @@ def build_raw_profile(feed: DataFrame) -> DataFrame:
         F.count_if(blank).alias("blank_cells"),
         F.count_if(padded).alias("padded_cells"),
         F.max(F.char_length(v)).cast("int").alias("max_length"),
-        F.count_distinct(v).alias("distinct_values"),
+        F.count_distinct(identity).alias("distinct_values"),
     )
 
 
