@@ -13,6 +13,9 @@ partition its offset.
 ``prefix_offsets`` does the same for weighted rows on a narrow table (an id
 and a weight), so wide rows can be numbered after a join on the id instead of
 being range-shuffled themselves.
+
+``with_offsets`` and ``with_mark`` join wide rows with a narrow table about them, by row
+number, and leave the wide rows where they are.
 """
 
 from __future__ import annotations
@@ -23,11 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import checkpoint_dir
+from shelfline.operators.shared_tables import stored
 
 # Bits of ``monotonically_increasing_id`` that hold the row's position inside
 # its partition; the partition index sits above them.
 _MONO_POSITION_BITS = 33
 
+# Row numbers that differ only in these last bits are neighbours and share one packed row.
+_NEIGHBOUR_BITS = 8
+
 
 def highest_first_nulls_last(count_col: str, tiebreak_smallest: str) -> Column:
     """Rank struct: higher ``count_col`` wins, null loses to any number, and
@@ -117,3 +124,45 @@ def prefix_offsets(
     return local.join(F.broadcast(offsets), "_part").select(
         order, (F.col("_offset") + F.col("_before")).cast("long").alias(name)
     )
+
+
+def _group(number: str) -> Column:
+    """The neighbours that a row number belongs to."""
+    return F.shiftright(F.col(number).cast("long"), _NEIGHBOUR_BITS)
+
+
+def _place(number: str) -> Column:
+    """A row number's place among its neighbours."""
+    return F.col(number).cast("long").bitwiseAND(F.lit((1 << _NEIGHBOUR_BITS) - 1)).cast("short")
+
+
+def with_offsets(rows: DataFrame, offsets: DataFrame, number: str, name: str) -> DataFrame:
+    """``rows`` joined with ``offsets`` (number, name) on the row number, which is unique.
+
+    Neighbours are packed into one row that holds the steps from each offset to the next,
+    about a byte for a row. Spark sends so small a table to the rows instead of shuffling them.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(_place(number).alias("at"), F.col(name).alias("value"))))
+    packed = offsets.groupBy(_group(number).alias("_group")).agg(pairs.alias("_pairs"))
+    values = F.col("_pairs.value")
+    packed = packed.select(
+        "_group",
+        F.get(values, F.lit(0)).alias("_first"),
+        F.col("_pairs.at").alias("_places"),
+        F.transform(values, lambda v, i: (v - F.get(values, F.greatest(i - 1, F.lit(0)))).cast("int")).alias("_steps"),
+    )
+    found = rows.withColumn("_group", _group(number)).join(stored(packed, "packed-offsets"), "_group")
+    found = found.withColumn("_at", F.array_position("_places", _place(number)).cast("int")).where("_at > 0")
+    moved = F.aggregate(F.slice("_steps", F.lit(1), F.col("_at")), F.lit(0), lambda total, step: total + step)
+    return found.withColumn(name, F.col("_first") + moved).select(*rows.columns, name)
+
+
+def with_mark(rows: DataFrame, marked: DataFrame, number: str, name: str) -> DataFrame:
+    """``rows`` with a boolean ``name``: whether ``marked`` has their row number.
+
+    The marked numbers are packed like those of :func:`with_offsets`.
+    """
+    packed = marked.groupBy(_group(number).alias("_group")).agg(F.array_sort(F.collect_set(_place(number))).alias("_places"))
+    found = rows.withColumn("_group", _group(number)).join(stored(packed, "packed-marks"), "_group", "left")
+    mark = F.coalesce(F.array_contains("_places", _place(number)), F.lit(False))
+    return found.select(*rows.columns, mark.alias(name))

@@ -98,8 +98,7 @@ def rebuild(wh: Warehouse, staging_path: str, run_id: str) -> dict[str, str]:
     paths = {STAGING: staging_path, **jobs.write_core(wh, staging, run_id)}
     paths |= jobs.write_marts(wh, {name: paths[name] for name in CORE_TABLES}, run_id)
     reviews = marts.reviews_per_product(wh.read_path(paths["fact_review"]))
-    lines = core.with_product(staging).groupBy("product_id").agg(F.max_by("source_row_id", best_line()).alias("source_row_id"))
-    paths["product_lines"] = wh.write(_with_reviews(lines, reviews), "product_lines", run_id)
+    paths["product_lines"] = wh.write(_with_reviews(core.best_lines(staging), reviews), "product_lines", run_id)
     paths["review_lines"] = wh.write(core.reviews_per_line(staging), "review_lines", run_id)
     return paths
 

@@ -19,6 +19,8 @@ from shelfline.operators.keys import (
     dense_index,
     highest_first_nulls_last,
     prefix_offsets,
+    with_mark,
+    with_offsets,
 )
 from shelfline.plans.staging import staging_from_tables
 from shelfline.schemas import DIM_PRODUCT_COLUMNS, FACT_REVIEW_COLUMNS, REVIEW_LISTS
@@ -70,6 +72,21 @@ def build_dim_product(staging: DataFrame, columns: Sequence[str] = DIM_PRODUCT_C
     return best.select(*columns)
 
 
+def best_lines(staging: DataFrame) -> DataFrame:
+    """(product_id, source_row_id) of the line that each product is taken from."""
+    rank = highest_first_nulls_last("rating_count", "source_row_id")
+    return with_product(staging).groupBy("product_id").agg(F.max_by("source_row_id", rank).alias("source_row_id"))
+
+
+def pick_dim_product(staging: DataFrame) -> DataFrame:
+    """The rows of :func:`build_dim_product`, picked from stored staging.
+
+    Lines are chosen by their numbers alone, so no product text is shuffled.
+    """
+    picked = with_mark(with_product(staging), best_lines(staging), "source_row_id", "best")
+    return picked.where("best").select(*DIM_PRODUCT_COLUMNS)
+
+
 def build_dim_category(staging: DataFrame) -> DataFrame:
     """Distinct (level, name) items of all paths, numbered 1..N by level then name."""
     items = path_items(staging).distinct()
@@ -153,9 +170,9 @@ def build_fact_review(staging: DataFrame, starts: DataFrame | None = None) -> Da
     """One row per non-blank review id, keyed 1..N by (source_row_id, review_ordinal).
 
     Each line's first key is the number of reviews on earlier lines, computed
-    on a narrow (line id, review count) table; lines then meet their offset in
-    one join, and a review's key is that offset plus its rank among the
-    line's non-blank review ids. The wide review rows are never range-shuffled.
+    on a narrow (line id, review count) table that is then packed and sent to the
+    lines. A review's key is that offset plus its rank among the line's non-blank
+    review ids. Neither the lines nor the wide review rows are shuffled.
 
     If ``staging`` holds only some of all lines, ``starts`` (source_row_id, start)
     tells how many reviews come before each of them.
@@ -165,7 +182,8 @@ def build_fact_review(staging: DataFrame, starts: DataFrame | None = None) -> Da
     ids = F.col("review_id")
     ranks = F.transform(ids, lambda x, i: F.when(x.isNotNull(), _present(F.slice(ids, 1, i + 1))))
     # Lines meet their offset before their lists are split: split, the same text takes twice the room.
-    lines = with_product(staging).select("source_row_id", "product_id", *REVIEW_LISTS).join(starts, "source_row_id", "inner")
+    lines = with_product(staging).select("source_row_id", "product_id", *REVIEW_LISTS)
+    lines = with_offsets(lines, starts, "source_row_id", "start")
     placed = _review_lists(lines, "start").withColumn("_ranks", ranks)
     unpacked = _unpack(placed, "start", "_ranks")
     keyed = unpacked.withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import text as tx
+from shelfline.operators.keys import with_mark
 from shelfline.operators.store import Warehouse, new_run_id
 from shelfline.plans import changes
 from shelfline.plans.core import LIST_SEP
@@ -41,7 +42,8 @@ def _without(ids: str, erased: str) -> Column:
 def erase_from_staging(staging: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Staging without the people in ``reviewers`` (user_id) and without their reviews.
 
-    Lines that hold none of them are not touched, and no line is dropped.
+    Lines that hold none of them are not touched, and no line is dropped. Only lines that
+    change are shuffled, and those have lost their free texts by then.
     """
     items = reviewer_items(staging)
     users = reviewers.select("user_id").where(F.col("user_id").isNotNull()).distinct()
@@ -55,14 +57,13 @@ def erase_from_staging(staging: DataFrame, reviewers: DataFrame) -> DataFrame:
         .groupBy("source_row_id")
         .agg(F.collect_set("user").alias("users"), F.collect_set("review").alias("reviews"))
     )
-    held = F.col("users").isNotNull()
-    changed = {
-        "user_id": F.when(held, _without("user_id", "users")).otherwise(F.col("user_id")),
-        "review_id": F.when(held, _without("review_id", "reviews")).otherwise(F.col("review_id")),
-        **{c: F.when(~held, F.col(c)) for c in FREE_TEXTS},
-    }
-    columns = staging.columns
-    return staging.join(found, "source_row_id", "left").withColumns(changed).select(*columns)
+    lines = with_mark(staging, found, "source_row_id", "held")
+    changed = lines.where("held").join(found, "source_row_id").withColumns({
+        "user_id": _without("user_id", "users"),
+        "review_id": _without("review_id", "reviews"),
+        **{c: F.lit(None).cast("string") for c in FREE_TEXTS},
+    })
+    return lines.where("NOT held").select(*staging.columns).unionByName(changed.select(*staging.columns))
 
 
 def erase_reviewers(wh: Warehouse, reviewers: DataFrame) -> list[str]:

@@ -73,7 +73,7 @@ def write_core(wh: Warehouse, staging: DataFrame, run_id: str) -> dict[str, str]
     """
     paths: dict[str, str] = {}
     paths["dim_product"] = wh.write_checked(
-        core.build_dim_product(staging), "dim_product", run_id, constraints_of("dim_product", {})
+        core.pick_dim_product(staging), "dim_product", run_id, constraints_of("dim_product", {})
     )
     paths["dim_category"] = wh.write_checked(
         core.build_dim_category(staging), "dim_category", run_id,
