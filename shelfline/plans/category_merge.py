@@ -42,6 +42,7 @@ def merge_names(staging: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("at", kept.alias("item"))))
     merged = named.groupBy("category").agg(in_order.alias("items"))
     merged = merged.select("category", F.array_join("items.item", core.PATH_SEP).alias("merged")).where("merged != category")
+    merged = stored(merged, "merged-paths")  # its size is known then, and lines need no shuffle if it is small
     columns = [F.coalesce("merged", "category").alias(c) if c == "category" else F.col(c) for c in staging.columns]
     return staging.join(merged, "category", "left").select(*columns)
 

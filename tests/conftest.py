@@ -38,3 +38,13 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="shelfline-case-", dir="/tmp")
+
+
+@pytest.fixture()
+def little_room(spark):
+    """Only tables of a few kilobytes are small enough to be sent to the rows."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20KB")
+    yield
+    spark.conf.set(setting, before)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+from conftest import data_dir
 from test_changes import rows
+from test_plans import plan_text
 from test_review_texts import feed_of
 
 from shelfline.operators.store import Warehouse
 from shelfline.plans import category_merge, changes, core
 from shelfline.plans.categories import build_name_variants
+from shelfline.plans.staging import staging_from_tables
 
 PATHS = ["Home | Lamps", "home|lamps", "HOME|lamps||x", "home", "Toys|home", "Toys|Home", "To ys", None, "Home|", "  |Lamps "]
 
@@ -40,3 +43,8 @@ def test_most_frequent_spelling_replaces_the_others(spark, scratch_dir):
     # A later refresh still knows which files were taken.
     changes.refresh(spark, feed, wh)
     assert {name: rows(wh.table(name)) for name in changes.TABLES} == tables
+
+
+def test_lines_are_not_shuffled_to_get_merged_names(spark, little_room):
+    merged = category_merge.merge_names(staging_from_tables(spark, data_dir("sf0.01")))
+    assert "SortMergeJoin" not in plan_text(merged)

@@ -15,16 +15,6 @@ from shelfline.plans.staging import staging_from_tables
 NUMBERS = [*range(250, 600, 3), 0, -1, -700, 1 << 40, (1 << 40) + 1]
 
 
-@pytest.fixture()
-def little_room(spark):
-    """Only tables of a few kilobytes are small enough to be sent to the rows."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "20KB")
-    yield
-    spark.conf.set(setting, before)
-
-
 def test_each_row_meets_its_own_offset(spark):
     values = {n: random.Random(n).randrange(1 << 30) for n in NUMBERS}
     rows = spark.createDataFrame([(n, str(n)) for n in [*NUMBERS, 251, 10_000]], "number long, text string")
