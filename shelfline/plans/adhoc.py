@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import sql_policy
-from shelfline.operators.shared_tables import new_folder
-from shelfline.plans import jobs, quality
+from shelfline.operators.shared_tables import new_folder, stored
+from shelfline.operators.store import Warehouse
+from shelfline.plans import core, jobs, marts
 from shelfline.plans.staging import staging_from_tables
 from shelfline.sources import tables
 
@@ -151,6 +152,22 @@ def catalog_views(spark: SparkSession, mart_paths: dict[str, str]) -> None:
         spark.table(qualified).createOrReplaceTempView(name)
 
 
+def store_marts(wh: Warehouse, staging: DataFrame, run_id: str) -> dict[str, str]:
+    """Store the three marts without publishing them; review lists are unpacked once for all."""
+    # Marts ask of a text only whether there is one.
+    text = F.when(marts.has_text(), F.lit("text")).alias("review_content_item")
+    reviews = stored(core.review_rows(staging).select("product_id", "review_id", "user_id", text), "reviews")
+    in_category = stored(core.build_product_top_category(staging), "top-categories")
+    products = core.build_dim_product(staging, marts.PRODUCT_MART_COLUMNS[:8])
+    name = "mart_product_performance"
+    paths = {name: wh.write(marts.build_product_mart(products, reviews), name, run_id)}
+    rest = {
+        "mart_category_performance": marts.build_category_mart(in_category, wh.read_path(paths[name])),
+        "mart_review_quality": marts.build_review_quality_mart(in_category, reviews),
+    }
+    return paths | {name: wh.write(mart, name, run_id) for name, mart in rest.items()}
+
+
 # Queries over the landed tables ------------------------------------------------
 
 
@@ -165,7 +182,5 @@ def answer_analyst_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     reads the same files.
     """
     wh = jobs.warehouse_for(spark, source_dir)
-    run_id = jobs.new_run_id()
-    built = quality.mart_tables(staging_from_tables(spark, source_dir))
-    mart_paths = {name: wh.write(df, name, run_id) for name, df in built.items()}
+    mart_paths = store_marts(wh, staging_from_tables(spark, source_dir), jobs.new_run_id())
     return build_answers(spark, tables.analyst_requests(spark, source_dir), mart_paths)

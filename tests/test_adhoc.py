@@ -4,9 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from conftest import data_dir
 
 from shelfline.operators.sql_policy import assess, statements
-from shelfline.plans import adhoc
+from shelfline.operators.store import Warehouse
+from shelfline.plans import adhoc, quality
+from shelfline.plans.staging import staging_from_tables
 
 ALLOWED = [
     "SELECT * FROM mart_product_performance",
@@ -132,3 +135,10 @@ def test_requests_with_faults_of_their_own_have_no_answer(spark, scratch_dir):
     assert [r.allowed for r in found] == [True] * 3
     assert found[0].result_rows is None and found[2].result_rows == 1
     assert found[2].result_columns == ["top_category"]
+
+
+def test_stored_marts_equal_those_built_from_staging(spark, scratch_dir):
+    staging = staging_from_tables(spark, data_dir("sf0.001"))
+    paths = adhoc.store_marts(Warehouse(spark, scratch_dir), staging, "run")
+    for name, built in quality.mart_tables(staging).items():
+        assert sorted(map(repr, spark.read.parquet(paths[name]).collect())) == sorted(map(repr, built.collect()))
