@@ -27,10 +27,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``source_row_id``: 1 for the first line of the first file, by name, and so on.
 
     Only one row per file is sorted; each line's number is its own in the file plus the
-    number of lines in all files before.
+    number of lines in all files before. These rows are stored, so that Spark knows how few
+    they are and sends them to the lines.
     """
     files = lines.groupBy("feed_file").agg(F.max("line_no").cast("long").alias("lines"))
-    before = prefix_offsets(files, "feed_file", "lines", "lines_before")
+    before = stored(prefix_offsets(files, "feed_file", "lines", "lines_before"), "lines-before")
     numbered = lines.join(before, "feed_file")
     return numbered.withColumn("source_row_id", F.col("lines_before") + F.col("line_no")).drop("lines_before")
 
@@ -43,7 +44,7 @@ def landed_lines(lines: DataFrame, landings: DataFrame | None = None) -> DataFra
     """
     numbered = number_lines(lines)
     if landings is not None:
-        times = landings.groupBy("feed_file").agg(F.min("landed_at").alias("landed_at"))
+        times = stored(landings.groupBy("feed_file").agg(F.min("landed_at").alias("landed_at")), "landing-times")
         numbered = numbered.join(times, "feed_file", "left")
         landed = F.coalesce("landed_at", "modified_at")
     else:
@@ -62,7 +63,7 @@ def refresh_from_csv(
     """
     run_id = new_run_id()
     lines = landed_lines(csv_feed.load_feed_csv(spark, locations), landings)
-    set_aside, good = quality.build_quarantine(stored(stage_listing_lines(lines), "staged-lines"))
+    set_aside, good = quality.build_quarantine(stage_listing_lines(lines))
     paths = {
         "quarantined_lines": wh.write(set_aside, "quarantined_lines", run_id),
         "stage_listing_feed": wh.write(good, "stage_listing_feed", run_id),

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from conftest import data_dir
 from edge_feed import EDGE_CSV, edge_feed
+from pyspark.sql import functions as F
+from test_plans import plan_text
 
 from shelfline.operators.checks import GateFailure
 from shelfline.operators.store import Warehouse
 from shelfline.plans import csv_refresh, jobs
+from shelfline.sources import tables
 from shelfline.sources.csv_feed import read_feed_csv
 
 TABLES = [*jobs.CORE_TABLES, "mart_product_performance", "mart_category_performance", "mart_review_quality"]
@@ -70,3 +74,10 @@ def test_wide_headers_and_odd_names(spark, scratch_dir):
     assert read.lines_read() == 2
     with pytest.raises(Exception, match="more than 3 columns"):
         read_feed_csv(spark, [scratch_dir], max_columns=3).rows.collect()
+
+
+def test_lines_are_not_shuffled_to_be_numbered(spark, little_room):
+    feed = tables.listing_feed(spark, data_dir("sf0.01"))
+    lines = feed.withColumns({"line_no": F.col("source_row_id").cast("int"), "modified_at": F.col("landed_at")}).drop("landed_at")
+    numbered = csv_refresh.landed_lines(lines, feed.select("feed_file", "landed_at"))
+    assert "SortMergeJoin" not in plan_text(numbered)
