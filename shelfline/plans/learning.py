@@ -30,13 +30,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.shared_tables import stored
 from shelfline.plans import core
 from shelfline.plans.staging import staging_from_tables
 
 TERM_PATTERN = r"[^\p{L}\p{Nd}]+"
 HASH_FEATURES = 1 << 18
-#: No term of the training products is left out.
+#: No number of terms is too many for the classifier.
 MAX_TERMS = (1 << 31) - 1
+#: Weight of the classifier's L1 penalty.
+PENALTY = 0.01
+#: The share of training products below which the penalty leaves a term no weight. A term that
+#: a share p of them has changes the loss by at most sqrt(p / (1 - p)) per unit of its
+#: standardized weight, and a weight stays 0 unless that exceeds the penalty.
+MIN_SHARE = PENALTY**2 / (1 + PENALTY**2)
 
 
 def is_evaluation_product(col: str = "product_id"):
@@ -68,15 +75,17 @@ def product_terms():
 def build_top_category_classifier(dim_product: DataFrame, product_top_category: DataFrame) -> DataFrame:
     """(product_id, predicted_top_category, is_evaluation) for evaluation
     products and for products without a top category."""
-    products = dim_product.select("product_id", product_terms().alias("_terms"))
+    # Stored, as each step of the training reads them again.
+    products = stored(dim_product.select("product_id", product_terms().alias("_terms")), "product-terms")
+    product_top_category = stored(product_top_category.select("product_id", "top_category"), "top-categories")
     labelled = products.join(product_top_category, "product_id", "inner")
     train = labelled.where(~is_evaluation_product())
     indexer = StringIndexer(inputCol="top_category", outputCol="label", handleInvalid="skip")
     # The penalty leaves weights only to the words that tell categories apart.
     model = Pipeline(
         stages=[indexer,
-                CountVectorizer(inputCol="_terms", outputCol="features", binary=True, vocabSize=MAX_TERMS),
-                LogisticRegression(regParam=0.01, elasticNetParam=1.0, maxIter=60)]
+                CountVectorizer(inputCol="_terms", outputCol="features", binary=True, vocabSize=MAX_TERMS, minDF=MIN_SHARE),
+                LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=60)]
     ).fit(train)
     labels = model.stages[0].labels
     evaluation = (
@@ -129,7 +138,8 @@ def rating_model_quality(predictions: DataFrame) -> DataFrame:
 
 def top_category_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     st = staging_from_tables(spark, source_dir)
-    return build_top_category_classifier(core.build_dim_product(st), core.build_product_top_category(st))
+    products = core.build_dim_product(st, ["product_id", "product_name", "about_product"])
+    return build_top_category_classifier(products, core.build_product_top_category(st))
 
 
 def rating_from_review_text(spark: SparkSession, source_dir: str) -> DataFrame:
