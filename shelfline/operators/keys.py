@@ -140,7 +140,7 @@ def with_offsets(rows: DataFrame, offsets: DataFrame, number: str, name: str) ->
     """``rows`` joined with ``offsets`` (number, name) on the row number, which is unique.
 
     Neighbours are packed into one row that holds the steps from each offset to the next,
-    about a byte for a row. Spark sends so small a table to the rows instead of shuffling them.
+    a few bytes for a row. So small a table is sent to the rows instead of shuffling them.
     """
     pairs = F.array_sort(F.collect_list(F.struct(_place(number).alias("at"), F.col(name).alias("value"))))
     packed = offsets.groupBy(_group(number).alias("_group")).agg(pairs.alias("_pairs"))
@@ -151,7 +151,7 @@ def with_offsets(rows: DataFrame, offsets: DataFrame, number: str, name: str) ->
         F.col("_pairs.at").alias("_places"),
         F.transform(values, lambda v, i: (v - F.get(values, F.greatest(i - 1, F.lit(0)))).cast("int")).alias("_steps"),
     )
-    found = rows.withColumn("_group", _group(number)).join(stored(packed, "packed-offsets"), "_group")
+    found = rows.withColumn("_group", _group(number)).join(F.broadcast(packed), "_group")
     found = found.withColumn("_at", F.array_position("_places", _place(number)).cast("int")).where("_at > 0")
     moved = F.aggregate(F.slice("_steps", F.lit(1), F.col("_at")), F.lit(0), lambda total, step: total + step)
     return found.withColumn(name, F.col("_first") + moved).select(*rows.columns, name)
